@@ -1,0 +1,624 @@
+"""Softmax gradient-boosted trees trained level by level on Spark.
+
+Several models are trained in the same passes: one per cross-validation fold
+(trained on the other folds) and optionally one on all labelled rows, each
+with one tree per class per round.  For every tree level one Spark job runs
+over the model matrix: each partition computes, with numpy, the gradient and
+hessian histograms of its rows for every open node of every tree, and only
+those histograms (bounded by nodes x inputs x bins, not by rows) come back to
+the driver, which picks the splits.  This is the level-wise scheme of
+distributed tree learners (Chen and Guestrin 2016, "XGBoost: A Scalable Tree
+Boosting System"), with second-order split gain and L2-penalised leaf values.
+
+Gradients and hessians are summed as fixed-point integers, so histograms and
+therefore trees do not depend on partitioning or row order.
+
+Per-row class scores live in a cached state DataFrame that each round
+replaces (``mapInPandas`` adds the last round's trees); the state is written
+to the checkpoint folder every few rounds, together with the trees so far, so
+a stopped run resumes from the last checkpoint.
+"""
+
+from __future__ import annotations
+
+import json
+from dataclasses import asdict, dataclass, replace
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sevora.models.matrix import ModelMatrix
+from sevora.session import ship_package
+
+SCALE = float(1 << 30)          # fixed-point scale of gradient/hessian sums
+HESS_FLOOR = 1e-16
+STATE_SCHEMA = "id bigint, label int, fold int, x binary, scores binary"
+TREE_SCHEMA = ("model int, class int, round int, node int, feature int, bin int, "
+               "gain double, cover double, value double")
+
+
+@dataclass(frozen=True)
+class BoostParams:
+    """Learner settings; names follow common gradient-boosting usage."""
+
+    rounds: int = 500
+    eta: float = 0.04
+    max_depth: int = 8
+    min_child_weight: float = 3.0
+    colsample: float = 0.5
+    subsample: float = 1.0
+    reg_lambda: float = 0.5
+    gamma: float = 0.001
+    max_bins: int = 32
+    num_class: int = 3
+    seed: int = 0
+    checkpoint_every: int = 25
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), sort_keys=True)
+
+
+# Settings of the scoring run and of the feature-ranking run.
+SCORING_PARAMS = BoostParams()
+RANKING_PARAMS = BoostParams(rounds=1800, eta=0.05, max_depth=10, min_child_weight=3.0,
+                             colsample=0.4, subsample=0.9, reg_lambda=0.5, gamma=0.0)
+
+
+# ---------------------------------------------------------------------------
+# Row-side helpers (run inside Spark tasks)
+# ---------------------------------------------------------------------------
+
+def _load_partition(batches, n_inputs: int, n_models: int, n_class: int):
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return None
+    pdf = pd.concat(frames, ignore_index=True)
+    n = len(pdf)
+    x = np.frombuffer(b"".join(pdf["x"].tolist()), dtype=np.uint8).reshape(n, n_inputs)
+    s = np.frombuffer(b"".join(pdf["scores"].tolist()), dtype=np.float64)
+    s = s.reshape(n, n_models, n_class).copy()
+    return pdf, x, s
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    z = scores - scores.max(axis=-1, keepdims=True)
+    e = np.exp(z)
+    return e / e.sum(axis=-1, keepdims=True)
+
+
+def _uniform(ids: np.ndarray, seed: int, round_index: int) -> np.ndarray:
+    """A reproducible uniform number in [0, 1) per (seed, round, id) (splitmix64)."""
+    with np.errstate(over="ignore"):
+        z = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+             + np.uint64((seed * 1000003 + round_index) & 0xFFFFFFFFFFFFFFFF))
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        z = z ^ (z >> np.uint64(31))
+    return (z >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+
+
+def _leaf_of(x: np.ndarray, rows: np.ndarray, feat: np.ndarray, thr: np.ndarray,
+             depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Walk ``depth`` levels; return each row's node and whether it is still splitting."""
+    node = np.zeros(len(rows), dtype=np.int64)
+    alive = np.ones(len(rows), dtype=bool)
+    for _ in range(depth):
+        f = feat[node]
+        alive &= f >= 0
+        fi = np.where(f >= 0, f, 0)
+        go_left = x[rows, fi] <= thr[node]
+        node = np.where(alive, np.where(go_left, 2 * node + 1, 2 * node + 2), node)
+    return node, alive
+
+
+def _tree_values(x: np.ndarray, feat: np.ndarray, thr: np.ndarray, value: np.ndarray,
+                 max_depth: int) -> np.ndarray:
+    """Leaf value of every row for one dense-layout tree."""
+    rows = np.arange(x.shape[0])
+    node, _ = _leaf_of(x, rows, feat, thr, max_depth)
+    return value[node]
+
+
+def _dense_tree(nodes: np.ndarray, feats: np.ndarray, bins: np.ndarray, values: np.ndarray,
+                size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    feat = np.full(size, -1, dtype=np.int64)
+    thr = np.zeros(size, dtype=np.int64)
+    value = np.zeros(size, dtype=np.float64)
+    feat[nodes] = feats
+    thr[nodes] = bins
+    value[nodes] = values
+    return feat, thr, value
+
+
+def _add_trees(x, scores, trees: list[tuple], max_depth: int):
+    """Add the leaf values of compact trees ``(model, class, nodes, feats, bins, values)``."""
+    size = 2 ** (max_depth + 1) - 1
+    for m, c, nodes, feats, bins, values in trees:
+        feat, thr, value = _dense_tree(nodes, feats, bins, values, size)
+        scores[:, m, c] += _tree_values(x, feat, thr, value, max_depth)
+
+
+def _update_fn(trees, n_inputs, n_models, n_class, max_depth):
+    def update(batches):
+        loaded = _load_partition(batches, n_inputs, n_models, n_class)
+        if loaded is None:
+            return
+        pdf, x, s = loaded
+        _add_trees(x, s, trees, max_depth)
+        out = pdf[["id", "label", "fold", "x"]].copy()
+        out["scores"] = [row.tobytes() for row in s.reshape(len(pdf), -1)]
+        yield out
+    return update
+
+
+def _level_fn(ctx: dict):
+    """Partial histograms of one tree level (and held-out losses at level 0)."""
+    n_inputs, n_models, n_class = ctx["n_inputs"], ctx["n_models"], ctx["n_class"]
+    bins = ctx["max_bins"]
+
+    def level(batches):
+        loaded = _load_partition(batches, n_inputs, n_models, n_class)
+        if loaded is None:
+            return
+        pdf, x, s = loaded
+        label = pdf["label"].to_numpy()
+        fold = pdf["fold"].to_numpy()
+        ids = pdf["id"].to_numpy()
+        labelled = label >= 0
+        prob = _softmax(s)
+        out = {"loss": {}, "hist": {}}
+        if ctx["emit_loss"]:
+            for m, hold in enumerate(ctx["holdout"]):
+                rows = np.flatnonzero(labelled & (fold == hold)) if hold >= 0 else \
+                    np.flatnonzero(labelled)
+                if len(rows):
+                    p = prob[rows, m, label[rows]]
+                    p = np.clip(p, 1e-15, 1.0)
+                    out["loss"][m] = (float(-np.log(p).sum()), int(len(rows)))
+        if ctx["subsample"] < 1.0:
+            sampled = _uniform(ids, ctx["seed"], ctx["round"]) < ctx["subsample"]
+        else:
+            sampled = np.ones(len(pdf), dtype=bool)
+        onehot = np.zeros((len(pdf), n_class))
+        onehot[labelled, label[labelled]] = 1.0
+        depth = ctx["depth"]
+        for (m, c), spec in ctx["trees"].items():
+            hold = ctx["holdout"][m]
+            train = labelled & sampled & ((fold != hold) if hold >= 0 else True)
+            rows = np.flatnonzero(train)
+            if not len(rows):
+                continue
+            node, alive = _leaf_of(x, rows, spec["feat"], spec["thr"], depth)
+            slot = spec["slot"][node]
+            keep = alive & (slot >= 0)
+            r, sl = rows[keep], slot[keep]
+            if not len(r):
+                continue
+            p = prob[r, m, c]
+            g = np.rint((p - onehot[r, c]) * SCALE)
+            h = np.rint(np.maximum(2.0 * p * (1.0 - p), HESS_FLOOR) * SCALE)
+            n_open = spec["n_open"]
+            gn = np.bincount(sl, weights=g, minlength=n_open)
+            hn = np.bincount(sl, weights=h, minlength=n_open)
+            cn = np.bincount(sl, minlength=n_open)
+            dsel, ssel = spec["dense"], spec["sparse"]
+            parts = [gn, hn, cn]
+            if len(dsel):
+                nd = len(dsel)
+                xd = x[np.ix_(r, dsel)].astype(np.int64)
+                idx = ((sl[:, None] * nd + np.arange(nd)[None, :]) * bins + xd).ravel()
+                size = n_open * nd * bins
+                gd = np.bincount(idx, weights=np.repeat(g, nd), minlength=size)
+                hd = np.bincount(idx, weights=np.repeat(h, nd), minlength=size)
+                nz = np.flatnonzero(np.bincount(idx, minlength=size))
+                parts += [nz.astype(np.int64), gd[nz], hd[nz]]
+            else:
+                parts += [np.zeros(0, np.int64), np.zeros(0), np.zeros(0)]
+            if len(ssel):
+                ns = len(ssel)
+                rr, jj = np.nonzero(x[np.ix_(r, ssel)])
+                idx = sl[rr] * ns + jj
+                size = n_open * ns
+                gs = np.bincount(idx, weights=g[rr], minlength=size)
+                hs = np.bincount(idx, weights=h[rr], minlength=size)
+                nz = np.flatnonzero(np.bincount(idx, minlength=size))
+                parts += [nz.astype(np.int64), gs[nz], hs[nz]]
+            else:
+                parts += [np.zeros(0, np.int64), np.zeros(0), np.zeros(0)]
+            out["hist"][(m, c)] = parts
+        import pickle
+        yield pd.DataFrame({"payload": [pickle.dumps(out, protocol=5)]})
+    return level
+
+
+# ---------------------------------------------------------------------------
+# Driver-side split search
+# ---------------------------------------------------------------------------
+
+@dataclass
+class _Growing:
+    """A tree under construction in dense layout (node ids 0 .. 2^(D+1)-2)."""
+
+    feat: np.ndarray
+    thr: np.ndarray
+    value: np.ndarray
+    gain: np.ndarray
+    cover: np.ndarray
+    used: np.ndarray
+    open_nodes: list
+    node_gh: dict
+    dense: np.ndarray
+    sparse: np.ndarray
+
+
+def _new_tree(size: int, dense: np.ndarray, sparse: np.ndarray) -> _Growing:
+    return _Growing(np.full(size, -1, np.int64), np.zeros(size, np.int64),
+                    np.zeros(size), np.zeros(size), np.zeros(size),
+                    np.zeros(size, bool), [0], {}, dense, sparse)
+
+
+def _gain_terms(gl, hl, g, h, lam):
+    gr, hr = g - gl, h - hl
+    return gl * gl / (hl + lam) + gr * gr / (hr + lam) - g * g / (h + lam), hl, hr
+
+
+def _choose_splits(tree: _Growing, hist: list, depth: int, n_dense: int, params: BoostParams):
+    """Pick the best split of every open node from its summed histogram (vectorised)."""
+    lam, mcw, eta = params.reg_lambda, params.min_child_weight, params.eta
+    bins = params.max_bins
+    gn, hn, cn, d_idx, d_g, d_h, s_idx, s_g, s_h = hist
+    nodes = np.asarray(tree.open_nodes, dtype=np.int64)
+    n_open = len(nodes)
+    nd, ns = len(tree.dense), len(tree.sparse)
+    G, H = gn / SCALE, hn / SCALE
+    best = np.full(n_open, -np.inf)
+    best_feat = np.full(n_open, -1, dtype=np.int64)
+    best_bin = np.zeros(n_open, dtype=np.int64)
+    best_gl = np.zeros(n_open)
+    best_hl = np.zeros(n_open)
+    splittable = cn > 1
+    if nd and bins > 1:
+        size = n_open * nd * bins
+        dg = (np.bincount(d_idx, weights=d_g, minlength=size) / SCALE).reshape(n_open, nd, bins)
+        dh = (np.bincount(d_idx, weights=d_h, minlength=size) / SCALE).reshape(n_open, nd, bins)
+        gl = np.cumsum(dg, axis=2)[:, :, :-1].reshape(n_open, -1)
+        hl = np.cumsum(dh, axis=2)[:, :, :-1].reshape(n_open, -1)
+        gain, hl_, hr_ = _gain_terms(gl, hl, G[:, None], H[:, None], lam)
+        gain = np.where((hl_ >= mcw) & (hr_ >= mcw), gain, -np.inf)
+        k = np.argmax(gain, axis=1)
+        top = gain[np.arange(n_open), k]
+        take = splittable & (top > best)
+        f, b = np.divmod(k, bins - 1)
+        best = np.where(take, top, best)
+        best_feat = np.where(take, tree.dense[f], best_feat)
+        best_bin = np.where(take, b, best_bin)
+        best_gl = np.where(take, gl[np.arange(n_open), k], best_gl)
+        best_hl = np.where(take, hl[np.arange(n_open), k], best_hl)
+    if ns:
+        size = n_open * ns
+        gr = (np.bincount(s_idx, weights=s_g, minlength=size) / SCALE).reshape(n_open, ns)
+        hr = (np.bincount(s_idx, weights=s_h, minlength=size) / SCALE).reshape(n_open, ns)
+        gl, hl = G[:, None] - gr, H[:, None] - hr
+        gain, hl_, hr_ = _gain_terms(gl, hl, G[:, None], H[:, None], lam)
+        gain = np.where((hl_ >= mcw) & (hr_ >= mcw), gain, -np.inf)
+        k = np.argmax(gain, axis=1)
+        top = gain[np.arange(n_open), k]
+        take = splittable & (top > best)
+        best = np.where(take, top, best)
+        best_feat = np.where(take, tree.sparse[k], best_feat)
+        best_bin = np.where(take, 0, best_bin)
+        best_gl = np.where(take, gl[np.arange(n_open), k], best_gl)
+        best_hl = np.where(take, hl[np.arange(n_open), k], best_hl)
+    tree.used[nodes] = True
+    tree.cover[nodes] = H
+    split = (best_feat >= 0) & (0.5 * best > max(params.gamma, 1e-12))
+    leaf = ~split
+    tree.value[nodes[leaf]] = -eta * G[leaf] / (H[leaf] + lam)
+    sn = nodes[split]
+    tree.feat[sn] = best_feat[split]
+    tree.thr[sn] = best_bin[split]
+    tree.gain[sn] = 0.5 * best[split]
+    next_open = []
+    for child, cg, ch in ((2 * sn + 1, best_gl[split], best_hl[split]),
+                          (2 * sn + 2, G[split] - best_gl[split], H[split] - best_hl[split])):
+        tree.used[child] = True
+        tree.cover[child] = ch
+        tree.value[child] = -eta * cg / (ch + lam)
+        if depth + 1 < params.max_depth:
+            next_open.append(child[ch >= 2 * mcw])
+    tree.open_nodes = sorted(np.concatenate(next_open).tolist()) if next_open else []
+
+
+def _sample_inputs(params: BoostParams, n_inputs: int, n_dense: int, round_index: int,
+                   model: int, cls: int) -> tuple[np.ndarray, np.ndarray]:
+    k = max(1, int(round(params.colsample * n_inputs)))
+    rng = np.random.default_rng([params.seed, round_index, model, cls])
+    chosen = np.sort(rng.choice(n_inputs, size=min(k, n_inputs), replace=False))
+    return chosen[chosen < n_dense], chosen[chosen >= n_dense]
+
+
+# ---------------------------------------------------------------------------
+# Training driver
+# ---------------------------------------------------------------------------
+
+@dataclass
+class BoostResult:
+    """Trees of every model plus the per-round held-out losses."""
+
+    trees: DataFrame        # TREE_SCHEMA rows
+    curve: pd.DataFrame     # model, round (1-based), loss_sum, rows
+    holdout: list[int]
+    params: BoostParams
+    names: list[str]
+    n_dense: int
+
+
+def _compact(tree: _Growing, m: int, c: int):
+    nodes = np.flatnonzero(tree.used)
+    return (m, c, nodes, tree.feat[nodes], tree.thr[nodes], tree.value[nodes],
+            tree.gain[nodes], tree.cover[nodes])
+
+
+def _initial_state(matrix: ModelMatrix, n_models: int, n_class: int) -> DataFrame:
+    zeros = bytes(8 * n_models * n_class)
+    return matrix.data.select("id", "label", "fold", "x", F.lit(zeros).alias("scores"))
+
+
+def _tree_rows(compact_trees: list, round_index: int) -> list[tuple]:
+    rows = []
+    for m, c, nodes, feats, bins, values, gains, covers in compact_trees:
+        for n, f, b, v, g, cv in zip(nodes, feats, bins, values, gains, covers):
+            rows.append((int(m), int(c), round_index, int(n), int(f), int(b), float(g),
+                         float(cv), float(v)))
+    return rows
+
+
+class _Progress:
+    """Trees, losses and state written to a folder so a stopped run can resume."""
+
+    def __init__(self, spark: SparkSession, folder: str | None, signature: str):
+        self.spark, self.folder, self.signature = spark, folder, signature
+        self.committed: list = []
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder.rstrip('/')}/{name}"
+
+    def load(self):
+        from sevora.plans.pipeline import read_text, stage_done
+        if not self.folder:
+            return None
+        marker = read_text(self.spark, self._path("progress.json"))
+        if not marker:
+            return None
+        info = json.loads(marker)
+        if info.get("signature") != self.signature:
+            return None
+        done = info["rounds_done"]
+        state_path = self._path(f"state-{done}")
+        if not stage_done(self.spark, state_path):
+            return None
+        self.committed = list(info["chunks"])
+        paths = [self._path(c) for c in self.committed]
+        trees = self.spark.read.parquet(*paths) if paths else None
+        curve = pd.DataFrame(info["curve"], columns=["model", "round", "loss_sum", "rows"])
+        return done, trees, curve, self.spark.read.parquet(state_path)
+
+    def save(self, done: int, tree_rows: list, curve: list, state: DataFrame) -> DataFrame:
+        """Write state and the trees since the last save, then commit both."""
+        from sevora.plans.pipeline import write_text
+        if not self.folder:
+            return state
+        state_path = self._path(f"state-{done}")
+        state.write.mode("overwrite").parquet(state_path)
+        chunk = f"trees-{done}"
+        self.spark.createDataFrame(tree_rows, TREE_SCHEMA).write.mode("overwrite") \
+            .parquet(self._path(chunk))
+        self.committed = [c for c in self.committed if c != chunk] + [chunk]
+        write_text(self.spark, self._path("progress.json"),
+                   json.dumps({"signature": self.signature, "rounds_done": done,
+                               "chunks": self.committed, "curve": curve}))
+        return self.spark.read.parquet(state_path)
+
+
+def train_boosted(matrix: ModelMatrix, params: BoostParams, holdout: list[int],
+                  progress_dir: str | None = None, partitions: int | None = None,
+                  stop_after_rounds: int | None = None) -> BoostResult:
+    """Train one softmax boosted model per entry of ``holdout`` in shared passes.
+
+    ``holdout[m]`` is the fold model m never trains on (``-1``: trains on all
+    labelled rows and reports the training loss).  With ``progress_dir`` the
+    run writes its progress every ``checkpoint_every`` rounds and resumes from
+    it; ``stop_after_rounds`` stops early, as an interrupted run would.
+    """
+    spark = matrix.data.sparkSession
+    ship_package(spark)
+    n_models, K = len(holdout), params.num_class
+    size = 2 ** (params.max_depth + 1) - 1
+    signature = json.dumps({"params": params.to_json(), "holdout": holdout,
+                            "names": matrix.names})
+    progress = _Progress(spark, progress_dir, signature)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    resumed = progress.load()
+    if resumed:
+        start, old_trees, curve_df, state = resumed
+        curve = curve_df.values.tolist()
+    else:
+        start, curve = 0, []
+        state = _initial_state(matrix, n_models, K).repartition(n)
+        old_trees = None
+    state = state.cache()
+    pending_rows: list[tuple] = []
+    all_rows: list[tuple] = []
+    last_trees = None
+    ctx_base = {"n_inputs": matrix.n_inputs, "n_models": n_models, "n_class": K,
+                "max_bins": params.max_bins, "holdout": holdout, "seed": params.seed,
+                "subsample": params.subsample}
+    end = params.rounds if stop_after_rounds is None else min(params.rounds, stop_after_rounds)
+    for r in range(start, end):
+        if last_trees is not None:
+            fresh = state.mapInPandas(
+                _update_fn([t[:6] for t in last_trees], matrix.n_inputs, n_models, K,
+                           params.max_depth), STATE_SCHEMA).cache()
+            previous, state = state, fresh
+        else:
+            previous = None
+        growing = {}
+        for m in range(n_models):
+            for c in range(K):
+                dense, sparse = _sample_inputs(params, matrix.n_inputs, matrix.n_dense, r, m, c)
+                growing[(m, c)] = _new_tree(size, dense, sparse)
+        for depth in range(params.max_depth):
+            active = {k: t for k, t in growing.items() if t.open_nodes}
+            if not active:
+                break
+            trees_ctx = {}
+            for key, t in active.items():
+                slot = np.full(size, -1, np.int64)
+                slot[np.asarray(t.open_nodes, dtype=np.int64)] = np.arange(len(t.open_nodes))
+                trees_ctx[key] = {"feat": t.feat, "thr": t.thr, "slot": slot,
+                                  "n_open": len(t.open_nodes), "dense": t.dense,
+                                  "sparse": t.sparse}
+            ctx = dict(ctx_base, trees=trees_ctx, depth=depth, round=r,
+                       emit_loss=(depth == 0 and r > 0))
+            payloads = state.mapInPandas(_level_fn(ctx), "payload binary").collect()
+            if previous is not None:
+                previous.unpersist()
+                previous = None
+            import pickle
+            parts = [pickle.loads(p["payload"]) for p in payloads]
+            if depth == 0 and r > 0:
+                curve.extend(_merge_losses(parts, r))
+            for key, t in active.items():
+                hist = _merge_hist([p["hist"].get(key) for p in parts], len(t.open_nodes))
+                _choose_splits(t, hist, depth, matrix.n_dense, params)
+        last_trees = [_compact(t, m, c) for (m, c), t in growing.items()]
+        rows = _tree_rows(last_trees, r)
+        pending_rows.extend(rows)
+        all_rows.extend(rows)
+        if progress_dir and ((r + 1) % params.checkpoint_every == 0 or r + 1 == end):
+            fresh = state.mapInPandas(
+                _update_fn([t[:6] for t in last_trees], matrix.n_inputs, n_models, K,
+                           params.max_depth), STATE_SCHEMA)
+            saved = progress.save(r + 1, pending_rows, curve, fresh).cache()
+            state.unpersist()
+            state = saved
+            pending_rows, last_trees = [], None
+    if last_trees is not None:
+        state = state.mapInPandas(
+            _update_fn([t[:6] for t in last_trees], matrix.n_inputs, n_models, K,
+                       params.max_depth), STATE_SCHEMA)
+    if end > 0 and (not curve or max(c[1] for c in curve) < end):
+        ctx = dict(ctx_base, trees={}, depth=0, round=end, emit_loss=True)
+        parts = [__import__("pickle").loads(p["payload"]) for p in
+                 state.mapInPandas(_level_fn(ctx), "payload binary").collect()]
+        curve.extend(_merge_losses(parts, end))
+    state.unpersist()
+    new_trees = spark.createDataFrame(all_rows, TREE_SCHEMA) if all_rows else None
+    if old_trees is not None and new_trees is not None:
+        trees = old_trees.unionByName(new_trees)
+    else:
+        trees = old_trees if new_trees is None else new_trees
+    if trees is None:
+        trees = spark.createDataFrame([], TREE_SCHEMA)
+    curve_df = pd.DataFrame(curve, columns=["model", "round", "loss_sum", "rows"])
+    return BoostResult(trees, curve_df, holdout, params, matrix.names, matrix.n_dense)
+
+
+def _merge_losses(parts: list, round_done: int) -> list:
+    sums: dict[int, list] = {}
+    for p in parts:
+        for m, (loss, rows) in p["loss"].items():
+            acc = sums.setdefault(m, [0.0, 0])
+            acc[0] += loss
+            acc[1] += rows
+    return [[m, round_done, v[0], v[1]] for m, v in sorted(sums.items())]
+
+
+def _merge_hist(parts: list, n_open: int) -> list:
+    gn = np.zeros(n_open)
+    hn = np.zeros(n_open)
+    cn = np.zeros(n_open, dtype=np.int64)
+    d_idx, d_g, d_h, s_idx, s_g, s_h = [], [], [], [], [], []
+    for p in parts:
+        if p is None:
+            continue
+        gn += p[0]
+        hn += p[1]
+        cn += p[2]
+        d_idx.append(p[3])
+        d_g.append(p[4])
+        d_h.append(p[5])
+        s_idx.append(p[6])
+        s_g.append(p[7])
+        s_h.append(p[8])
+
+    def cat(xs, dtype):
+        return np.concatenate(xs) if xs else np.zeros(0, dtype)
+    return [gn, hn, cn, cat(d_idx, np.int64), cat(d_g, float), cat(d_h, float),
+            cat(s_idx, np.int64), cat(s_g, float), cat(s_h, float)]
+
+
+# ---------------------------------------------------------------------------
+# Scoring and importance
+# ---------------------------------------------------------------------------
+
+def _collect_trees(trees: DataFrame, rounds: int, models: list[int] | None) -> list:
+    """Compact trees of the first ``rounds`` rounds (the model, not data)."""
+    selected = trees.filter(F.col("round") < rounds)
+    if models is not None:
+        selected = selected.filter(F.col("model").isin(models))
+    pdf = selected.toPandas().sort_values(["model", "class", "round", "node"])
+    out = []
+    for (m, c, r), g in pdf.groupby(["model", "class", "round"], sort=True):
+        out.append((int(m), int(c), g["node"].to_numpy(), g["feature"].to_numpy(),
+                    g["bin"].to_numpy(), g["value"].to_numpy()))
+    return out
+
+
+def predict_proba(matrix_rows: DataFrame, result: BoostResult, rounds: int,
+                  models: list[int], n_inputs: int) -> DataFrame:
+    """Mean over ``models`` of their class probabilities after ``rounds`` rounds.
+
+    ``matrix_rows`` has ``id, label, fold, x``.  Returns ``id, label, fold,
+    predict_0 .. predict_{K-1}``; each model's probabilities come from a
+    softmax of its own scores.
+    """
+    ship_package(matrix_rows.sparkSession)
+    K = result.params.num_class
+    depth = result.params.max_depth
+    trees = _collect_trees(result.trees, rounds, models)
+    index = {m: i for i, m in enumerate(models)}
+    trees = [(index[m], c, *rest) for m, c, *rest in trees]
+    n_models = len(models)
+    cols = ", ".join(f"predict_{k} double" for k in range(K))
+
+    def score(batches):
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            x = np.frombuffer(b"".join(pdf["x"].tolist()), dtype=np.uint8)
+            x = x.reshape(len(pdf), n_inputs)
+            s = np.zeros((len(pdf), n_models, K))
+            _add_trees(x, s, trees, depth)
+            p = _softmax(s).mean(axis=1)
+            out = pd.DataFrame({"id": pdf["id"], "label": pdf["label"], "fold": pdf["fold"]})
+            for k in range(K):
+                out[f"predict_{k}"] = p[:, k]
+            yield out
+    return matrix_rows.select("id", "label", "fold", "x").mapInPandas(
+        score, f"id bigint, label int, fold int, {cols}")
+
+
+def split_counts(result: BoostResult) -> DataFrame:
+    """Number of splits on each input over all trees (internal nodes only)."""
+    spark = result.trees.sparkSession
+    names = spark.createDataFrame(list(enumerate(result.names)), "feature int, feature_name string")
+    counts = result.trees.filter(F.col("feature") >= 0).groupBy("feature") \
+        .agg(F.count(F.lit(1)).alias("imp"))
+    return counts.join(F.broadcast(names), "feature").select("feature_name", "imp")
+
+
+def with_params(params: BoostParams, **changes) -> BoostParams:
+    return replace(params, **changes)

@@ -98,3 +98,23 @@ def ingest_incident_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     from sevora.session import job_dir
     paths = run_ingest_job(spark, data_dir, job_dir(spark, "ingest", data_dir))
     return spark.read.parquet(paths["summary"])
+
+
+PREDICTION_SCHEMA = "id bigint, predict_0 double, predict_1 double, predict_2 double"
+
+
+def run_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate, build features, rank and prune, cross-validate and score.
+
+    Every stage writes into ``out_dir`` (default: a job folder under the output
+    root) and a rerun resumes from the last finished stage.  Returns the rows
+    of the written prediction file.
+    """
+    from sevora.plans.modelling import ModelJob
+    from sevora.session import job_dir
+    out = out_dir or job_dir(spark, "end_to_end", data_dir)
+    run_feature_job(spark, data_dir, f"{out}/features")
+    job = ModelJob(spark, data_dir, out_dir=f"{out}/model")
+    job.importance()
+    path = job.write_predictions()
+    return spark.read.schema(PREDICTION_SCHEMA).option("header", True).csv(path)

@@ -31,6 +31,7 @@ def build_session(app_name: str = "sevora", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
     if shuffle_partitions:
@@ -76,3 +77,29 @@ def job_dir(spark: SparkSession, job: str, data_dir: str, *params) -> str:
     """A stable output folder for one job over one input folder and parameter set."""
     key = hashlib.sha1(repr((os.path.abspath(data_dir), params)).encode()).hexdigest()[:12]
     return f"{output_root(spark).rstrip('/')}/{job}-{key}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Functions handed to ``mapInPandas`` are pickled by reference, so executors
+    need the package; it is zipped on the driver and distributed by Spark.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_sevora_shipped", False):
+        return
+    import sevora
+    root = os.path.dirname(os.path.abspath(sevora.__file__))
+    parent = os.path.dirname(root)
+    folder = tempfile.mkdtemp(prefix="sevora-pkg-")
+    archive = os.path.join(folder, "sevora.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    sc._sevora_shipped = True
