@@ -46,9 +46,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    if not path_exists(spark, path):
+    """Read a small text file through the Hadoop file system (None when absent)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
         return None
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    stream = fs.open(hpath)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def run_ingest_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
