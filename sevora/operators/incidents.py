@@ -27,10 +27,15 @@ def stack_entities(clean_train: DataFrame, clean_test: DataFrame) -> DataFrame:
             .unionByName(clean_test.select("id", F.lit(1).alias("src"),
                                            F.lit(-1).cast("int").alias("fault_severity"),
                                            "location_id")))
-    best = F.min(F.struct("src", "fault_severity", "location_id")).alias("w")
-    return rows.groupBy("id").agg(best).select(
-        "id", F.col("w.fault_severity").alias("fault_severity"),
-        F.col("w.location_id").alias("location_id"))
+    # (source, label, location) packed into one bigint that sorts the same way,
+    # so the choice is a plain min with map-side partial aggregation
+    key = (F.shiftleft(F.col("src").cast("bigint"), 35)
+           + F.shiftleft((F.col("fault_severity") + 1).cast("bigint"), 32)
+           + (F.col("location_id").cast("bigint") + F.lit(1 << 31)))
+    best = rows.groupBy("id").agg(F.min(key).alias("k"))
+    label = (F.shiftright(F.col("k"), 32).bitwiseAND(F.lit(7)) - 1).cast("int")
+    location = (F.col("k").bitwiseAND(F.lit((1 << 32) - 1)) - F.lit(1 << 31)).cast("int")
+    return best.select("id", label.alias("fault_severity"), location.alias("location_id"))
 
 
 def indicator_columns(code_col: str, prefix: str, levels) -> list:

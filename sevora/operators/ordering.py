@@ -12,6 +12,7 @@ the global number minus the group's first number.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,13 +40,16 @@ def with_global_ordinal(df: DataFrame, order: list[Column | str], name: str = "o
     numbers; callers that need ties resolved include a unique column.
     """
     n = _partitions(df, partitions)
+    # the range sampler and the partitioning pass both read the input: keep it
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     pid = F.spark_partition_id()
     local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
-    ranged = (df.repartitionByRange(n, *order)
+    ranged = (source.repartitionByRange(n, *order)
                 .sortWithinPartitions(*order)
                 .withColumn("_part", pid)
                 .withColumn("_local", local))
     ranged = reliable_checkpoint(ranged)
+    source.unpersist()
     counts = sorted((r["_part"], r["count"]) for r in ranged.groupBy("_part").count().collect())
     offsets, total = [], 0
     for part, cnt in counts:
