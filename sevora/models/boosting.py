@@ -34,7 +34,7 @@ from sevora.session import ship_package
 
 SCALE = float(1 << 30)          # fixed-point scale of gradient/hessian sums
 HESS_FLOOR = 1e-16
-STATE_SCHEMA = "id bigint, label int, fold int, x binary, scores binary"
+STATE_SCHEMA = "id bigint, label int, fold int, xd binary, xs binary, scores binary"
 TREE_SCHEMA = ("model int, class int, round int, node int, feature int, bin int, "
                "gain double, cover double, value double")
 
@@ -70,16 +70,52 @@ RANKING_PARAMS = BoostParams(rounds=1800, eta=0.05, max_depth=10, min_child_weig
 # Row-side helpers (run inside Spark tasks)
 # ---------------------------------------------------------------------------
 
-def _load_partition(batches, n_inputs: int, n_models: int, n_class: int):
+class _Block:
+    """One partition's rows: dense input bins plus active indicators in CSR form."""
+
+    def __init__(self, pdf: pd.DataFrame, n_dense: int):
+        n = len(pdf)
+        self.n, self.n_dense = n, n_dense
+        xd = b"".join(pdf["xd"].tolist())
+        self.dense = np.frombuffer(xd, dtype=np.uint8).reshape(n, n_dense) if n_dense \
+            else np.zeros((n, 0), dtype=np.uint8)
+        xs = pdf["xs"].tolist()
+        lens = np.fromiter((len(b) // 4 for b in xs), dtype=np.int64, count=n)
+        self.indices = np.frombuffer(b"".join(xs), dtype=np.int32).astype(np.int64)
+        self.row_of = np.repeat(np.arange(n, dtype=np.int64), lens)
+        self._member: dict[int, np.ndarray] = {}
+
+    def member(self, j: int) -> np.ndarray:
+        """Boolean per row: indicator ``j`` (counted from the first indicator) is 1."""
+        mask = self._member.get(j)
+        if mask is None:
+            mask = np.zeros(self.n, dtype=bool)
+            mask[self.row_of[self.indices == j]] = True
+            self._member[j] = mask
+        return mask
+
+    def values(self, rows: np.ndarray, feats: np.ndarray) -> np.ndarray:
+        """Bin of input ``feats[i]`` for row ``rows[i]`` (indicators give 0 or 1)."""
+        out = np.zeros(len(rows), dtype=np.int64)
+        dense = feats < self.n_dense
+        if dense.any():
+            out[dense] = self.dense[rows[dense], feats[dense]]
+        if not dense.all():
+            for f in np.unique(feats[~dense]):
+                sel = feats == f
+                out[sel] = self.member(int(f) - self.n_dense)[rows[sel]]
+        return out
+
+
+def _load_partition(batches, n_dense: int, n_models: int, n_class: int):
     frames = [b for b in batches if len(b)]
     if not frames:
         return None
     pdf = pd.concat(frames, ignore_index=True)
-    n = len(pdf)
-    x = np.frombuffer(b"".join(pdf["x"].tolist()), dtype=np.uint8).reshape(n, n_inputs)
+    block = _Block(pdf, n_dense)
     s = np.frombuffer(b"".join(pdf["scores"].tolist()), dtype=np.float64)
-    s = s.reshape(n, n_models, n_class).copy()
-    return pdf, x, s
+    s = s.reshape(len(pdf), n_models, n_class).copy()
+    return pdf, block, s
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -99,7 +135,7 @@ def _uniform(ids: np.ndarray, seed: int, round_index: int) -> np.ndarray:
     return (z >> np.uint64(11)).astype(np.float64) / float(1 << 53)
 
 
-def _leaf_of(x: np.ndarray, rows: np.ndarray, feat: np.ndarray, thr: np.ndarray,
+def _leaf_of(block: _Block, rows: np.ndarray, feat: np.ndarray, thr: np.ndarray,
              depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Walk ``depth`` levels; return each row's node and whether it is still splitting."""
     node = np.zeros(len(rows), dtype=np.int64)
@@ -107,20 +143,14 @@ def _leaf_of(x: np.ndarray, rows: np.ndarray, feat: np.ndarray, thr: np.ndarray,
     for _ in range(depth):
         f = feat[node]
         alive &= f >= 0
-        fi = np.where(f >= 0, f, 0)
-        go_left = x[rows, fi] <= thr[node]
-        node = np.where(alive, np.where(go_left, 2 * node + 1, 2 * node + 2), node)
+        if not alive.any():
+            break
+        idx = np.flatnonzero(alive)
+        go_left = block.values(rows[idx], f[idx]) <= thr[node[idx]]
+        node[idx] = np.where(go_left, 2 * node[idx] + 1, 2 * node[idx] + 2)
     return node, alive
 
 
-def _tree_values(x: np.ndarray, feat: np.ndarray, thr: np.ndarray, value: np.ndarray,
-                 max_depth: int) -> np.ndarray:
-    """Leaf value of every row for one dense-layout tree."""
-    rows = np.arange(x.shape[0])
-    node, _ = _leaf_of(x, rows, feat, thr, max_depth)
-    return value[node]
-
-
 def _dense_tree(nodes: np.ndarray, feats: np.ndarray, bins: np.ndarray, values: np.ndarray,
                 size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     feat = np.full(size, -1, dtype=np.int64)
@@ -132,22 +162,24 @@ def _dense_tree(nodes: np.ndarray, feats: np.ndarray, bins: np.ndarray, values:
     return feat, thr, value
 
 
-def _add_trees(x, scores, trees: list[tuple], max_depth: int):
+def _add_trees(block: _Block, scores, trees: list[tuple], max_depth: int):
     """Add the leaf values of compact trees ``(model, class, nodes, feats, bins, values)``."""
     size = 2 ** (max_depth + 1) - 1
+    rows = np.arange(block.n)
     for m, c, nodes, feats, bins, values in trees:
         feat, thr, value = _dense_tree(nodes, feats, bins, values, size)
-        scores[:, m, c] += _tree_values(x, feat, thr, value, max_depth)
+        node, _ = _leaf_of(block, rows, feat, thr, max_depth)
+        scores[:, m, c] += value[node]
 
 
-def _update_fn(trees, n_inputs, n_models, n_class, max_depth):
+def _update_fn(trees, n_dense, n_models, n_class, max_depth):
     def update(batches):
-        loaded = _load_partition(batches, n_inputs, n_models, n_class)
+        loaded = _load_partition(batches, n_dense, n_models, n_class)
         if loaded is None:
             return
-        pdf, x, s = loaded
-        _add_trees(x, s, trees, max_depth)
-        out = pdf[["id", "label", "fold", "x"]].copy()
+        pdf, block, s = loaded
+        _add_trees(block, s, trees, max_depth)
+        out = pdf[["id", "label", "fold", "xd", "xs"]].copy()
         out["scores"] = [row.tobytes() for row in s.reshape(len(pdf), -1)]
         yield out
     return update
@@ -155,14 +187,14 @@ def _update_fn(trees, n_inputs, n_models, n_class, max_depth):
 
 def _level_fn(ctx: dict):
     """Partial histograms of one tree level (and held-out losses at level 0)."""
-    n_inputs, n_models, n_class = ctx["n_inputs"], ctx["n_models"], ctx["n_class"]
+    n_dense, n_models, n_class = ctx["n_dense"], ctx["n_models"], ctx["n_class"]
     bins = ctx["max_bins"]
 
     def level(batches):
-        loaded = _load_partition(batches, n_inputs, n_models, n_class)
+        loaded = _load_partition(batches, n_dense, n_models, n_class)
         if loaded is None:
             return
-        pdf, x, s = loaded
+        pdf, block, s = loaded
         label = pdf["label"].to_numpy()
         fold = pdf["fold"].to_numpy()
         ids = pdf["id"].to_numpy()
@@ -190,7 +222,7 @@ def _level_fn(ctx: dict):
             rows = np.flatnonzero(train)
             if not len(rows):
                 continue
-            node, alive = _leaf_of(x, rows, spec["feat"], spec["thr"], depth)
+            node, alive = _leaf_of(block, rows, spec["feat"], spec["thr"], depth)
             slot = spec["slot"][node]
             keep = alive & (slot >= 0)
             r, sl = rows[keep], slot[keep]
@@ -207,7 +239,7 @@ def _level_fn(ctx: dict):
             parts = [gn, hn, cn]
             if len(dsel):
                 nd = len(dsel)
-                xd = x[np.ix_(r, dsel)].astype(np.int64)
+                xd = block.dense[np.ix_(r, dsel)].astype(np.int64)
                 idx = ((sl[:, None] * nd + np.arange(nd)[None, :]) * bins + xd).ravel()
                 size = n_open * nd * bins
                 gd = np.bincount(idx, weights=np.repeat(g, nd), minlength=size)
@@ -218,11 +250,21 @@ def _level_fn(ctx: dict):
                 parts += [np.zeros(0, np.int64), np.zeros(0), np.zeros(0)]
             if len(ssel):
                 ns = len(ssel)
-                rr, jj = np.nonzero(x[np.ix_(r, ssel)])
-                idx = sl[rr] * ns + jj
+                position = np.full(ctx["n_sparse"], -1, dtype=np.int64)
+                position[ssel - n_dense] = np.arange(ns)
+                slot_of = np.full(block.n, -1, dtype=np.int64)
+                slot_of[r] = sl
+                g_of = np.zeros(block.n)
+                h_of = np.zeros(block.n)
+                g_of[r] = g
+                h_of[r] = h
+                pos = position[block.indices] if len(block.indices) else block.indices
+                keep = (slot_of[block.row_of] >= 0) & (pos >= 0)
+                rr = block.row_of[keep]
+                idx = slot_of[rr] * ns + pos[keep]
                 size = n_open * ns
-                gs = np.bincount(idx, weights=g[rr], minlength=size)
-                hs = np.bincount(idx, weights=h[rr], minlength=size)
+                gs = np.bincount(idx, weights=g_of[rr], minlength=size)
+                hs = np.bincount(idx, weights=h_of[rr], minlength=size)
                 nz = np.flatnonzero(np.bincount(idx, minlength=size))
                 parts += [nz.astype(np.int64), gs[nz], hs[nz]]
             else:
@@ -362,8 +404,10 @@ def _compact(tree: _Growing, m: int, c: int):
 
 
 def _initial_state(matrix: ModelMatrix, n_models: int, n_class: int) -> DataFrame:
+    """Labelled rows with zero class scores (unlabelled rows never train)."""
     zeros = bytes(8 * n_models * n_class)
-    return matrix.data.select("id", "label", "fold", "x", F.lit(zeros).alias("scores"))
+    return matrix.data.filter(F.col("label") >= 0) \
+        .select("id", "label", "fold", "xd", "xs", F.lit(zeros).alias("scores"))
 
 
 def _tree_rows(compact_trees: list, round_index: int) -> list[tuple]:
@@ -452,14 +496,15 @@ def train_boosted(matrix: ModelMatrix, params: BoostParams, holdout: list[int],
     pending_rows: list[tuple] = []
     all_rows: list[tuple] = []
     last_trees = None
-    ctx_base = {"n_inputs": matrix.n_inputs, "n_models": n_models, "n_class": K,
+    ctx_base = {"n_dense": matrix.n_dense, "n_sparse": matrix.n_inputs - matrix.n_dense,
+                "n_models": n_models, "n_class": K,
                 "max_bins": params.max_bins, "holdout": holdout, "seed": params.seed,
                 "subsample": params.subsample}
     end = params.rounds if stop_after_rounds is None else min(params.rounds, stop_after_rounds)
     for r in range(start, end):
         if last_trees is not None:
             fresh = state.mapInPandas(
-                _update_fn([t[:6] for t in last_trees], matrix.n_inputs, n_models, K,
+                _update_fn([t[:6] for t in last_trees], matrix.n_dense, n_models, K,
                            params.max_depth), STATE_SCHEMA).cache()
             previous, state = state, fresh
         else:
@@ -499,7 +544,7 @@ def train_boosted(matrix: ModelMatrix, params: BoostParams, holdout: list[int],
         all_rows.extend(rows)
         if progress_dir and ((r + 1) % params.checkpoint_every == 0 or r + 1 == end):
             fresh = state.mapInPandas(
-                _update_fn([t[:6] for t in last_trees], matrix.n_inputs, n_models, K,
+                _update_fn([t[:6] for t in last_trees], matrix.n_dense, n_models, K,
                            params.max_depth), STATE_SCHEMA)
             saved = progress.save(r + 1, pending_rows, curve, fresh).cache()
             state.unpersist()
@@ -507,7 +552,7 @@ def train_boosted(matrix: ModelMatrix, params: BoostParams, holdout: list[int],
             pending_rows, last_trees = [], None
     if last_trees is not None:
         state = state.mapInPandas(
-            _update_fn([t[:6] for t in last_trees], matrix.n_inputs, n_models, K,
+            _update_fn([t[:6] for t in last_trees], matrix.n_dense, n_models, K,
                        params.max_depth), STATE_SCHEMA)
     if end > 0 and (not curve or max(c[1] for c in curve) < end):
         ctx = dict(ctx_base, trees={}, depth=0, round=end, emit_loss=True)
@@ -578,10 +623,10 @@ def _collect_trees(trees: DataFrame, rounds: int, models: list[int] | None) -> l
 
 
 def predict_proba(matrix_rows: DataFrame, result: BoostResult, rounds: int,
-                  models: list[int], n_inputs: int) -> DataFrame:
+                  models: list[int], n_dense: int) -> DataFrame:
     """Mean over ``models`` of their class probabilities after ``rounds`` rounds.
 
-    ``matrix_rows`` has ``id, label, fold, x``.  Returns ``id, label, fold,
+    ``matrix_rows`` has ``id, label, fold, xd, xs``.  Returns ``id, label, fold,
     predict_0 .. predict_{K-1}``; each model's probabilities come from a
     softmax of its own scores.
     """
@@ -598,16 +643,15 @@ def predict_proba(matrix_rows: DataFrame, result: BoostResult, rounds: int,
         for pdf in batches:
             if not len(pdf):
                 continue
-            x = np.frombuffer(b"".join(pdf["x"].tolist()), dtype=np.uint8)
-            x = x.reshape(len(pdf), n_inputs)
+            block = _Block(pdf, n_dense)
             s = np.zeros((len(pdf), n_models, K))
-            _add_trees(x, s, trees, depth)
+            _add_trees(block, s, trees, depth)
             p = _softmax(s).mean(axis=1)
             out = pd.DataFrame({"id": pdf["id"], "label": pdf["label"], "fold": pdf["fold"]})
             for k in range(K):
                 out[f"predict_{k}"] = p[:, k]
             yield out
-    return matrix_rows.select("id", "label", "fold", "x").mapInPandas(
+    return matrix_rows.select("id", "label", "fold", "xd", "xs").mapInPandas(
         score, f"id bigint, label int, fold int, {cols}")
 
 

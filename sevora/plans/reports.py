@@ -169,11 +169,12 @@ def prune_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete a stand-in importance table over all inputs and flag kept inputs.
 
     The stand-in importance of an input is the number of labelled survivors on
-    which it is not zero; inputs never non-zero are absent from it.
+    which it is not zero; inputs never non-zero are absent from it, and an
+    input the table never names is kept.
     """
     from sevora.models.selection import complete_importance
     f = _features(spark, data_dir)
     long = f.feature_matrix_long().filter(F.col("fault_severity") >= 0)
     imp = long.groupBy("feature_name").agg(F.count(F.lit(1)).alias("imp"))
-    done = complete_importance(f.dictionary, imp)
+    done = complete_importance(f.dictionary, imp, keep_missing=True)
     return done.select("f", "feature_name", "imp", "kept")

@@ -50,5 +50,5 @@ FROM model_inputs),
 importance AS (
   SELECT feature_name, count(*)::BIGINT AS imp FROM matrix_long
   WHERE fault_severity >= 0 GROUP BY feature_name)
-SELECT d.f, d.feature_name, i.imp, coalesce(i.imp, 0) >= 1 AS kept
+SELECT d.f, d.feature_name, i.imp, i.feature_name IS NULL OR coalesce(i.imp, 0) >= 1 AS kept
 FROM dictionary d LEFT JOIN importance i ON i.feature_name = d.feature_name
