@@ -34,6 +34,8 @@ from sevora.session import ship_package
 
 SCALE = float(1 << 30)          # fixed-point scale of gradient/hessian sums
 HESS_FLOOR = 1e-16
+# Histogram only the smaller child of each split and derive its sibling.
+HISTOGRAM_SUBTRACTION = True
 STATE_SCHEMA = "id bigint, label int, fold int, xd binary, xs binary, scores binary"
 TREE_SCHEMA = ("model int, class int, round int, node int, feature int, bin int, "
                "gain double, cover double, value double")
@@ -70,6 +72,9 @@ RANKING_PARAMS = BoostParams(rounds=1800, eta=0.05, max_depth=10, min_child_weig
 # Row-side helpers (run inside Spark tasks)
 # ---------------------------------------------------------------------------
 
+_KEY_STRIDE = 1 << 32   # row * stride + indicator: one sortable key per active pair
+
+
 class _Block:
     """One partition's rows: dense input bins plus active indicators in CSR form."""
 
@@ -94,6 +99,13 @@ class _Block:
             self._member[j] = mask
         return mask
 
+    def _keys(self) -> np.ndarray:
+        keys = getattr(self, "_sorted_keys", None)
+        if keys is None:
+            keys = np.sort(self.row_of * _KEY_STRIDE + self.indices)
+            self._sorted_keys = keys
+        return keys
+
     def values(self, rows: np.ndarray, feats: np.ndarray) -> np.ndarray:
         """Bin of input ``feats[i]`` for row ``rows[i]`` (indicators give 0 or 1)."""
         out = np.zeros(len(rows), dtype=np.int64)
@@ -101,9 +113,13 @@ class _Block:
         if dense.any():
             out[dense] = self.dense[rows[dense], feats[dense]]
         if not dense.all():
-            for f in np.unique(feats[~dense]):
-                sel = feats == f
-                out[sel] = self.member(int(f) - self.n_dense)[rows[sel]]
+            sparse = ~dense
+            keys = self._keys()
+            wanted = rows[sparse] * _KEY_STRIDE + (feats[sparse] - self.n_dense)
+            at = np.searchsorted(keys, wanted)
+            found = at < len(keys)
+            found[found] = keys[at[found]] == wanted[found]
+            out[sparse] = found
         return out
 
 
@@ -290,7 +306,8 @@ class _Growing:
     cover: np.ndarray
     used: np.ndarray
     open_nodes: list
-    node_gh: dict
+    compute_nodes: list
+    parents: dict
     dense: np.ndarray
     sparse: np.ndarray
 
@@ -298,7 +315,39 @@ class _Growing:
 def _new_tree(size: int, dense: np.ndarray, sparse: np.ndarray) -> _Growing:
     return _Growing(np.full(size, -1, np.int64), np.zeros(size, np.int64),
                     np.zeros(size), np.zeros(size), np.zeros(size),
-                    np.zeros(size, bool), [0], {}, dense, sparse)
+                    np.zeros(size, bool), [0], [0], {}, dense, sparse)
+
+
+def _node_hists(tree: _Growing, merged: list, bins: int):
+    """Histograms of every open node: computed ones summed, siblings by subtraction.
+
+    Returns ``G, H, C, dense_g, dense_h, sparse_g, sparse_h`` aligned with
+    ``tree.open_nodes`` (fixed-point sums as float64 integers).
+    """
+    gn, hn, cn, d_idx, d_g, d_h, s_idx, s_g, s_h = merged
+    k = len(tree.compute_nodes)
+    nd, ns = len(tree.dense), len(tree.sparse)
+    computed = {
+        "G": gn, "H": hn, "C": cn.astype(np.float64),
+        "dg": np.bincount(d_idx, weights=d_g, minlength=k * nd * bins).reshape(k, nd, bins),
+        "dh": np.bincount(d_idx, weights=d_h, minlength=k * nd * bins).reshape(k, nd, bins),
+        "sg": np.bincount(s_idx, weights=s_g, minlength=k * ns).reshape(k, ns),
+        "sh": np.bincount(s_idx, weights=s_h, minlength=k * ns).reshape(k, ns),
+    }
+    row_of = {n: i for i, n in enumerate(tree.compute_nodes)}
+    parts = {key: [] for key in computed}
+    for node in tree.open_nodes:
+        if node in row_of:
+            i = row_of[node]
+            for key in parts:
+                parts[key].append(computed[key][i])
+        else:
+            sibling = node + 1 if node % 2 == 1 else node - 1
+            parent = tree.parents[(node - 1) // 2]
+            i = row_of[sibling]
+            for key in parts:
+                parts[key].append(parent[key] - computed[key][i])
+    return {key: np.stack(v) if v else np.zeros((0,)) for key, v in parts.items()}
 
 
 def _gain_terms(gl, hl, g, h, lam):
@@ -306,53 +355,48 @@ def _gain_terms(gl, hl, g, h, lam):
     return gl * gl / (hl + lam) + gr * gr / (hr + lam) - g * g / (h + lam), hl, hr
 
 
-def _choose_splits(tree: _Growing, hist: list, depth: int, n_dense: int, params: BoostParams):
-    """Pick the best split of every open node from its summed histogram (vectorised)."""
+def _choose_splits(tree: _Growing, hists: dict, depth: int, params: BoostParams):
+    """Pick the best split of every open node from its histogram (vectorised)."""
     lam, mcw, eta = params.reg_lambda, params.min_child_weight, params.eta
     bins = params.max_bins
-    gn, hn, cn, d_idx, d_g, d_h, s_idx, s_g, s_h = hist
     nodes = np.asarray(tree.open_nodes, dtype=np.int64)
     n_open = len(nodes)
     nd, ns = len(tree.dense), len(tree.sparse)
-    G, H = gn / SCALE, hn / SCALE
+    G, H, C = hists["G"] / SCALE, hists["H"] / SCALE, hists["C"]
     best = np.full(n_open, -np.inf)
     best_feat = np.full(n_open, -1, dtype=np.int64)
     best_bin = np.zeros(n_open, dtype=np.int64)
     best_gl = np.zeros(n_open)
     best_hl = np.zeros(n_open)
-    splittable = cn > 1
+    splittable = C > 1
+    rows = np.arange(n_open)
     if nd and bins > 1:
-        size = n_open * nd * bins
-        dg = (np.bincount(d_idx, weights=d_g, minlength=size) / SCALE).reshape(n_open, nd, bins)
-        dh = (np.bincount(d_idx, weights=d_h, minlength=size) / SCALE).reshape(n_open, nd, bins)
-        gl = np.cumsum(dg, axis=2)[:, :, :-1].reshape(n_open, -1)
-        hl = np.cumsum(dh, axis=2)[:, :, :-1].reshape(n_open, -1)
+        gl = np.cumsum(hists["dg"] / SCALE, axis=2)[:, :, :-1].reshape(n_open, -1)
+        hl = np.cumsum(hists["dh"] / SCALE, axis=2)[:, :, :-1].reshape(n_open, -1)
         gain, hl_, hr_ = _gain_terms(gl, hl, G[:, None], H[:, None], lam)
         gain = np.where((hl_ >= mcw) & (hr_ >= mcw), gain, -np.inf)
         k = np.argmax(gain, axis=1)
-        top = gain[np.arange(n_open), k]
+        top = gain[rows, k]
         take = splittable & (top > best)
         f, b = np.divmod(k, bins - 1)
         best = np.where(take, top, best)
         best_feat = np.where(take, tree.dense[f], best_feat)
         best_bin = np.where(take, b, best_bin)
-        best_gl = np.where(take, gl[np.arange(n_open), k], best_gl)
-        best_hl = np.where(take, hl[np.arange(n_open), k], best_hl)
+        best_gl = np.where(take, gl[rows, k], best_gl)
+        best_hl = np.where(take, hl[rows, k], best_hl)
     if ns:
-        size = n_open * ns
-        gr = (np.bincount(s_idx, weights=s_g, minlength=size) / SCALE).reshape(n_open, ns)
-        hr = (np.bincount(s_idx, weights=s_h, minlength=size) / SCALE).reshape(n_open, ns)
+        gr, hr = hists["sg"] / SCALE, hists["sh"] / SCALE
         gl, hl = G[:, None] - gr, H[:, None] - hr
         gain, hl_, hr_ = _gain_terms(gl, hl, G[:, None], H[:, None], lam)
         gain = np.where((hl_ >= mcw) & (hr_ >= mcw), gain, -np.inf)
         k = np.argmax(gain, axis=1)
-        top = gain[np.arange(n_open), k]
+        top = gain[rows, k]
         take = splittable & (top > best)
         best = np.where(take, top, best)
         best_feat = np.where(take, tree.sparse[k], best_feat)
         best_bin = np.where(take, 0, best_bin)
-        best_gl = np.where(take, gl[np.arange(n_open), k], best_gl)
-        best_hl = np.where(take, hl[np.arange(n_open), k], best_hl)
+        best_gl = np.where(take, gl[rows, k], best_gl)
+        best_hl = np.where(take, hl[rows, k], best_hl)
     tree.used[nodes] = True
     tree.cover[nodes] = H
     split = (best_feat >= 0) & (0.5 * best > max(params.gamma, 1e-12))
@@ -362,15 +406,33 @@ def _choose_splits(tree: _Growing, hist: list, depth: int, n_dense: int, params:
     tree.feat[sn] = best_feat[split]
     tree.thr[sn] = best_bin[split]
     tree.gain[sn] = 0.5 * best[split]
-    next_open = []
-    for child, cg, ch in ((2 * sn + 1, best_gl[split], best_hl[split]),
-                          (2 * sn + 2, G[split] - best_gl[split], H[split] - best_hl[split])):
+    tree.parents = {int(n): {key: hists[key][i] for key in hists}
+                    for i, n in enumerate(nodes) if split[i]}
+    next_open, compute = [], []
+    left_h, right_h = best_hl[split], H[split] - best_hl[split]
+    for child, cg, ch in ((2 * sn + 1, best_gl[split], left_h),
+                          (2 * sn + 2, G[split] - best_gl[split], right_h)):
         tree.used[child] = True
         tree.cover[child] = ch
         tree.value[child] = -eta * cg / (ch + lam)
-        if depth + 1 < params.max_depth:
-            next_open.append(child[ch >= 2 * mcw])
-    tree.open_nodes = sorted(np.concatenate(next_open).tolist()) if next_open else []
+    if depth + 1 < params.max_depth:
+        for i, parent in enumerate(sn.tolist()):
+            lo, hi = 2 * parent + 1, 2 * parent + 2
+            open_lo, open_hi = left_h[i] >= 2 * mcw, right_h[i] >= 2 * mcw
+            if open_lo:
+                next_open.append(lo)
+            if open_hi:
+                next_open.append(hi)
+            if open_lo and open_hi and not HISTOGRAM_SUBTRACTION:
+                compute.extend([lo, hi])
+            elif open_lo and open_hi:
+                compute.append(lo if left_h[i] <= right_h[i] else hi)
+            elif open_lo:
+                compute.append(lo)
+            elif open_hi:
+                compute.append(hi)
+    tree.open_nodes = sorted(next_open)
+    tree.compute_nodes = sorted(compute)
 
 
 def _sample_inputs(params: BoostParams, n_inputs: int, n_dense: int, round_index: int,
@@ -521,9 +583,10 @@ def train_boosted(matrix: ModelMatrix, params: BoostParams, holdout: list[int],
             trees_ctx = {}
             for key, t in active.items():
                 slot = np.full(size, -1, np.int64)
-                slot[np.asarray(t.open_nodes, dtype=np.int64)] = np.arange(len(t.open_nodes))
+                slot[np.asarray(t.compute_nodes, dtype=np.int64)] = \
+                    np.arange(len(t.compute_nodes))
                 trees_ctx[key] = {"feat": t.feat, "thr": t.thr, "slot": slot,
-                                  "n_open": len(t.open_nodes), "dense": t.dense,
+                                  "n_open": len(t.compute_nodes), "dense": t.dense,
                                   "sparse": t.sparse}
             ctx = dict(ctx_base, trees=trees_ctx, depth=depth, round=r,
                        emit_loss=(depth == 0 and r > 0))
@@ -536,8 +599,8 @@ def train_boosted(matrix: ModelMatrix, params: BoostParams, holdout: list[int],
             if depth == 0 and r > 0:
                 curve.extend(_merge_losses(parts, r))
             for key, t in active.items():
-                hist = _merge_hist([p["hist"].get(key) for p in parts], len(t.open_nodes))
-                _choose_splits(t, hist, depth, matrix.n_dense, params)
+                merged = _merge_hist([p["hist"].get(key) for p in parts], len(t.compute_nodes))
+                _choose_splits(t, _node_hists(t, merged, params.max_bins), depth, params)
         last_trees = [_compact(t, m, c) for (m, c), t in growing.items()]
         rows = _tree_rows(last_trees, r)
         pending_rows.extend(rows)
