@@ -113,15 +113,19 @@ PREDICTION_SCHEMA = "id bigint, predict_0 double, predict_1 double, predict_2 do
 def run_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate, build features, rank and prune, cross-validate and score.
 
-    Every stage writes into ``out_dir`` (default: a job folder under the output
-    root) and a rerun resumes from the last finished stage.  Returns the rows
-    of the written prediction file.
+    Every stage writes into ``out_dir`` and a rerun resumes from the last
+    finished stage.  Without ``out_dir`` the run shares the job folders of the
+    feature and model jobs over the same inputs, so stages finished by those
+    jobs are reused.  Returns the rows of the written prediction file.
     """
     from sevora.plans.modelling import ModelJob
     from sevora.session import job_dir
-    out = out_dir or job_dir(spark, "end_to_end", data_dir)
-    run_feature_job(spark, data_dir, f"{out}/features")
-    job = ModelJob(spark, data_dir, out_dir=f"{out}/model")
+    if out_dir:
+        run_feature_job(spark, data_dir, f"{out_dir}/features")
+        job = ModelJob(spark, data_dir, out_dir=f"{out_dir}/model")
+    else:
+        run_feature_job(spark, data_dir, job_dir(spark, "features", data_dir))
+        job = ModelJob(spark, data_dir)
     job.importance()
     path = job.write_predictions()
     return spark.read.schema(PREDICTION_SCHEMA).option("header", True).csv(path)

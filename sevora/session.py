@@ -61,21 +61,55 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(HDFS, S3, ...) so checkpoints survive executor loss")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="sevora-ckpt-"))
+    sc._sevora_scratch_checkpoint = sc.getCheckpointDir()
     return sc.getCheckpointDir()
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder for job outputs: ``spark.sevora.outputDir`` or beside the checkpoints."""
+    """Folder for job outputs.
+
+    ``spark.sevora.outputDir`` when set; otherwise beside the shared checkpoint
+    folder named by the session, or, for a local session without one, a fixed
+    folder under the system temporary directory so local reruns reuse stages.
+    """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured
-    base = checkpoint_dir(spark)
-    return base.rstrip("/") + "/sevora-output"
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current and current == getattr(sc, "_sevora_scratch_checkpoint", None):
+        current = None
+    named = current or spark.conf.get("spark.checkpoint.dir", None)
+    if named or not _is_local(spark):
+        return checkpoint_dir(spark).rstrip("/") + "/sevora-output"
+    return os.path.join(tempfile.gettempdir(), "sevora-output")
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Names, sizes and modification times of the files under ``data_dir``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return "missing"
+    files = fs.listFiles(path, True)
+    entries = []
+    while files.hasNext():
+        status = files.next()
+        entries.append((status.getPath().toString(), status.getLen(),
+                        status.getModificationTime()))
+    return hashlib.sha1(repr(sorted(entries)).encode()).hexdigest()
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str, *params) -> str:
-    """A stable output folder for one job over one input folder and parameter set."""
-    key = hashlib.sha1(repr((os.path.abspath(data_dir), params)).encode()).hexdigest()[:12]
+    """A stable output folder for one job over one input folder and parameter set.
+
+    The key includes a fingerprint of the input files, so changed inputs never
+    reuse stages computed from the old ones.
+    """
+    ident = (os.path.abspath(data_dir) if "://" not in data_dir else data_dir,
+             input_fingerprint(spark, data_dir), params)
+    key = hashlib.sha1(repr(ident).encode()).hexdigest()[:12]
     return f"{output_root(spark).rstrip('/')}/{job}-{key}"
 
 
