@@ -81,3 +81,19 @@ def surviving_entities(entities: DataFrame, events: DataFrame, logs: DataFrame)
     so the two inner joins reuse that partitioning.
     """
     return entities.join(events, "id").join(logs, "id")
+
+
+def log_volume_profile(clean_log: DataFrame) -> DataFrame:
+    """Per id: logged volume in total, on average, its sample spread and its gaps.
+
+    Volume is reported with each log line but is not a model input; this shows
+    whether it carries signal.  Nulls are ignored; ``null_volume_rows`` counts them.
+    """
+    v = F.col("volume")
+    return clean_log.groupBy("id").agg(
+        F.count(F.lit(1)).alias("log_rows"),
+        F.sum(v).cast("bigint").alias("total_volume"),
+        F.avg(v.cast("double")).alias("mean_volume"),
+        F.stddev_samp(v.cast("double")).alias("std_volume"),
+        F.max(v).alias("max_volume"),
+        F.count(F.when(v.isNull(), 1)).alias("null_volume_rows"))

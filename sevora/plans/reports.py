@@ -178,3 +178,9 @@ def prune_features(spark: SparkSession, data_dir: str) -> DataFrame:
     imp = long.groupBy("feature_name").agg(F.count(F.lit(1)).alias("imp"))
     done = complete_importance(f.dictionary, imp, keep_missing=True)
     return done.select("f", "feature_name", "imp", "kept")
+
+
+def log_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per incident with clean log rows: total, mean, spread and maximum volume."""
+    from sevora.operators.incidents import log_volume_profile as profile
+    return profile(_features(spark, data_dir).clean["log_feature"])

@@ -12,7 +12,8 @@ PROFILING = ["profile_tables", "describe_numeric", "null_cells", "empty_cells",
 REPORTS = ["dropped_entities", "category_severity_rates", "location_severity_mix",
            "busiest_locations", "busiest_incidents", "log_code_frequency",
            "cold_start_locations", "indicator_width_by_threshold", "class_prior_log_loss",
-           "fold_assignment", "fold_sizes", "fold_prior_log_loss", "prune_features"]
+           "fold_assignment", "fold_sizes", "fold_prior_log_loss", "prune_features",
+           "log_volume_profile"]
 
 
 def _query(name):
