@@ -22,6 +22,7 @@ a stopped run resumes from the last checkpoint.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
@@ -30,12 +31,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sevora.models.matrix import ModelMatrix
-from sevora.session import ship_package
+from sevora.session import checkpoint_dir, ship_package
 
 SCALE = float(1 << 30)          # fixed-point scale of gradient/hessian sums
 HESS_FLOOR = 1e-16
 # Histogram only the smaller child of each split and derive its sibling.
 HISTOGRAM_SUBTRACTION = True
+# Rounds between writes of the score state (keeps query plans short).
+LINEAGE_ROUNDS = 4
 STATE_SCHEMA = "id bigint, label int, fold int, xd binary, xs binary, scores binary"
 TREE_SCHEMA = ("model int, class int, round int, node int, feature int, bin int, "
                "gain double, cover double, value double")
@@ -555,6 +558,9 @@ def train_boosted(matrix: ModelMatrix, params: BoostParams, holdout: list[int],
         state = _initial_state(matrix, n_models, K).repartition(n)
         old_trees = None
     state = state.cache()
+    # every few rounds the state is written and read back, so its plan stays short
+    scratch = f"{checkpoint_dir(spark).rstrip('/')}/sevora-boost-{uuid.uuid4().hex}"
+    written: list[str] = []
     pending_rows: list[tuple] = []
     all_rows: list[tuple] = []
     last_trees = None
@@ -613,6 +619,18 @@ def train_boosted(matrix: ModelMatrix, params: BoostParams, holdout: list[int],
             state.unpersist()
             state = saved
             pending_rows, last_trees = [], None
+        elif (r + 1) % LINEAGE_ROUNDS == 0:
+            fresh = state.mapInPandas(
+                _update_fn([t[:6] for t in last_trees], matrix.n_dense, n_models, K,
+                           params.max_depth), STATE_SCHEMA)
+            path = f"{scratch}/state-{r + 1}"
+            fresh.write.mode("overwrite").parquet(path)
+            state.unpersist()
+            state = spark.read.parquet(path).cache()
+            if written:
+                _remove(spark, written.pop())
+            written.append(path)
+            last_trees = None
     if last_trees is not None:
         state = state.mapInPandas(
             _update_fn([t[:6] for t in last_trees], matrix.n_dense, n_models, K,
@@ -623,6 +641,8 @@ def train_boosted(matrix: ModelMatrix, params: BoostParams, holdout: list[int],
                  state.mapInPandas(_level_fn(ctx), "payload binary").collect()]
         curve.extend(_merge_losses(parts, end))
     state.unpersist()
+    if written:
+        _remove(spark, scratch)
     new_trees = spark.createDataFrame(all_rows, TREE_SCHEMA) if all_rows else None
     if old_trees is not None and new_trees is not None:
         trees = old_trees.unionByName(new_trees)
@@ -634,6 +654,13 @@ def train_boosted(matrix: ModelMatrix, params: BoostParams, holdout: list[int],
     return BoostResult(trees, curve_df, holdout, params, matrix.names, matrix.n_dense)
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run wrote (never a caller's path)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def _merge_losses(parts: list, round_done: int) -> list:
     sums: dict[int, list] = {}
     for p in parts:
