@@ -22,6 +22,7 @@ a stopped run resumes from the last checkpoint.
 from __future__ import annotations
 
 import json
+import pickle
 import uuid
 from dataclasses import asdict, dataclass, replace
 
@@ -37,6 +38,8 @@ SCALE = float(1 << 30)          # fixed-point scale of gradient/hessian sums
 HESS_FLOOR = 1e-16
 # Histogram only the smaller child of each split and derive its sibling.
 HISTOGRAM_SUBTRACTION = True
+# Above this many partitions, partial histograms are summed on executors first.
+DIRECT_GATHER_PARTITIONS = 32
 # Rounds between writes of the score state (keeps query plans short).
 LINEAGE_ROUNDS = 4
 STATE_SCHEMA = "id bigint, label int, fold int, xd binary, xs binary, scores binary"
@@ -289,11 +292,69 @@ def _level_fn(ctx: dict):
             else:
                 parts += [np.zeros(0, np.int64), np.zeros(0), np.zeros(0)]
             out["hist"][(m, c)] = parts
-        import pickle
-        yield pd.DataFrame({"payload": [pickle.dumps(out, protocol=5)]})
+        trees = [(m * n_class + c, pickle.dumps(p, protocol=5)) for (m, c), p in out["hist"].items()]
+        trees.append((-1, pickle.dumps(out["loss"], protocol=5)))
+        yield pd.DataFrame({"tree": [t for t, _ in trees], "payload": [b for _, b in trees]})
     return level
 
 
+def _combine(parts_list: list) -> list:
+    """Sum partial histograms of one tree (sparse-coded cells summed by index)."""
+    items = [p for p in parts_list if p is not None]
+    gn = np.sum([p[0] for p in items], axis=0)
+    hn = np.sum([p[1] for p in items], axis=0)
+    cn = np.sum([p[2] for p in items], axis=0)
+
+    def cells(i: int):
+        idx = np.concatenate([p[i] for p in items])
+        g = np.concatenate([p[i + 1] for p in items])
+        h = np.concatenate([p[i + 2] for p in items])
+        if not len(idx):
+            return [idx, g, h]
+        keys, inverse = np.unique(idx, return_inverse=True)
+        return [keys, np.bincount(inverse, weights=g, minlength=len(keys)),
+                np.bincount(inverse, weights=h, minlength=len(keys))]
+    return [gn, hn, cn, *cells(3), *cells(6)]
+
+
+def _combine_losses(items: list) -> dict:
+    total: dict = {}
+    for loss in items:
+        for m, (value, rows) in loss.items():
+            acc = total.setdefault(m, [0.0, 0])
+            acc[0] += value
+            acc[1] += rows
+    return {m: (v[0], v[1]) for m, v in total.items()}
+
+
+def _reduce_by_tree(batches):
+    """Executor-side merge of the partial histograms of the trees in this partition."""
+    groups: dict[int, list] = {}
+    for pdf in batches:
+        for tree, payload in zip(pdf["tree"].tolist(), pdf["payload"].tolist()):
+            groups.setdefault(int(tree), []).append(pickle.loads(payload))
+    for tree, items in groups.items():
+        merged = _combine_losses(items) if tree < 0 else _combine(items)
+        yield pd.DataFrame({"tree": [tree], "payload": [pickle.dumps(merged, protocol=5)]})
+
+
+def _gather(level: DataFrame, partitions: int, n_trees: int) -> dict[int, list]:
+    """Partial histograms (and losses) per tree, merged on executors when there are many.
+
+    With few partitions the partials come straight to the driver.  With many,
+    they are shuffled by tree and summed on executors first, so the driver
+    receives one histogram per tree however many partitions the data has.
+    """
+    if partitions > DIRECT_GATHER_PARTITIONS:
+        reducers = max(1, min(n_trees + 1, partitions))
+        level = level.repartition(reducers, "tree").mapInPandas(_reduce_by_tree,
+                                                                "tree int, payload binary")
+    out: dict[int, list] = {}
+    for row in level.collect():
+        out.setdefault(int(row["tree"]), []).append(pickle.loads(row["payload"]))
+    return out
+
+
 # ---------------------------------------------------------------------------
 # Driver-side split search
 # ---------------------------------------------------------------------------
@@ -596,16 +657,15 @@ def train_boosted(matrix: ModelMatrix, params: BoostParams, holdout: list[int],
                                   "sparse": t.sparse}
             ctx = dict(ctx_base, trees=trees_ctx, depth=depth, round=r,
                        emit_loss=(depth == 0 and r > 0))
-            payloads = state.mapInPandas(_level_fn(ctx), "payload binary").collect()
+            gathered = _gather(state.mapInPandas(_level_fn(ctx), "tree int, payload binary"),
+                               n, n_models * K)
             if previous is not None:
                 previous.unpersist()
                 previous = None
-            import pickle
-            parts = [pickle.loads(p["payload"]) for p in payloads]
             if depth == 0 and r > 0:
-                curve.extend(_merge_losses(parts, r))
-            for key, t in active.items():
-                merged = _merge_hist([p["hist"].get(key) for p in parts], len(t.compute_nodes))
+                curve.extend(_merge_losses(gathered.get(-1, []), r))
+            for (m, c), t in active.items():
+                merged = _merge_hist(gathered.get(m * K + c, []), len(t.compute_nodes))
                 _choose_splits(t, _node_hists(t, merged, params.max_bins), depth, params)
         last_trees = [_compact(t, m, c) for (m, c), t in growing.items()]
         rows = _tree_rows(last_trees, r)
@@ -637,9 +697,9 @@ def train_boosted(matrix: ModelMatrix, params: BoostParams, holdout: list[int],
                        params.max_depth), STATE_SCHEMA)
     if end > 0 and (not curve or max(c[1] for c in curve) < end):
         ctx = dict(ctx_base, trees={}, depth=0, round=end, emit_loss=True)
-        parts = [__import__("pickle").loads(p["payload"]) for p in
-                 state.mapInPandas(_level_fn(ctx), "payload binary").collect()]
-        curve.extend(_merge_losses(parts, end))
+        gathered = _gather(state.mapInPandas(_level_fn(ctx), "tree int, payload binary"),
+                           n, n_models * K)
+        curve.extend(_merge_losses(gathered.get(-1, []), end))
     state.unpersist()
     if written:
         _remove(spark, scratch)
@@ -664,7 +724,7 @@ def _remove(spark: SparkSession, path: str) -> None:
 def _merge_losses(parts: list, round_done: int) -> list:
     sums: dict[int, list] = {}
     for p in parts:
-        for m, (loss, rows) in p["loss"].items():
+        for m, (loss, rows) in p.items():
             acc = sums.setdefault(m, [0.0, 0])
             acc[0] += loss
             acc[1] += rows
