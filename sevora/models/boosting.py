@@ -811,7 +811,7 @@ def split_counts(result: BoostResult) -> DataFrame:
     names = spark.createDataFrame(list(enumerate(result.names)), "feature int, feature_name string")
     counts = result.trees.filter(F.col("feature") >= 0).groupBy("feature") \
         .agg(F.count(F.lit(1)).alias("imp"))
-    return counts.join(F.broadcast(names), "feature").select("feature_name", "imp")
+    return counts.join(names, "feature").select("feature_name", "imp")
 
 
 def with_params(params: BoostParams, **changes) -> BoostParams:
