@@ -74,7 +74,7 @@ def test_wide_table_shape_and_indicator_order(fixture_features):
     assert len(wide.columns) == 34
     assert wide.columns[:4] == ["id", "fault_severity", "location_id", "log_order"]
     names = [c for c in wide.columns if c.startswith(("event_type_", "location_"))
-             and c not in ("event_type_count", "location_count")]
+             and c not in ("event_type_count", "location_count", "location_id")]
     assert names == ["event_type_11", "event_type_2", "location_2", "location_10"]
     rows = {r["id"]: r for r in wide.collect()}
     ones = {n: sorted(i for i, r in rows.items() if r[n] == 1) for n in names}
