@@ -171,7 +171,6 @@ class IncidentFeatures:
         events = (self.event_indicators.groupBy("id")
                   .agg(F.collect_set("feature_name").alias("_events")))
         base = self.core.join(events, "id", "left")
-        loc_name = F.concat(F.lit("location_"), F.col("location_id").cast("string"))
         cols = []
         for n in names:
             if n in CORE_COLUMNS:
@@ -180,7 +179,8 @@ class IncidentFeatures:
                 cols.append(F.coalesce(F.array_contains("_events", n), F.lit(False))
                             .cast("int").alias(n))
             else:
-                cols.append((loc_name == F.lit(n)).cast("int").alias(n))
+                site = int(n[len("location_"):])
+                cols.append((F.col("location_id") == F.lit(site)).cast("int").alias(n))
         return base.select("id", "fault_severity", "location_id", "log_order", *cols)
 
 
