@@ -592,6 +592,21 @@ class _Progress:
         return self.spark.read.parquet(state_path)
 
 
+MIN_ROWS_PER_PARTITION = 1000
+
+
+def learner_partitions(matrix: ModelMatrix) -> int:
+    """About one partition per core, but not fewer than ~1,000 rows per partition.
+
+    Every tree level runs each partition once, so more partitions than cores
+    only adds task waves; tiny partitions only add per-task overhead.
+    """
+    spark = matrix.data.sparkSession
+    cores = max(1, spark.sparkContext.defaultParallelism)
+    rows = matrix.data.filter(F.col("label") >= 0).count()
+    return max(1, min(cores, -(-rows // MIN_ROWS_PER_PARTITION)))
+
+
 def train_boosted(matrix: ModelMatrix, params: BoostParams, holdout: list[int],
                   progress_dir: str | None = None, partitions: int | None = None,
                   stop_after_rounds: int | None = None) -> BoostResult:
@@ -609,7 +624,7 @@ def train_boosted(matrix: ModelMatrix, params: BoostParams, holdout: list[int],
     signature = json.dumps({"params": params.to_json(), "holdout": holdout,
                             "names": matrix.names})
     progress = _Progress(spark, progress_dir, signature)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or learner_partitions(matrix)
     resumed = progress.load()
     if resumed:
         start, old_trees, curve_df, state = resumed

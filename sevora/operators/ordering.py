@@ -26,12 +26,6 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def with_global_ordinal(df: DataFrame, order: list[Column | str], name: str = "ordinal",
                         partitions: int | None = None) -> tuple[DataFrame, int]:
     """Add a 0-based position in ``order``; return the frame and its row count.
@@ -39,12 +33,15 @@ def with_global_ordinal(df: DataFrame, order: list[Column | str], name: str = "o
     Rows equal on every order column get consecutive but otherwise arbitrary
     numbers; callers that need ties resolved include a unique column.
     """
-    n = _partitions(df, partitions)
     # the range sampler and the partitioning pass both read the input: keep it
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     pid = F.spark_partition_id()
     local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
-    ranged = (source.repartitionByRange(n, *order)
+    # without an explicit count, adaptive execution may merge neighbouring ranges;
+    # merged ranges stay contiguous and in order, so the numbering still holds
+    by_range = source.repartitionByRange(partitions, *order) if partitions \
+        else source.repartitionByRange(*order)
+    ranged = (by_range
                 .sortWithinPartitions(*order)
                 .withColumn("_part", pid)
                 .withColumn("_local", local))
