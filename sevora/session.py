@@ -101,14 +101,34 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     return hashlib.sha1(repr(sorted(entries)).encode()).hexdigest()
 
 
+_CODE_FINGERPRINT: list[str] = []
+
+
+def code_fingerprint() -> str:
+    """Hash of this package's source, so stages are reused only by the same code."""
+    if not _CODE_FINGERPRINT:
+        import sevora
+        root = os.path.dirname(os.path.abspath(sevora.__file__))
+        digest = hashlib.sha1()
+        for base, _, files in sorted(os.walk(root)):
+            for name in sorted(files):
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    digest.update(os.path.relpath(full, root).encode())
+                    with open(full, "rb") as fh:
+                        digest.update(fh.read())
+        _CODE_FINGERPRINT.append(digest.hexdigest())
+    return _CODE_FINGERPRINT[0]
+
+
 def job_dir(spark: SparkSession, job: str, data_dir: str, *params) -> str:
     """A stable output folder for one job over one input folder and parameter set.
 
-    The key includes a fingerprint of the input files, so changed inputs never
-    reuse stages computed from the old ones.
+    The key includes a fingerprint of the input files and of this package's
+    code, so changed inputs or code never reuse stages computed before.
     """
     ident = (os.path.abspath(data_dir) if "://" not in data_dir else data_dir,
-             input_fingerprint(spark, data_dir), params)
+             input_fingerprint(spark, data_dir), code_fingerprint(), params)
     key = hashlib.sha1(repr(ident).encode()).hexdigest()[:12]
     return f"{output_root(spark).rstrip('/')}/{job}-{key}"
 
