@@ -177,7 +177,9 @@ def masked(docs: DataFrame) -> DataFrame:
         .where(F.size("_spans") > 0).dropDuplicates(["_id"])
 
     @F.udf("string", useArrow=True)
-    def mask(text: str, found: list) -> str:
+    def mask(text: str | None, found: list | None) -> str | None:
+        if not text or not found:
+            return text
         parts, at = [], 0
         for start, end, kind in found:
             if start >= at:
