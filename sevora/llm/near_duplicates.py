@@ -13,7 +13,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sevora.llm.stages import SPACES, Words, connected, mixed, python_ready, read_table, window_hashes, written
@@ -175,7 +175,11 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: floa
     keys = sketches.join(firsts.select(F.col("first").alias("doc_id")), "doc_id").select("doc_id", F.explode("bands").alias("key"))
     hubs = written(keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
                    .where("hub < last").drop("last"), "band-hubs")
-    candidates = keys.join(hubs, "key").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    shared = keys.join(hubs, "key").select("doc_id", "hub").distinct()
+    # a document joins all its hubs, so each hub may point to the smallest of them instead
+    low = shared.withColumn("low", F.min("hub").over(Window.partitionBy("doc_id")))
+    candidates = low.select(F.col("hub").alias("a"), F.col("low").alias("b")) \
+        .union(low.select("doc_id", "low")).where("a <> b").distinct()
     links = confirmed_links(docs, connected(candidates, "candidates"), width, threshold)
     found = connected(links, "links")
     return copies.join(found.withColumnRenamed("node", "first"), "first", "left").select(
