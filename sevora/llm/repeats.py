@@ -13,10 +13,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sevora.llm.stages import SPACES, Words, python_ready, read_table, window_hashes, window_owner, written
+from sevora.llm.stages import SPACES, Words, python_ready, read_table, window_hashes, window_owner
 
 WINDOW = 50
 #: Bits of a hash filter: 32 MB, whatever the size of the corpus.  A fuller filter lets more hashes through to the exact steps.
@@ -130,10 +130,9 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             pa.array(window_hashes(hashes, window)[at].view(np.int64)), pa.array(np.repeat(ids, words.counts)[at]),
             pa.array(place.astype(np.int32))], ["hash", "doc_id", "start"])
 
-    windows = written(over_texts(docs, "hash long, doc_id long, start int", extend), "windows")
-    owners = written(windows.groupBy("hash").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-                     .where("owner < last").drop("last"), "window-owners")
-    return windows.join(owners, "hash").where("owner < doc_id").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    windows = over_texts(docs, "hash long, doc_id long, start int", extend)
+    owned = windows.withColumn("owner", F.min("doc_id").over(Window.partitionBy("hash")))
+    return owned.where("owner < doc_id").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
