@@ -91,7 +91,8 @@ def rank_within_groups(df: DataFrame, group: list[str], order: list[str],
     numbered, _ = with_global_ordinal(df, keys, "_ord", partitions)
     stats = numbered.groupBy(*group).agg(F.min("_ord").alias("_start"),
                                          F.count(F.lit(1)).alias("_group_size"))
-    out = numbered.join(stats, group)
+    # read from its checkpoint, the small side lets adaptive execution split a hot group
+    out = numbered.join(reliable_checkpoint(stats), group)
     if distinct_order:
         rank = (F.col("_ord") - F.col("_start") + 1).cast("double")
         return out.withColumn("_rank", rank).drop("_ord", "_start")

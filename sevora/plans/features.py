@@ -33,10 +33,6 @@ CORE_COLUMNS = [
     "loc_rank_ascend", "loc_rank_descend", "loc_rank_relative",
 ]
 
-# Largest number of indicator columns the wide export will create.  Beyond it
-# the job stops and asks for a higher threshold or the long form.
-MAX_WIDE_COLUMNS = 20000
-
 
 class IncidentFeatures:
     """Lazily built intermediate tables of the feature job over given raw tables."""
@@ -161,13 +157,11 @@ class IncidentFeatures:
         return dense_long.unionByName(indicators)
 
     def wide(self) -> DataFrame:
-        """The wide feature table: identifiers, log order, then inputs in slot order."""
+        """The wide feature table: identifiers, log order, then inputs in slot order.
+
+        It has a column for every frequent site; ``threshold`` makes it narrower.
+        """
         names = self.feature_names()
-        indicator_names = [n for n in names if n.startswith(("event_type_", "location_"))
-                           and n != "event_type_count" and n != "location_count"]
-        if len(indicator_names) > MAX_WIDE_COLUMNS:
-            raise ValueError(f"{len(indicator_names)} indicator columns exceed "
-                             f"{MAX_WIDE_COLUMNS}; raise the threshold or use the long form")
         events = (self.event_indicators.groupBy("id")
                   .agg(F.collect_set("feature_name").alias("_events")))
         base = self.core.join(events, "id", "left")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sevora.operators import validation
+from sevora.operators import sites, validation
 from sevora.plans.features import IncidentFeatures
 
 TOP_N = 20
@@ -169,14 +169,13 @@ def prune_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete a stand-in importance table over all inputs and flag kept inputs.
 
     The stand-in importance of an input is the number of labelled survivors on
-    which it is not zero; inputs never non-zero are absent from it, and an
-    input the table never names is kept.
+    which it is not zero, so an input that is zero on all of them is dropped.
     """
     from sevora.models.selection import complete_importance
     f = _features(spark, data_dir)
     long = f.feature_matrix_long().filter(F.col("fault_severity") >= 0)
     imp = long.groupBy("feature_name").agg(F.count(F.lit(1)).alias("imp"))
-    done = complete_importance(f.dictionary, imp, keep_missing=True)
+    done = complete_importance(f.dictionary, imp)
     return done.select("f", "feature_name", "imp", "kept")
 
 
@@ -184,3 +183,22 @@ def log_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per incident with clean log rows: total, mean, spread and maximum volume."""
     from sevora.operators.incidents import log_volume_profile as profile
     return profile(_features(spark, data_dir).clean["log_feature"])
+
+
+def site_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location, how evenly its incidents spread over the log."""
+    f = _features(spark, data_dir)
+    place = F.round(F.col("log_order") * f.log_order.count()).cast("bigint")
+    return sites.history_gaps(f.ranks.select("location_id", F.col("loc_rank_ascend").alias("rank"), place.alias("place")))
+
+
+def last_known_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per incident, the latest earlier incident at its site whose severity is known."""
+    ranked = _features(spark, data_dir).core.withColumnRenamed("loc_rank_ascend", "rank")
+    return sites.last_known(ranked)
+
+
+def site_severity_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per incident, the severity shares of the other labelled incidents at its site."""
+    f = _features(spark, data_dir)
+    return sites.severity_shares(f.core, validation.assign_folds(f.labelled()))

@@ -13,7 +13,8 @@ REPORTS = ["dropped_entities", "category_severity_rates", "location_severity_mix
            "busiest_locations", "busiest_incidents", "log_code_frequency",
            "cold_start_locations", "indicator_width_by_threshold", "class_prior_log_loss",
            "fold_assignment", "fold_sizes", "fold_prior_log_loss", "prune_features",
-           "log_volume_profile"]
+           "log_volume_profile", "site_history_gaps", "last_known_severity",
+           "site_severity_encoding"]
 
 
 def _query(name):
