@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sevora.llm.stages import SPACES, Words, python_ready, read_table, window_hashes, window_owner
+from sevora.llm.stages import SPACES, Words, mixed, python_ready, read_table, window_hashes, window_owner
 
 WINDOW = 50
 #: Bits of a hash filter: 32 MB, whatever the size of the corpus.  A fuller filter lets more hashes through to the exact steps.
@@ -109,7 +109,11 @@ def aligned(words: Words, n: int, size: int) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id`` and ``starts`` of the windows that also stand in a text with a smaller id."""
+    """``doc_id`` and ``starts`` of the windows that also stand in a text with a smaller id.
+
+    A window that a text holds many times, as in a line repeated to its end, is
+    given by one of its places.
+    """
     size = (window + 1) // 2
     spark = docs.sparkSession
     python_ready(spark)
@@ -125,9 +129,11 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         # a window holds the anchors that start in its first places
         near = hits[np.arange(n) + window - size + 1] > hits[:n]
         at = np.flatnonzero(near & window_owner(words.starts, window, n))
+        found, text = window_hashes(hashes, window), np.repeat(np.arange(len(ids), dtype=np.uint64), words.counts)
+        at = at[np.unique(mixed(found[at] ^ mixed(text[at])), return_index=True)[1]]
         place = at - np.repeat(words.starts[:-1], words.counts)[at]
         return pa.RecordBatch.from_arrays([
-            pa.array(window_hashes(hashes, window)[at].view(np.int64)), pa.array(np.repeat(ids, words.counts)[at]),
+            pa.array(found[at].view(np.int64)), pa.array(np.repeat(ids, words.counts)[at]),
             pa.array(place.astype(np.int32))], ["hash", "doc_id", "start"])
 
     windows = over_texts(docs, "hash long, doc_id long, start int", extend)
@@ -146,9 +152,14 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             words = Words(batch.column(1), SPACES)
             gone = np.zeros(len(words.flat) + 1, np.int64)
             starts = batch.column(2)
-            first = np.repeat(words.starts[:-1], starts.value_lengths().fill_null(0).to_numpy()) + starts.flatten().to_numpy()
-            np.add.at(gone, first, 1)
-            np.add.at(gone, first + window, -1)
+            sizes = starts.value_lengths().fill_null(0).to_numpy()
+            hashes = words.hashes()
+            for i in np.flatnonzero(sizes):
+                begin, end = words.starts[i:i + 2]
+                rolling = window_hashes(hashes[begin:end], window)
+                first = begin + np.flatnonzero(np.isin(rolling, rolling[starts[int(i)].values.to_numpy()]))
+                gone[first] += 1
+                gone[first + window] -= 1
             kept = np.cumsum(gone)[:-1] == 0
             ends = np.concatenate([[0], np.cumsum(kept)])[words.starts]
             left = pa.LargeListArray.from_arrays(pa.array(ends), words.flat.filter(pa.array(kept)))
