@@ -38,8 +38,10 @@ class IncidentFeatures:
     """Lazily built intermediate tables of the feature job over given raw tables."""
 
     def __init__(self, tables: dict[str, DataFrame], threshold: int = encoding.DEFAULT_THRESHOLD,
-                 partitions: int | None = None):
+                 partitions: int | None = None, clean: dict[str, DataFrame] | None = None):
         self.raw = tables
+        if clean:  # tables that were validated and written before
+            self.clean = clean
         self.threshold = threshold
         self.partitions = partitions
 

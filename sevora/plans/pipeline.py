@@ -58,12 +58,13 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def run_ingest_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+def run_ingest_job(spark: SparkSession, data: str | dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     """Validate the six raw tables; write clean tables, quarantine and counts.
 
-    Returns the written paths.  Clean tables carry their parsed codes.
+    ``data`` is a folder of tables or the tables themselves.  Returns the written
+    paths.  Clean tables carry their parsed codes.
     """
-    raw = read_incident_tables(spark, data_dir)
+    raw = read_incident_tables(spark, data) if isinstance(data, str) else data
     paths = {f"clean/{n}": f"{out_dir}/clean/{n}" for n in TABLE_NAMES}
     paths["quarantine"] = f"{out_dir}/quarantine"
     paths["summary"] = f"{out_dir}/ingest_summary"
@@ -76,16 +77,22 @@ def run_ingest_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
     return paths
 
 
-def run_feature_job(spark: SparkSession, data_dir: str, out_dir: str,
+def run_feature_job(spark: SparkSession, data: str | dict[str, DataFrame], out_dir: str,
                     threshold: int = 10, fmt: str = "parquet") -> dict[str, str]:
-    """Ingest, then write the wide feature table and a report of row counts."""
-    paths = run_ingest_job(spark, f"{data_dir}", f"{out_dir}/ingest")
+    """Ingest, then write the wide feature table and a report of row counts.
+
+    ``data`` is a folder of tables or the tables themselves.  Features start from the
+    clean tables that ingest wrote; only the order of the log needs its raw rows.
+    """
+    raw = read_incident_tables(spark, data) if isinstance(data, str) else data
+    paths = run_ingest_job(spark, raw, f"{out_dir}/ingest")
     features_path = f"{out_dir}/features"
     report_path = f"{out_dir}/feature_report.json"
     result = {"features": features_path, "report": report_path, **paths}
     if stage_done(spark, features_path) and path_exists(spark, report_path):
         return result
-    features = IncidentFeatures(read_incident_tables(spark, data_dir), threshold=threshold)
+    clean = {n: spark.read.parquet(paths[f"clean/{n}"]) for n in TABLE_NAMES}
+    features = IncidentFeatures(raw, threshold=threshold, clean=clean)
     width = write_feature_table(features, features_path, fmt)
     written = spark.read.parquet(features_path) if fmt == "parquet" else \
         spark.read.option("header", True).csv(features_path)

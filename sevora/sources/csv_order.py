@@ -9,13 +9,24 @@ turns that order into a 0-based line number without a single-task sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sevora.operators.ordering import with_global_ordinal
 
 
+def csv_reader(spark: SparkSession, multi_line: bool = False) -> DataFrameReader:
+    """A reader of headed CSV with doubled quotes; white space around fields is kept.
+
+    With ``multi_line`` a quoted field may hold line breaks.  A file is then read by one
+    task, so a large export should come in several files.
+    """
+    return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+            .option("mode", "FAILFAST").option("multiLine", multi_line)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+
+
 def read_csv_in_order(spark: SparkSession, path: str, schema: T.StructType | str,
                       line_column: str = "line", partitions: int | None = None,
                       multi_line: bool = False) -> DataFrame:
@@ -25,12 +36,7 @@ def read_csv_in_order(spark: SparkSession, path: str, schema: T.StructType | str
     order, headers excluded; the numbering does not depend on how the files are
     split into tasks.
     """
-    reader = (spark.read.schema(schema).option("header", True).option("quote", '"')
-              .option("escape", '"').option("mode", "FAILFAST")
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
-    if multi_line:
-        reader = reader.option("multiLine", True)
-    raw = reader.csv(path)
+    raw = csv_reader(spark, multi_line).schema(schema).csv(path)
     cols = raw.columns
     tagged = raw.select(*cols,
                         F.col("_metadata.file_path").alias("_file"),
