@@ -84,8 +84,13 @@ def labelled_values(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
     return found
 
 
+def version(text: str) -> F.Column:
+    """Tells apart the texts of documents that repeat an id or have none."""
+    return F.xxhash64(F.col(text).cast("string"))
+
+
 def scan(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``base`` spans and ``labelled`` values of every text; null counts as empty."""
+    """``doc_id``, ``version``, ``base`` spans and ``labelled`` values of every text; null counts as empty."""
     python_ready(docs.sparkSession)
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
     value = pa.list_(pa.struct([("label", pa.string()), ("kind", pa.string()), ("start", pa.int32()),
@@ -100,11 +105,11 @@ def scan(docs: DataFrame) -> DataFrame:
                 base.append([{"kind": k, "start": s, "end": e} for k, s, e in spans])
                 labelled.append(labelled_values(text, spans))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(base, span), pa.array(labelled, value)],
-                ["doc_id", "base", "labelled"])
+                [batch.column(0), batch.column(2), pa.array(base, span), pa.array(labelled, value)],
+                ["doc_id", "version", "base", "labelled"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, """
-        doc_id long, base array<struct<kind: string, start: int, end: int>>,
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), version("text")).mapInArrow(run, """
+        doc_id long, version long, base array<struct<kind: string, start: int, end: int>>,
         labelled array<struct<label: string, kind: string, start: int, end: int, value: string>>""")
 
 
@@ -135,20 +140,22 @@ def confident_patterns(values: DataFrame) -> DataFrame:
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
-    """Personal data of every text: ``doc_id``, ``base`` and ``found`` spans.
+    """Personal data of every text: ``doc_id``, ``version``, ``base`` and ``found`` spans.
 
     ``found`` holds the spans that patterns add.  A value counts when it has an
     ``@`` or at least four digits, so words behind a trusted label stay.  Documents
-    that repeat an id share their found spans.
+    that repeat an id, or have none, are told apart by their text.
     """
     scanned = written(scan(docs), "personal-data")
-    values = scanned.select("doc_id", F.inline("labelled"))
+    values = scanned.select("doc_id", "version", F.inline("labelled"))
     patterns = confident_patterns(values)
     telling = F.col("value").contains("@") | (F.regexp_count("value", F.lit("[0-9]")) >= 4)
     added = (values.where(F.col("kind").isNull() & telling).drop("kind").join(patterns, "label")
-             .groupBy("doc_id").agg(F.collect_set(F.struct("kind", "start", "end")).alias("found")))
-    return scanned.join(added, "doc_id", "left").select(
-        "doc_id", "base", F.coalesce("found", F.array().cast("array<struct<kind: string, start: int, end: int>>")).alias("found"))
+             .groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of"))
+             .agg(F.collect_set(F.struct("kind", "start", "end")).alias("found")))
+    own = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of"))
+    return scanned.join(added, own, "left").select(
+        "doc_id", "version", "base", F.coalesce("found", F.array().cast("array<struct<kind: string, start: int, end: int>>")).alias("found"))
 
 
 def joined_spans(spans) -> F.Column:
@@ -172,9 +179,9 @@ def masked(docs: DataFrame) -> DataFrame:
     """``docs`` with every span replaced by its kind in angle brackets; other columns stay."""
     python_ready(docs.sparkSession)
     spans = personal_data(docs).select(
-        F.col("doc_id").alias("_id"), F.array_sort(F.transform(F.array_union("base", "found"), lambda s: F.struct(
-            s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).alias("_spans")) \
-        .where(F.size("_spans") > 0).dropDuplicates(["_id"])
+        "doc_id", "version", F.array_sort(F.transform(F.array_union("base", "found"), lambda s: F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).alias("spans")) \
+        .where(F.size("spans") > 0).dropDuplicates(["doc_id", "version"])
 
     @F.udf("string", useArrow=True)
     def mask(text: str | None, found: list | None) -> str | None:
@@ -189,6 +196,7 @@ def masked(docs: DataFrame) -> DataFrame:
                 at = max(at, end)
         return "".join(parts) + text[at:]
 
-    joined = docs.join(spans, docs.doc_id == spans._id, "left")
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(mask("text", "_spans"))
-    return joined.withColumn("text", text).select(*docs.columns)
+    own = F.col("doc.doc_id").cast("long").eqNullSafe(F.col("doc_id")) & (version("doc.text") == F.col("version"))
+    joined = docs.select(F.struct("*").alias("doc")).join(spans, own, "left")
+    text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(mask("doc.text", "spans"))
+    return joined.select(*[(text if c == "text" else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])

@@ -81,10 +81,9 @@ def test_licence_rules_read_sentences_in_order():
 
 def test_personal_data_formats():
     # Made-up addresses and numbers.
-    text = "é a.b@c.example, 10.0.0.255 10.0.0.256 4111 1111 1111 1111 +1 (222) 555-0100. x@y 1.2.3"
+    text = "é a.b@c.example, 10.0.0.255 10.0.0.256, 4111 1111 1111 1111, +1 (222) 555-0100. x@y 1.2.3 4111 1111 1111 1112"
     found = [(k, text[a:b]) for k, a, b in privacy.base_spans(text)]
-    assert found == [("email", "a.b@c.example"), ("ip", "10.0.0.255"), ("phone", "+1 (222) 555-0100")] or \
-        ("card", "4111 1111 1111 1111") in found
+    assert found == [("email", "a.b@c.example"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (222) 555-0100")]
     assert privacy.base_spans("a" * 100_000 + " " + "1" * 100_000) == []
 
 
@@ -99,6 +98,16 @@ def test_labels_before_seeds_find_other_identifiers(spark):
     assert {r.text for r in masked} == {"x\nhotline: <phone>\nnote: 222 555 0198", None}
 
 
+def test_texts_that_share_an_id_are_masked_each_by_itself(spark):
+    # Made-up addresses; the other columns are named like those that masking works with.
+    rows = [(1, "ask a@b.example", "x", 7), (1, "no address here", "y", 8), (None, "or c@d.example now", None, None), (None, None, "z", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans string, version long")
+    got = privacy.masked(docs)
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        (1, "ask <email>", "x", 7), (1, "no address here", "y", 8), (None, "or <email> now", None, None), (None, None, "z", 9)], key=str)
+
+
 def test_toxic_words_are_learnt_from_document_labels(spark):
     rnd = random.Random(3)
     plain, toxic = [f"word{i}" for i in range(300)], ["vile", "nastyone", "nastytwo", "nastyten"]
