@@ -1,50 +1,33 @@
-"""Softmax gradient-boosted trees trained level by level on Spark.
-
-Several models are trained in the same passes: one per cross-validation fold
-(trained on the other folds) and optionally one on all labelled rows, each
-with one tree per class per round.  For every tree level one Spark job runs
-over the model matrix: each partition computes, with numpy, the gradient and
-hessian histograms of its rows for every open node of every tree, and only
-those histograms (bounded by nodes x inputs x bins, not by rows) come back to
-the driver, which picks the splits.  This is the level-wise scheme of
-distributed tree learners (Chen and Guestrin 2016, "XGBoost: A Scalable Tree
-Boosting System"), with second-order split gain and L2-penalised leaf values.
-
-Gradients and hessians are summed as fixed-point integers, so histograms and
-therefore trees do not depend on partitioning or row order.
-
-Per-row class scores live in a cached state DataFrame that each round
-replaces (``mapInPandas`` adds the last round's trees); the state is written
-to the checkpoint folder every few rounds, together with the trees so far, so
-a stopped run resumes from the last checkpoint.
+"""Softmax gradient-boosted trees: fitted in one task, applied to any number of rows.
+
+A model learns from a sample of bounded size (``BoostParams.max_rows``), so one
+task holds it whole and several models fit side by side on the cluster.  Splits
+are exact: at every level the entries (row, input, value) are kept in order of
+node, input and value, and running sums of gradients give the gain of every
+possible threshold (Chen and Guestrin 2016, "XGBoost: A Scalable Tree Boosting
+System").  Rows are sorted by id first, so trees do not depend on partitioning.
+
+Rows come from ``sevora.models.matrix``.  An indicator that is not active has no
+entry; rows without an entry for the input of a split go right.
+
+A model is a table of nodes.  The children of a node are neighbours: ``left`` and
+``left + 1``.  A leaf has no input (-1) and a ``value``, its share of the score.
 """
 
 from __future__ import annotations
 
-import json
-import pickle
-import uuid
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sevora.models.matrix import ModelMatrix
-from sevora.session import checkpoint_dir, ship_package
+from sevora.session import ship_package
 
-SCALE = float(1 << 30)          # fixed-point scale of gradient/hessian sums
-HESS_FLOOR = 1e-16
-# Histogram only the smaller child of each split and derive its sibling.
-HISTOGRAM_SUBTRACTION = True
-# Above this many partitions, partial histograms are summed on executors first.
-DIRECT_GATHER_PARTITIONS = 32
-# Rounds between writes of the score state (keeps query plans short).
-LINEAGE_ROUNDS = 4
-STATE_SCHEMA = "id bigint, label int, fold int, xd binary, xs binary, scores binary"
-TREE_SCHEMA = ("model int, class int, round int, node int, feature int, bin int, "
-               "gain double, cover double, value double")
+NODE_SCHEMA = "round int, class int, node int, left int, feature int, threshold double, value double"
+CLASSES = 3
+ROWS_AT_ONCE = 1000    # rows walked through all trees together
 
 
 @dataclass(frozen=True)
@@ -59,775 +42,217 @@ class BoostParams:
     subsample: float = 1.0
     reg_lambda: float = 0.5
     gamma: float = 0.001
-    max_bins: int = 32
-    num_class: int = 3
     seed: int = 0
-    checkpoint_every: int = 25
-
-    def to_json(self) -> str:
-        return json.dumps(asdict(self), sort_keys=True)
+    max_rows: int = 20_000    # labelled rows that a model learns from, at most
 
 
 # Settings of the scoring run and of the feature-ranking run.
 SCORING_PARAMS = BoostParams()
-RANKING_PARAMS = BoostParams(rounds=1800, eta=0.05, max_depth=10, min_child_weight=3.0,
-                             colsample=0.4, subsample=0.9, reg_lambda=0.5, gamma=0.0)
-
-
-# ---------------------------------------------------------------------------
-# Row-side helpers (run inside Spark tasks)
-# ---------------------------------------------------------------------------
-
-_KEY_STRIDE = 1 << 32   # row * stride + indicator: one sortable key per active pair
-
-
-class _Block:
-    """One partition's rows: dense input bins plus active indicators in CSR form."""
-
-    def __init__(self, pdf: pd.DataFrame, n_dense: int):
-        n = len(pdf)
-        self.n, self.n_dense = n, n_dense
-        xd = b"".join(pdf["xd"].tolist())
-        self.dense = np.frombuffer(xd, dtype=np.uint8).reshape(n, n_dense) if n_dense \
-            else np.zeros((n, 0), dtype=np.uint8)
-        xs = pdf["xs"].tolist()
-        lens = np.fromiter((len(b) // 4 for b in xs), dtype=np.int64, count=n)
-        self.indices = np.frombuffer(b"".join(xs), dtype=np.int32).astype(np.int64)
-        self.row_of = np.repeat(np.arange(n, dtype=np.int64), lens)
-        self._member: dict[int, np.ndarray] = {}
-
-    def member(self, j: int) -> np.ndarray:
-        """Boolean per row: indicator ``j`` (counted from the first indicator) is 1."""
-        mask = self._member.get(j)
-        if mask is None:
-            mask = np.zeros(self.n, dtype=bool)
-            mask[self.row_of[self.indices == j]] = True
-            self._member[j] = mask
-        return mask
-
-    def _keys(self) -> np.ndarray:
-        keys = getattr(self, "_sorted_keys", None)
-        if keys is None:
-            keys = np.sort(self.row_of * _KEY_STRIDE + self.indices)
-            self._sorted_keys = keys
-        return keys
-
-    def values(self, rows: np.ndarray, feats: np.ndarray) -> np.ndarray:
-        """Bin of input ``feats[i]`` for row ``rows[i]`` (indicators give 0 or 1)."""
-        out = np.zeros(len(rows), dtype=np.int64)
-        dense = feats < self.n_dense
-        if dense.any():
-            out[dense] = self.dense[rows[dense], feats[dense]]
-        if not dense.all():
-            sparse = ~dense
-            keys = self._keys()
-            wanted = rows[sparse] * _KEY_STRIDE + (feats[sparse] - self.n_dense)
-            at = np.searchsorted(keys, wanted)
-            found = at < len(keys)
-            found[found] = keys[at[found]] == wanted[found]
-            out[sparse] = found
-        return out
-
-
-def _load_partition(batches, n_dense: int, n_models: int, n_class: int):
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return None
-    pdf = pd.concat(frames, ignore_index=True)
-    block = _Block(pdf, n_dense)
-    s = np.frombuffer(b"".join(pdf["scores"].tolist()), dtype=np.float64)
-    s = s.reshape(len(pdf), n_models, n_class).copy()
-    return pdf, block, s
-
-
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    z = scores - scores.max(axis=-1, keepdims=True)
-    e = np.exp(z)
-    return e / e.sum(axis=-1, keepdims=True)
+RANKING_PARAMS = BoostParams(rounds=1800, eta=0.05, max_depth=10, colsample=0.4, subsample=0.9, gamma=0.0)
 
 
-def _uniform(ids: np.ndarray, seed: int, round_index: int) -> np.ndarray:
-    """A reproducible uniform number in [0, 1) per (seed, round, id) (splitmix64)."""
-    with np.errstate(over="ignore"):
-        z = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-             + np.uint64((seed * 1000003 + round_index) & 0xFFFFFFFFFFFFFFFF))
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        z = z ^ (z >> np.uint64(31))
-    return (z >> np.uint64(11)).astype(np.float64) / float(1 << 53)
-
-
-def _leaf_of(block: _Block, rows: np.ndarray, feat: np.ndarray, thr: np.ndarray,
-             depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Walk ``depth`` levels; return each row's node and whether it is still splitting."""
-    node = np.zeros(len(rows), dtype=np.int64)
-    alive = np.ones(len(rows), dtype=bool)
-    for _ in range(depth):
-        f = feat[node]
-        alive &= f >= 0
-        if not alive.any():
-            break
-        idx = np.flatnonzero(alive)
-        go_left = block.values(rows[idx], f[idx]) <= thr[node[idx]]
-        node[idx] = np.where(go_left, 2 * node[idx] + 1, 2 * node[idx] + 2)
-    return node, alive
-
-
-def _dense_tree(nodes: np.ndarray, feats: np.ndarray, bins: np.ndarray, values: np.ndarray,
-                size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    feat = np.full(size, -1, dtype=np.int64)
-    thr = np.zeros(size, dtype=np.int64)
-    value = np.zeros(size, dtype=np.float64)
-    feat[nodes] = feats
-    thr[nodes] = bins
-    value[nodes] = values
-    return feat, thr, value
-
-
-def _add_trees(block: _Block, scores, trees: list[tuple], max_depth: int):
-    """Add the leaf values of compact trees ``(model, class, nodes, feats, bins, values)``."""
-    size = 2 ** (max_depth + 1) - 1
-    rows = np.arange(block.n)
-    for m, c, nodes, feats, bins, values in trees:
-        feat, thr, value = _dense_tree(nodes, feats, bins, values, size)
-        node, _ = _leaf_of(block, rows, feat, thr, max_depth)
-        scores[:, m, c] += value[node]
-
-
-def _update_fn(trees, n_dense, n_models, n_class, max_depth):
-    def update(batches):
-        loaded = _load_partition(batches, n_dense, n_models, n_class)
-        if loaded is None:
-            return
-        pdf, block, s = loaded
-        _add_trees(block, s, trees, max_depth)
-        out = pdf[["id", "label", "fold", "xd", "xs"]].copy()
-        out["scores"] = [row.tobytes() for row in s.reshape(len(pdf), -1)]
-        yield out
-    return update
-
-
-def _level_fn(ctx: dict):
-    """Partial histograms of one tree level (and held-out losses at level 0)."""
-    n_dense, n_models, n_class = ctx["n_dense"], ctx["n_models"], ctx["n_class"]
-    bins = ctx["max_bins"]
-
-    def level(batches):
-        loaded = _load_partition(batches, n_dense, n_models, n_class)
-        if loaded is None:
-            return
-        pdf, block, s = loaded
-        label = pdf["label"].to_numpy()
-        fold = pdf["fold"].to_numpy()
-        ids = pdf["id"].to_numpy()
-        labelled = label >= 0
-        prob = _softmax(s)
-        out = {"loss": {}, "hist": {}}
-        if ctx["emit_loss"]:
-            for m, hold in enumerate(ctx["holdout"]):
-                rows = np.flatnonzero(labelled & (fold == hold)) if hold >= 0 else \
-                    np.flatnonzero(labelled)
-                if len(rows):
-                    p = prob[rows, m, label[rows]]
-                    p = np.clip(p, 1e-15, 1.0)
-                    out["loss"][m] = (float(-np.log(p).sum()), int(len(rows)))
-        if ctx["subsample"] < 1.0:
-            sampled = _uniform(ids, ctx["seed"], ctx["round"]) < ctx["subsample"]
-        else:
-            sampled = np.ones(len(pdf), dtype=bool)
-        onehot = np.zeros((len(pdf), n_class))
-        onehot[labelled, label[labelled]] = 1.0
-        depth = ctx["depth"]
-        for (m, c), spec in ctx["trees"].items():
-            hold = ctx["holdout"][m]
-            train = labelled & sampled & ((fold != hold) if hold >= 0 else True)
-            rows = np.flatnonzero(train)
-            if not len(rows):
-                continue
-            node, alive = _leaf_of(block, rows, spec["feat"], spec["thr"], depth)
-            slot = spec["slot"][node]
-            keep = alive & (slot >= 0)
-            r, sl = rows[keep], slot[keep]
-            if not len(r):
-                continue
-            p = prob[r, m, c]
-            g = np.rint((p - onehot[r, c]) * SCALE)
-            h = np.rint(np.maximum(2.0 * p * (1.0 - p), HESS_FLOOR) * SCALE)
-            n_open = spec["n_open"]
-            gn = np.bincount(sl, weights=g, minlength=n_open)
-            hn = np.bincount(sl, weights=h, minlength=n_open)
-            cn = np.bincount(sl, minlength=n_open)
-            dsel, ssel = spec["dense"], spec["sparse"]
-            parts = [gn, hn, cn]
-            if len(dsel):
-                nd = len(dsel)
-                xd = block.dense[np.ix_(r, dsel)].astype(np.int64)
-                idx = ((sl[:, None] * nd + np.arange(nd)[None, :]) * bins + xd).ravel()
-                size = n_open * nd * bins
-                gd = np.bincount(idx, weights=np.repeat(g, nd), minlength=size)
-                hd = np.bincount(idx, weights=np.repeat(h, nd), minlength=size)
-                nz = np.flatnonzero(np.bincount(idx, minlength=size))
-                parts += [nz.astype(np.int64), gd[nz], hd[nz]]
-            else:
-                parts += [np.zeros(0, np.int64), np.zeros(0), np.zeros(0)]
-            if len(ssel):
-                ns = len(ssel)
-                position = np.full(ctx["n_sparse"], -1, dtype=np.int64)
-                position[ssel - n_dense] = np.arange(ns)
-                slot_of = np.full(block.n, -1, dtype=np.int64)
-                slot_of[r] = sl
-                g_of = np.zeros(block.n)
-                h_of = np.zeros(block.n)
-                g_of[r] = g
-                h_of[r] = h
-                pos = position[block.indices] if len(block.indices) else block.indices
-                keep = (slot_of[block.row_of] >= 0) & (pos >= 0)
-                rr = block.row_of[keep]
-                idx = slot_of[rr] * ns + pos[keep]
-                size = n_open * ns
-                gs = np.bincount(idx, weights=g_of[rr], minlength=size)
-                hs = np.bincount(idx, weights=h_of[rr], minlength=size)
-                nz = np.flatnonzero(np.bincount(idx, minlength=size))
-                parts += [nz.astype(np.int64), gs[nz], hs[nz]]
-            else:
-                parts += [np.zeros(0, np.int64), np.zeros(0), np.zeros(0)]
-            out["hist"][(m, c)] = parts
-        trees = [(m * n_class + c, pickle.dumps(p, protocol=5)) for (m, c), p in out["hist"].items()]
-        trees.append((-1, pickle.dumps(out["loss"], protocol=5)))
-        yield pd.DataFrame({"tree": [t for t, _ in trees], "payload": [b for _, b in trees]})
-    return level
-
-
-def _combine(parts_list: list) -> list:
-    """Sum partial histograms of one tree (sparse-coded cells summed by index)."""
-    items = [p for p in parts_list if p is not None]
-    gn = np.sum([p[0] for p in items], axis=0)
-    hn = np.sum([p[1] for p in items], axis=0)
-    cn = np.sum([p[2] for p in items], axis=0)
-
-    def cells(i: int):
-        idx = np.concatenate([p[i] for p in items])
-        g = np.concatenate([p[i + 1] for p in items])
-        h = np.concatenate([p[i + 2] for p in items])
-        if not len(idx):
-            return [idx, g, h]
-        keys, inverse = np.unique(idx, return_inverse=True)
-        return [keys, np.bincount(inverse, weights=g, minlength=len(keys)),
-                np.bincount(inverse, weights=h, minlength=len(keys))]
-    return [gn, hn, cn, *cells(3), *cells(6)]
-
-
-def _combine_losses(items: list) -> dict:
-    total: dict = {}
-    for loss in items:
-        for m, (value, rows) in loss.items():
-            acc = total.setdefault(m, [0.0, 0])
-            acc[0] += value
-            acc[1] += rows
-    return {m: (v[0], v[1]) for m, v in total.items()}
-
-
-def _reduce_by_tree(batches):
-    """Executor-side merge of the partial histograms of the trees in this partition."""
-    groups: dict[int, list] = {}
-    for pdf in batches:
-        for tree, payload in zip(pdf["tree"].tolist(), pdf["payload"].tolist()):
-            groups.setdefault(int(tree), []).append(pickle.loads(payload))
-    for tree, items in groups.items():
-        merged = _combine_losses(items) if tree < 0 else _combine(items)
-        yield pd.DataFrame({"tree": [tree], "payload": [pickle.dumps(merged, protocol=5)]})
+def with_params(params: BoostParams, **changes) -> BoostParams:
+    return replace(params, **changes)
 
 
-def _gather(level: DataFrame, partitions: int, n_trees: int) -> dict[int, list]:
-    """Partial histograms (and losses) per tree, merged on executors when there are many.
+def softmax(scores: np.ndarray) -> np.ndarray:
+    """Probabilities over the last axis."""
+    e = np.exp(scores - scores.max(axis=-1, keepdims=True))
+    return e / e.sum(axis=-1, keepdims=True)
 
-    With few partitions the partials come straight to the driver.  With many,
-    they are shuffled by tree and summed on executors first, so the driver
-    receives one histogram per tree however many partitions the data has.
-    """
-    if partitions > DIRECT_GATHER_PARTITIONS:
-        reducers = max(1, min(n_trees + 1, partitions))
-        level = level.repartition(reducers, "tree").mapInPandas(_reduce_by_tree,
-                                                                "tree int, payload binary")
-    out: dict[int, list] = {}
-    for row in level.collect():
-        out.setdefault(int(row["tree"]), []).append(pickle.loads(row["payload"]))
-    return out
-
-
-# ---------------------------------------------------------------------------
-# Driver-side split search
-# ---------------------------------------------------------------------------
-
-@dataclass
-class _Growing:
-    """A tree under construction in dense layout (node ids 0 .. 2^(D+1)-2)."""
-
-    feat: np.ndarray
-    thr: np.ndarray
-    value: np.ndarray
-    gain: np.ndarray
-    cover: np.ndarray
-    used: np.ndarray
-    open_nodes: list
-    compute_nodes: list
-    parents: dict
-    dense: np.ndarray
-    sparse: np.ndarray
-
-
-def _new_tree(size: int, dense: np.ndarray, sparse: np.ndarray) -> _Growing:
-    return _Growing(np.full(size, -1, np.int64), np.zeros(size, np.int64),
-                    np.zeros(size), np.zeros(size), np.zeros(size),
-                    np.zeros(size, bool), [0], [0], {}, dense, sparse)
-
-
-def _node_hists(tree: _Growing, merged: list, bins: int):
-    """Histograms of every open node: computed ones summed, siblings by subtraction.
-
-    Returns ``G, H, C, dense_g, dense_h, sparse_g, sparse_h`` aligned with
-    ``tree.open_nodes`` (fixed-point sums as float64 integers).
-    """
-    gn, hn, cn, d_idx, d_g, d_h, s_idx, s_g, s_h = merged
-    k = len(tree.compute_nodes)
-    nd, ns = len(tree.dense), len(tree.sparse)
-    computed = {
-        "G": gn, "H": hn, "C": cn.astype(np.float64),
-        "dg": np.bincount(d_idx, weights=d_g, minlength=k * nd * bins).reshape(k, nd, bins),
-        "dh": np.bincount(d_idx, weights=d_h, minlength=k * nd * bins).reshape(k, nd, bins),
-        "sg": np.bincount(s_idx, weights=s_g, minlength=k * ns).reshape(k, ns),
-        "sh": np.bincount(s_idx, weights=s_h, minlength=k * ns).reshape(k, ns),
-    }
-    row_of = {n: i for i, n in enumerate(tree.compute_nodes)}
-    parts = {key: [] for key in computed}
-    for node in tree.open_nodes:
-        if node in row_of:
-            i = row_of[node]
-            for key in parts:
-                parts[key].append(computed[key][i])
-        else:
-            sibling = node + 1 if node % 2 == 1 else node - 1
-            parent = tree.parents[(node - 1) // 2]
-            i = row_of[sibling]
-            for key in parts:
-                parts[key].append(parent[key] - computed[key][i])
-    return {key: np.stack(v) if v else np.zeros((0,)) for key, v in parts.items()}
-
-
-def _gain_terms(gl, hl, g, h, lam):
-    gr, hr = g - gl, h - hl
-    return gl * gl / (hl + lam) + gr * gr / (hr + lam) - g * g / (h + lam), hl, hr
-
-
-def _choose_splits(tree: _Growing, hists: dict, depth: int, params: BoostParams):
-    """Pick the best split of every open node from its histogram (vectorised)."""
-    lam, mcw, eta = params.reg_lambda, params.min_child_weight, params.eta
-    bins = params.max_bins
-    nodes = np.asarray(tree.open_nodes, dtype=np.int64)
-    n_open = len(nodes)
-    nd, ns = len(tree.dense), len(tree.sparse)
-    G, H, C = hists["G"] / SCALE, hists["H"] / SCALE, hists["C"]
-    best = np.full(n_open, -np.inf)
-    best_feat = np.full(n_open, -1, dtype=np.int64)
-    best_bin = np.zeros(n_open, dtype=np.int64)
-    best_gl = np.zeros(n_open)
-    best_hl = np.zeros(n_open)
-    splittable = C > 1
-    rows = np.arange(n_open)
-    if nd and bins > 1:
-        gl = np.cumsum(hists["dg"] / SCALE, axis=2)[:, :, :-1].reshape(n_open, -1)
-        hl = np.cumsum(hists["dh"] / SCALE, axis=2)[:, :, :-1].reshape(n_open, -1)
-        gain, hl_, hr_ = _gain_terms(gl, hl, G[:, None], H[:, None], lam)
-        gain = np.where((hl_ >= mcw) & (hr_ >= mcw), gain, -np.inf)
-        k = np.argmax(gain, axis=1)
-        top = gain[rows, k]
-        take = splittable & (top > best)
-        f, b = np.divmod(k, bins - 1)
-        best = np.where(take, top, best)
-        best_feat = np.where(take, tree.dense[f], best_feat)
-        best_bin = np.where(take, b, best_bin)
-        best_gl = np.where(take, gl[rows, k], best_gl)
-        best_hl = np.where(take, hl[rows, k], best_hl)
-    if ns:
-        gr, hr = hists["sg"] / SCALE, hists["sh"] / SCALE
-        gl, hl = G[:, None] - gr, H[:, None] - hr
-        gain, hl_, hr_ = _gain_terms(gl, hl, G[:, None], H[:, None], lam)
-        gain = np.where((hl_ >= mcw) & (hr_ >= mcw), gain, -np.inf)
-        k = np.argmax(gain, axis=1)
-        top = gain[rows, k]
-        take = splittable & (top > best)
-        best = np.where(take, top, best)
-        best_feat = np.where(take, tree.sparse[k], best_feat)
-        best_bin = np.where(take, 0, best_bin)
-        best_gl = np.where(take, gl[rows, k], best_gl)
-        best_hl = np.where(take, hl[rows, k], best_hl)
-    tree.used[nodes] = True
-    tree.cover[nodes] = H
-    split = (best_feat >= 0) & (0.5 * best > max(params.gamma, 1e-12))
-    leaf = ~split
-    tree.value[nodes[leaf]] = -eta * G[leaf] / (H[leaf] + lam)
-    sn = nodes[split]
-    tree.feat[sn] = best_feat[split]
-    tree.thr[sn] = best_bin[split]
-    tree.gain[sn] = 0.5 * best[split]
-    tree.parents = {int(n): {key: hists[key][i] for key in hists}
-                    for i, n in enumerate(nodes) if split[i]}
-    next_open, compute = [], []
-    left_h, right_h = best_hl[split], H[split] - best_hl[split]
-    for child, cg, ch in ((2 * sn + 1, best_gl[split], left_h),
-                          (2 * sn + 2, G[split] - best_gl[split], right_h)):
-        tree.used[child] = True
-        tree.cover[child] = ch
-        tree.value[child] = -eta * cg / (ch + lam)
-    if depth + 1 < params.max_depth:
-        for i, parent in enumerate(sn.tolist()):
-            lo, hi = 2 * parent + 1, 2 * parent + 2
-            open_lo, open_hi = left_h[i] >= 2 * mcw, right_h[i] >= 2 * mcw
-            if open_lo:
-                next_open.append(lo)
-            if open_hi:
-                next_open.append(hi)
-            if open_lo and open_hi and not HISTOGRAM_SUBTRACTION:
-                compute.extend([lo, hi])
-            elif open_lo and open_hi:
-                compute.append(lo if left_h[i] <= right_h[i] else hi)
-            elif open_lo:
-                compute.append(lo)
-            elif open_hi:
-                compute.append(hi)
-    tree.open_nodes = sorted(next_open)
-    tree.compute_nodes = sorted(compute)
-
-
-def _sample_inputs(params: BoostParams, n_inputs: int, n_dense: int, round_index: int,
-                   model: int, cls: int) -> tuple[np.ndarray, np.ndarray]:
-    k = max(1, int(round(params.colsample * n_inputs)))
-    rng = np.random.default_rng([params.seed, round_index, model, cls])
-    chosen = np.sort(rng.choice(n_inputs, size=min(k, n_inputs), replace=False))
-    return chosen[chosen < n_dense], chosen[chosen >= n_dense]
-
-
-# ---------------------------------------------------------------------------
-# Training driver
-# ---------------------------------------------------------------------------
-
-@dataclass
-class BoostResult:
-    """Trees of every model plus the per-round held-out losses."""
-
-    trees: DataFrame        # TREE_SCHEMA rows
-    curve: pd.DataFrame     # model, round (1-based), loss_sum, rows
-    holdout: list[int]
-    params: BoostParams
-    names: list[str]
-    n_dense: int
-
-
-def _compact(tree: _Growing, m: int, c: int):
-    nodes = np.flatnonzero(tree.used)
-    return (m, c, nodes, tree.feat[nodes], tree.thr[nodes], tree.value[nodes],
-            tree.gain[nodes], tree.cover[nodes])
-
-
-def _initial_state(matrix: ModelMatrix, n_models: int, n_class: int) -> DataFrame:
-    """Labelled rows with zero class scores (unlabelled rows never train)."""
-    zeros = bytes(8 * n_models * n_class)
-    return matrix.data.filter(F.col("label") >= 0) \
-        .select("id", "label", "fold", "xd", "xs", F.lit(zeros).alias("scores"))
-
-
-def _tree_rows(compact_trees: list, round_index: int) -> list[tuple]:
-    rows = []
-    for m, c, nodes, feats, bins, values, gains, covers in compact_trees:
-        for n, f, b, v, g, cv in zip(nodes, feats, bins, values, gains, covers):
-            rows.append((int(m), int(c), round_index, int(n), int(f), int(b), float(g),
-                         float(cv), float(v)))
-    return rows
-
-
-class _Progress:
-    """Trees, losses and state written to a folder so a stopped run can resume."""
-
-    def __init__(self, spark: SparkSession, folder: str | None, signature: str):
-        self.spark, self.folder, self.signature = spark, folder, signature
-        self.committed: list = []
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder.rstrip('/')}/{name}"
-
-    def load(self):
-        from sevora.plans.pipeline import read_text, stage_done
-        if not self.folder:
-            return None
-        marker = read_text(self.spark, self._path("progress.json"))
-        if not marker:
-            return None
-        info = json.loads(marker)
-        if info.get("signature") != self.signature:
-            return None
-        done = info["rounds_done"]
-        state_path = self._path(f"state-{done}")
-        if not stage_done(self.spark, state_path):
-            return None
-        self.committed = list(info["chunks"])
-        paths = [self._path(c) for c in self.committed]
-        trees = self.spark.read.parquet(*paths) if paths else None
-        curve = pd.DataFrame(info["curve"], columns=["model", "round", "loss_sum", "rows"])
-        return done, trees, curve, self.spark.read.parquet(state_path)
-
-    def save(self, done: int, tree_rows: list, curve: list, state: DataFrame) -> DataFrame:
-        """Write state and the trees since the last save, then commit both."""
-        from sevora.plans.pipeline import write_text
-        if not self.folder:
-            return state
-        state_path = self._path(f"state-{done}")
-        state.write.mode("overwrite").parquet(state_path)
-        chunk = f"trees-{done}"
-        self.spark.createDataFrame(tree_rows, TREE_SCHEMA).write.mode("overwrite") \
-            .parquet(self._path(chunk))
-        self.committed = [c for c in self.committed if c != chunk] + [chunk]
-        write_text(self.spark, self._path("progress.json"),
-                   json.dumps({"signature": self.signature, "rounds_done": done,
-                               "chunks": self.committed, "curve": curve}))
-        return self.spark.read.parquet(state_path)
-
-
-MIN_ROWS_PER_PARTITION = 1000
-
-
-def learner_partitions(matrix: ModelMatrix) -> int:
-    """About one partition per core, but not fewer than ~1,000 rows per partition.
-
-    Every tree level runs each partition once, so more partitions than cores
-    only adds task waves; tiny partitions only add per-task overhead.
-    """
-    spark = matrix.data.sparkSession
-    cores = max(1, spark.sparkContext.defaultParallelism)
-    rows = matrix.data.filter(F.col("label") >= 0).count()
-    return max(1, min(cores, -(-rows // MIN_ROWS_PER_PARTITION)))
+
+def training_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` labelled rows: those whose ids have the smallest hashes."""
+    return rows.where("label >= 0").orderBy(F.xxhash64("id"), "id").limit(max_rows)
 
 
-def train_boosted(matrix: ModelMatrix, params: BoostParams, holdout: list[int],
-                  progress_dir: str | None = None, partitions: int | None = None,
-                  stop_after_rounds: int | None = None) -> BoostResult:
-    """Train one softmax boosted model per entry of ``holdout`` in shared passes.
+def _entries(pdf: pd.DataFrame, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``row, input, value`` of the wanted inputs, ordered by input, value and row."""
+    numbers = np.stack(pdf["numbers"].to_numpy()).astype(float)
+    n, width = numbers.shape
+    active = pdf["active"].to_numpy()
+    row = np.concatenate([np.repeat(np.arange(n), width), np.repeat(np.arange(n), [len(a) for a in active])])
+    feature = np.concatenate([np.tile(np.arange(width), n), *active]).astype(np.int64)
+    value = np.concatenate([numbers.ravel(), np.ones(len(row) - n * width)])
+    keep = np.isin(feature, inputs) & ~np.isnan(value)
+    row, feature, value = row[keep], feature[keep], value[keep]
+    order = np.lexsort((row, value, feature))
+    return row[order].astype(np.int32), feature[order].astype(np.int32), value[order]
 
-    ``holdout[m]`` is the fold model m never trains on (``-1``: trains on all
-    labelled rows and reports the training loss).  With ``progress_dir`` the
-    run writes its progress every ``checkpoint_every`` rounds and resumes from
-    it; ``stop_after_rounds`` stops early, as an interrupted run would.
+
+def _best_splits(node, feature, step, slope, node_grad, node_hess, params):
+    """Best threshold of every node that has one.
+
+    Entries are ordered by node, input and value (``step`` numbers the values);
+    ``slope`` holds the gradient and, as imaginary part, the hessian of their rows.
+    Returns the nodes, and for each the first and last entry that go left.
     """
-    spark = matrix.data.sparkSession
-    ship_package(spark)
-    n_models, K = len(holdout), params.num_class
-    size = 2 ** (params.max_depth + 1) - 1
-    signature = json.dumps({"params": params.to_json(), "holdout": holdout,
-                            "names": matrix.names})
-    progress = _Progress(spark, progress_dir, signature)
-    n = partitions or learner_partitions(matrix)
-    resumed = progress.load()
-    if resumed:
-        start, old_trees, curve_df, state = resumed
-        curve = curve_df.values.tolist()
-    else:
-        start, curve = 0, []
-        state = _initial_state(matrix, n_models, K).repartition(n)
-        old_trees = None
-    state = state.cache()
-    # every few rounds the state is written and read back, so its plan stays short
-    scratch = f"{checkpoint_dir(spark).rstrip('/')}/sevora-boost-{uuid.uuid4().hex}"
-    written: list[str] = []
-    pending_rows: list[tuple] = []
-    all_rows: list[tuple] = []
-    last_trees = None
-    ctx_base = {"n_dense": matrix.n_dense, "n_sparse": matrix.n_inputs - matrix.n_dense,
-                "n_models": n_models, "n_class": K,
-                "max_bins": params.max_bins, "holdout": holdout, "seed": params.seed,
-                "subsample": params.subsample}
-    end = params.rounds if stop_after_rounds is None else min(params.rounds, stop_after_rounds)
-    for r in range(start, end):
-        if last_trees is not None:
-            fresh = state.mapInPandas(
-                _update_fn([t[:6] for t in last_trees], matrix.n_dense, n_models, K,
-                           params.max_depth), STATE_SCHEMA).cache()
-            previous, state = state, fresh
-        else:
-            previous = None
-        growing = {}
-        for m in range(n_models):
-            for c in range(K):
-                dense, sparse = _sample_inputs(params, matrix.n_inputs, matrix.n_dense, r, m, c)
-                growing[(m, c)] = _new_tree(size, dense, sparse)
-        for depth in range(params.max_depth):
-            active = {k: t for k, t in growing.items() if t.open_nodes}
-            if not active:
-                break
-            trees_ctx = {}
-            for key, t in active.items():
-                slot = np.full(size, -1, np.int64)
-                slot[np.asarray(t.compute_nodes, dtype=np.int64)] = \
-                    np.arange(len(t.compute_nodes))
-                trees_ctx[key] = {"feat": t.feat, "thr": t.thr, "slot": slot,
-                                  "n_open": len(t.compute_nodes), "dense": t.dense,
-                                  "sparse": t.sparse}
-            ctx = dict(ctx_base, trees=trees_ctx, depth=depth, round=r,
-                       emit_loss=(depth == 0 and r > 0))
-            gathered = _gather(state.mapInPandas(_level_fn(ctx), "tree int, payload binary"),
-                               n, n_models * K)
-            if previous is not None:
-                previous.unpersist()
-                previous = None
-            if depth == 0 and r > 0:
-                curve.extend(_merge_losses(gathered.get(-1, []), r))
-            for (m, c), t in active.items():
-                merged = _merge_hist(gathered.get(m * K + c, []), len(t.compute_nodes))
-                _choose_splits(t, _node_hists(t, merged, params.max_bins), depth, params)
-        last_trees = [_compact(t, m, c) for (m, c), t in growing.items()]
-        rows = _tree_rows(last_trees, r)
-        pending_rows.extend(rows)
-        all_rows.extend(rows)
-        if progress_dir and ((r + 1) % params.checkpoint_every == 0 or r + 1 == end):
-            fresh = state.mapInPandas(
-                _update_fn([t[:6] for t in last_trees], matrix.n_dense, n_models, K,
-                           params.max_depth), STATE_SCHEMA)
-            saved = progress.save(r + 1, pending_rows, curve, fresh).cache()
-            state.unpersist()
-            state = saved
-            pending_rows, last_trees = [], None
-        elif (r + 1) % LINEAGE_ROUNDS == 0:
-            fresh = state.mapInPandas(
-                _update_fn([t[:6] for t in last_trees], matrix.n_dense, n_models, K,
-                           params.max_depth), STATE_SCHEMA)
-            path = f"{scratch}/state-{r + 1}"
-            fresh.write.mode("overwrite").parquet(path)
-            state.unpersist()
-            state = spark.read.parquet(path).cache()
-            if written:
-                _remove(spark, written.pop())
-            written.append(path)
-            last_trees = None
-    if last_trees is not None:
-        state = state.mapInPandas(
-            _update_fn([t[:6] for t in last_trees], matrix.n_dense, n_models, K,
-                       params.max_depth), STATE_SCHEMA)
-    if end > 0 and (not curve or max(c[1] for c in curve) < end):
-        ctx = dict(ctx_base, trees={}, depth=0, round=end, emit_loss=True)
-        gathered = _gather(state.mapInPandas(_level_fn(ctx), "tree int, payload binary"),
-                           n, n_models * K)
-        curve.extend(_merge_losses(gathered.get(-1, []), end))
-    state.unpersist()
-    if written:
-        _remove(spark, scratch)
-    new_trees = spark.createDataFrame(all_rows, TREE_SCHEMA) if all_rows else None
-    if old_trees is not None and new_trees is not None:
-        trees = old_trees.unionByName(new_trees)
-    else:
-        trees = old_trees if new_trees is None else new_trees
-    if trees is None:
-        trees = spark.createDataFrame([], TREE_SCHEMA)
-    curve_df = pd.DataFrame(curve, columns=["model", "round", "loss_sum", "rows"])
-    return BoostResult(trees, curve_df, holdout, params, matrix.names, matrix.n_dense)
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run wrote (never a caller's path)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
-def _merge_losses(parts: list, round_done: int) -> list:
-    sums: dict[int, list] = {}
-    for p in parts:
-        for m, (loss, rows) in p.items():
-            acc = sums.setdefault(m, [0.0, 0])
-            acc[0] += loss
-            acc[1] += rows
-    return [[m, round_done, v[0], v[1]] for m, v in sorted(sums.items())]
-
-
-def _merge_hist(parts: list, n_open: int) -> list:
-    gn = np.zeros(n_open)
-    hn = np.zeros(n_open)
-    cn = np.zeros(n_open, dtype=np.int64)
-    d_idx, d_g, d_h, s_idx, s_g, s_h = [], [], [], [], [], []
-    for p in parts:
-        if p is None:
-            continue
-        gn += p[0]
-        hn += p[1]
-        cn += p[2]
-        d_idx.append(p[3])
-        d_g.append(p[4])
-        d_h.append(p[5])
-        s_idx.append(p[6])
-        s_g.append(p[7])
-        s_h.append(p[8])
-
-    def cat(xs, dtype):
-        return np.concatenate(xs) if xs else np.zeros(0, dtype)
-    return [gn, hn, cn, cat(d_idx, np.int64), cat(d_g, float), cat(d_h, float),
-            cat(s_idx, np.int64), cat(s_g, float), cat(s_h, float)]
-
-
-# ---------------------------------------------------------------------------
-# Scoring and importance
-# ---------------------------------------------------------------------------
-
-def _collect_trees(trees: DataFrame, rounds: int, models: list[int] | None) -> list:
-    """Compact trees of the first ``rounds`` rounds (the model, not data)."""
-    selected = trees.filter(F.col("round") < rounds)
-    if models is not None:
-        selected = selected.filter(F.col("model").isin(models))
-    pdf = selected.toPandas().sort_values(["model", "class", "round", "node"])
-    out = []
-    for (m, c, r), g in pdf.groupby(["model", "class", "round"], sort=True):
-        out.append((int(m), int(c), g["node"].to_numpy(), g["feature"].to_numpy(),
-                    g["bin"].to_numpy(), g["value"].to_numpy()))
-    return out
-
-
-def predict_proba(matrix_rows: DataFrame, result: BoostResult, rounds: int,
-                  models: list[int], n_dense: int) -> DataFrame:
-    """Mean over ``models`` of their class probabilities after ``rounds`` rounds.
-
-    ``matrix_rows`` has ``id, label, fold, xd, xs``.  Returns ``id, label, fold,
-    predict_0 .. predict_{K-1}``; each model's probabilities come from a
-    softmax of its own scores.
+    new_value = step[1:] != step[:-1]    # also when the input changes
+    new_node = node[1:] != node[:-1]
+    last = np.append(np.flatnonzero(new_value | new_node), len(step) - 1)
+    ends = np.flatnonzero(np.append((feature[last[1:]] != feature[last[:-1]]) | (node[last[1:]] != node[last[:-1]]), True))
+    first = np.repeat(np.append(0, last[ends[:-1]] + 1), np.diff(ends, prepend=-1))
+    total = np.cumsum(slope)
+    left = total[last] - total[first] + slope[first]
+    left_hess = left.imag
+    at = node[last]
+    fits = (left_hess >= params.min_child_weight) & (node_hess[at] - left_hess >= params.min_child_weight)
+    first, last, at, left_grad, left_hess = first[fits], last[fits], at[fits], left.real[fits], left_hess[fits]
+    if not len(at):
+        return at, first, last
+    penalty = params.reg_lambda
+    gain = (left_grad ** 2 / (left_hess + penalty)
+            + (node_grad[at] - left_grad) ** 2 / (node_hess[at] - left_hess + penalty)
+            - (node_grad ** 2 / (node_hess + penalty))[at])
+    starts = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+    top = np.maximum.reduceat(gain, starts)
+    ties = np.flatnonzero(gain == np.repeat(top, np.diff(np.append(starts, len(at)))))
+    best = ties[np.unique(at[ties], return_index=True)[1]]    # the first of equal ones
+    best = best[gain[best] > max(params.gamma, 1e-6)]
+    return at[best], first[best], last[best]
+
+
+def _grow(row, feature, step, slope, params):
+    """Grow one tree; return its nodes and the score that each row gains.
+
+    Nodes are ``left, feature, step, value`` with ``left`` counted from the root.
     """
-    ship_package(matrix_rows.sparkSession)
-    K = result.params.num_class
-    depth = result.params.max_depth
-    trees = _collect_trees(result.trees, rounds, models)
-    index = {m: i for i, m in enumerate(models)}
-    trees = [(index[m], c, *rest) for m, c, *rest in trees]
-    n_models = len(models)
-    cols = ", ".join(f"predict_{k} double" for k in range(K))
+    at, count, base = np.zeros(len(slope), np.int64), 1, 0
+    gained, nodes = np.zeros(len(slope)), []
+    for depth in range(params.max_depth + 1):
+        # rows that reached a leaf before are at ``count``
+        g, h = (np.bincount(at, w, count + 1) for w in (slope.real, slope.imag))
+        value = -params.eta * g / (h + params.reg_lambda)
+        value[count] = 0.0
+        split = first = last = np.zeros(0, np.int64)
+        if depth < params.max_depth:
+            wide = np.append(h[:count] >= 2 * params.min_child_weight, False)
+            where = np.where(wide, np.arange(count + 1), count).astype(np.min_scalar_type(count))[at][row]
+            order = np.argsort(where, kind="stable")[:np.count_nonzero(where < count)]
+            row, feature, step, where = row[order], feature[order], step[order], where[order]
+            if len(row):
+                split, first, last = _best_splits(where, feature, step, slope[row], g, h, params)
+        value[split] = 0.0
+        gained += value[at]
+        children = 2 * len(split)
+        child = np.full(count + 1, children)
+        child[split] = np.arange(0, children, 2)
+        chosen = np.full((3, count), -1)
+        if children:
+            chosen[:, split] = base + count + child[split], feature[last], step[last]
+        nodes.append((*chosen, value[:count]))
+        if not children:
+            break
+        right = np.ones(len(slope), np.int64)
+        size = last - first + 1
+        right[row[np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())]] = 0
+        at = np.where(child[at] < children, child[at] + right, children)
+        count, base = children, base + count
+    return [np.concatenate(part) for part in zip(*nodes)], gained
+
+
+def fit_rows(pdf: pd.DataFrame, inputs: list[int], params: BoostParams) -> pd.DataFrame:
+    """Fit one model to labelled rows; return its nodes."""
+    pdf = pdf.sort_values("id", ignore_index=True)
+    label, n = pdf["label"].to_numpy(), len(pdf)
+    inputs = np.asarray(inputs)
+    row, feature, value = _entries(pdf, inputs)
+    step = np.cumsum(np.append(False, (feature[1:] != feature[:-1]) | (value[1:] != value[:-1]))).astype(np.int32)
+    value_of = value[np.unique(step, return_index=True)[1]] if len(step) else np.zeros(1)
+    truth = (label == np.arange(CLASSES)[:, None]).astype(float)
+    scores = np.zeros((CLASSES, n))
+    rng, taken, trees = np.random.default_rng(params.seed), 0, []
+    for number in range(1, params.rounds + 1):
+        prob = softmax(scores.T).T
+        used = rng.random(n) < params.subsample
+        slope = (prob - truth + 1j * np.maximum(2 * prob * (1 - prob), 1e-16)) * used
+        for c in range(CLASSES):
+            wanted = np.zeros(inputs.max() + 1, bool)
+            wanted[rng.choice(inputs, max(1, round(params.colsample * len(inputs))), replace=False)] = True
+            pick = np.flatnonzero(wanted[feature])
+            (left, split_on, upto, leaf), gained = _grow(row[pick], feature[pick], step[pick], slope[c], params)
+            scores[c] += gained
+            inner, size = split_on >= 0, len(leaf)
+            trees.append((np.full(size, number), np.full(size, c), taken + np.arange(size),
+                          np.where(inner, left + taken, -1), split_on, np.where(inner, value_of[upto], 0.0), leaf))
+            taken += size
+    columns = [part.split()[0] for part in NODE_SCHEMA.split(", ")]
+    return pd.DataFrame(dict(zip(columns, (np.concatenate(part) for part in zip(*trees)))))
+
+
+def fit(sample: DataFrame, inputs: list[int], params: BoostParams) -> DataFrame:
+    """Nodes of one model, fitted in one task to ``sample`` (see ``training_sample``)."""
+    ship_package(sample.sparkSession)
+    return sample.withColumn("model", F.lit(0)).groupBy("model").applyInPandas(lambda pdf: fit_rows(pdf, inputs, params), NODE_SCHEMA)
+
+
+class Forest:
+    """The nodes of a model as arrays, to walk many rows through all trees at once."""
+
+    def __init__(self, nodes: pd.DataFrame):
+        nodes = nodes.sort_values("node", ignore_index=True)
+        leaf = (nodes["feature"] < 0).to_numpy()
+        self.inputs, column = np.unique(np.where(leaf, 0, nodes["feature"]), return_inverse=True)
+        self.column = column.astype(np.int32)
+        # a leaf sends every row "right", to itself
+        self.left = np.where(leaf, nodes["node"] - 1, nodes["left"]).astype(np.int32)
+        self.threshold = np.where(leaf, -np.inf, nodes["threshold"])
+        self.value = nodes["value"].to_numpy()
+        roots = nodes.groupby(["round", "class"])["node"].min()
+        self.roots = roots.to_numpy().astype(np.int32)
+        self.depth = 0
+        level = self.roots
+        while len(level := level[~leaf[level]]):
+            level = np.concatenate([self.left[level], self.left[level] + 1])
+            self.depth += 1
+
+    def scores(self, pdf: pd.DataFrame) -> np.ndarray:
+        """What every tree adds to the scores of every row: rows x rounds x classes."""
+        row, feature, value = _entries(pdf, self.inputs)
+        table = np.full((len(pdf), len(self.inputs)), np.inf)
+        table[row, np.searchsorted(self.inputs, feature)] = value
+        at = np.tile(self.roots, (len(pdf), 1))
+        rows = np.arange(len(pdf))[:, None]
+        for _ in range(self.depth):
+            at = self.left[at] + (table[rows, self.column[at]] > self.threshold[at])
+        return self.value[at].reshape(len(pdf), -1, CLASSES)
+
+
+def _pieces(batches):
+    for pdf in batches:
+        for start in range(0, len(pdf), ROWS_AT_ONCE):
+            yield pdf.iloc[start:start + ROWS_AT_ONCE]
 
-    def score(batches):
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            block = _Block(pdf, n_dense)
-            s = np.zeros((len(pdf), n_models, K))
-            _add_trees(block, s, trees, depth)
-            p = _softmax(s).mean(axis=1)
-            out = pd.DataFrame({"id": pdf["id"], "label": pdf["label"], "fold": pdf["fold"]})
-            for k in range(K):
-                out[f"predict_{k}"] = p[:, k]
-            yield out
-    return matrix_rows.select("id", "label", "fold", "xd", "xs").mapInPandas(
-        score, f"id bigint, label int, fold int, {cols}")
-
-
-def split_counts(result: BoostResult) -> DataFrame:
-    """Number of splits on each input over all trees (internal nodes only)."""
-    spark = result.trees.sparkSession
-    names = spark.createDataFrame(list(enumerate(result.names)), "feature int, feature_name string")
-    counts = result.trees.filter(F.col("feature") >= 0).groupBy("feature") \
-        .agg(F.count(F.lit(1)).alias("imp"))
-    return counts.join(names, "feature").select("feature_name", "imp")
 
+def predict_proba(rows: DataFrame, nodes: DataFrame, rounds: int) -> DataFrame:
+    """``id, label, fold, predict_0..2`` of every row after the first ``rounds`` rounds."""
+    ship_package(rows.sparkSession)
+    forest = Forest(nodes.where(F.col("round") <= rounds).toPandas())
 
-def with_params(params: BoostParams, **changes) -> BoostParams:
-    return replace(params, **changes)
+    def score(batches):
+        for pdf in _pieces(batches):
+            prob = softmax(forest.scores(pdf).sum(axis=1))
+            yield pdf[["id", "label", "fold"]].assign(**{f"predict_{c}": prob[:, c] for c in range(CLASSES)})
+    return rows.mapInPandas(score, "id long, label int, fold int, predict_0 double, predict_1 double, predict_2 double")
+
+
+def round_losses(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``i, rows, loss``: mean log loss of labelled rows after every round."""
+    ship_package(rows.sparkSession)
+    forest = Forest(nodes.toPandas())
+
+    def losses(batches):
+        for pdf in _pieces(batches):
+            prob = softmax(np.cumsum(forest.scores(pdf), axis=1))
+            true = prob[np.arange(len(pdf)), :, pdf["label"].to_numpy()]
+            total = -np.log(np.clip(true, 1e-15, 1.0)).sum(axis=0)
+            yield pd.DataFrame({"i": np.arange(1, len(total) + 1), "rows": len(pdf), "loss": total})
+    parts = rows.where("label >= 0").mapInPandas(losses, "i int, rows long, loss double")
+    return parts.groupBy("i").agg(F.sum("rows").alias("rows"), (F.sum("loss") / F.sum("rows")).alias("loss"))
+
+
+def split_counts(nodes: DataFrame, names: list[str]) -> DataFrame:
+    """``feature_name, imp``: number of splits on each input that has any."""
+    index = nodes.sparkSession.createDataFrame(list(enumerate(names)), "feature int, feature_name string")
+    return nodes.where("feature >= 0").groupBy("feature").agg(F.count("*").alias("imp")) \
+        .join(index, "feature").select("feature_name", "imp")

@@ -127,12 +127,9 @@ def run_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     from sevora.plans.modelling import ModelJob
     from sevora.session import job_dir
-    if out_dir:
-        run_feature_job(spark, data_dir, f"{out_dir}/features")
-        job = ModelJob(spark, data_dir, out_dir=f"{out_dir}/model")
-    else:
-        run_feature_job(spark, data_dir, job_dir(spark, "features", data_dir))
-        job = ModelJob(spark, data_dir)
-    job.importance()
+    features = run_feature_job(spark, data_dir, f"{out_dir}/features" if out_dir else
+                               job_dir(spark, "features", data_dir))["features"]
+    job = ModelJob(spark, data_dir, f"{out_dir}/model", feature_table=features) if out_dir else \
+        ModelJob(spark, data_dir)
     path = job.write_predictions()
     return spark.read.schema(PREDICTION_SCHEMA).option("header", True).csv(path)
