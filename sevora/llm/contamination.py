@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +30,9 @@ PHRASES = 200_000
 #: Places between two texts of a segment, so that no phrase crosses them.
 GAP = 2 * WINDOW
 
-INDEX = """doc_ids array<long>, doc_starts array<int>, doc_words array<int>,
+INDEX = """doc_ids array<long>, doc_keys array<long>, doc_starts array<int>, doc_words array<int>,
            terms array<string>, term_starts array<int>, places array<int>"""
-MATCHES = "doc_id long, item_id long, exact boolean, start int, end int"
+MATCHES = "doc_key long, item_id long, exact boolean, start int, end int"
 
 
 def segments(texts: pa.Array) -> Iterator[slice]:
@@ -44,12 +45,14 @@ def segments(texts: pa.Array) -> Iterator[slice]:
 def index_texts(docs: DataFrame) -> DataFrame:
     """The inverted index of ``docs``, written to the shared folder; one row per segment.
 
-    A null text has no words but keeps its row.
+    A null text has no words but keeps its row.  ``doc_keys`` number the texts, so
+    those that repeat an id or have none are told apart.
     """
     python_ready(docs.sparkSession)
     lists = lambda values, kind: pa.array([values], pa.list_(kind))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in segments(batch.column(1)):
                 words = Words(batch.column(1)[part], PUNCTUATION, fold_case=True)
@@ -59,11 +62,13 @@ def index_texts(docs: DataFrame) -> DataFrame:
                 codes = coded.indices.to_numpy()
                 order = np.argsort(codes, kind="stable")
                 ends = np.concatenate([[0], np.cumsum(np.bincount(codes, minlength=len(coded.dictionary)))])
+                ids = batch.column(0)[part]
+                keys = np.arange(key, key := key + len(ids))
                 yield pa.RecordBatch.from_arrays([
-                    lists(batch.column(0)[part].to_numpy(zero_copy_only=False), pa.int64()), lists(starts, pa.int32()),
+                    pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), lists(keys, pa.int64()), lists(starts, pa.int32()),
                     lists(words.counts.astype(np.int32), pa.int32()), lists(coded.dictionary.to_pylist(), pa.string()),
                     lists(ends.astype(np.int32), pa.int32()), lists(place[order], pa.int32())],
-                    ["doc_ids", "doc_starts", "doc_words", "terms", "term_starts", "places"])
+                    ["doc_ids", "doc_keys", "doc_starts", "doc_words", "terms", "term_starts", "places"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return written(rows.mapInArrow(run, INDEX), "text-index")
@@ -130,7 +135,7 @@ def search(index: DataFrame, items: DataFrame, width: int = WINDOW, slop: int =
     """Places of ``items`` (``item_id``, ``text``) in the indexed texts.
 
     Every window of ``width`` words of an item is a phrase, and an item of fewer
-    words is one phrase.  Returns ``doc_id``, ``item_id``, ``exact`` and the covered
+    words is one phrase.  Returns ``doc_key``, ``item_id``, ``exact`` and the covered
     words ``start`` to ``end``: exact rows hold the phrases word for word, the others
     hold each word within ``slop`` places.  Items are sent to the index in rounds of
     ``PHRASES`` phrases at most, unless one item has more.
@@ -143,7 +148,7 @@ def search(index: DataFrame, items: DataFrame, width: int = WINDOW, slop: int =
                 for i in range(batch.num_rows):
                     yield matches(phrases, *(batch.column(c)[i].values for c in range(6)), slop)
 
-        part = index.select("doc_ids", "doc_starts", "doc_words", "terms", "term_starts", "places").mapInArrow(run, MATCHES)
+        part = index.select("doc_keys", "doc_starts", "doc_words", "terms", "term_starts", "places").mapInArrow(run, MATCHES)
         found = part if found is None else found.union(part)
     return found if found is not None else index.sparkSession.createDataFrame([], MATCHES)
 
@@ -162,7 +167,7 @@ def rounds(items: DataFrame, width: int) -> Iterator[Phrases]:
         yield Phrases(ids, texts, width)
 
 
-def matches(phrases: Phrases, doc_ids: pa.Array, doc_starts: pa.Array, doc_words: pa.Array, terms: pa.Array,
+def matches(phrases: Phrases, doc_keys: pa.Array, doc_starts: pa.Array, doc_words: pa.Array, terms: pa.Array,
             term_starts: pa.Array, places: pa.Array, slop: int) -> pa.RecordBatch:
     """Covered runs of words of one segment, a row for each text, item and run."""
     starts, counts = doc_starts.to_numpy(), doc_words.to_numpy()
@@ -180,32 +185,33 @@ def matches(phrases: Phrases, doc_ids: pa.Array, doc_starts: pa.Array, doc_words
     run = pd.concat(tables)
     at = run.doc.to_numpy().astype(np.int64)
     return pa.RecordBatch.from_arrays([
-        doc_ids.take(pa.array(at)), pa.array(run.item_id, pa.int64()), pa.array(run.exact, pa.bool_()),
+        doc_keys.take(pa.array(at)), pa.array(run.item_id, pa.int64()), pa.array(run.exact, pa.bool_()),
         pa.array(np.maximum(run.start.to_numpy() - starts[at], 0).astype(np.int32)),
         pa.array(np.minimum(run.end.to_numpy() - starts[at], counts[at]).astype(np.int32))],
-        ["doc_id", "item_id", "exact", "start", "end"])
+        ["doc_key", "item_id", "exact", "start", "end"])
 
 
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Words, hit words and items of every text.
 
     ``n_items`` and ``item_ids`` come from exact matches; ``n_near`` counts the items
-    found word for word or in proximity.  Texts that repeat an id are told together.
+    found word for word or in proximity.  Every row is told by itself, also those
+    that repeat an id or have none.
     """
     index = index_texts(docs)
     found = written(search(index, items), "benchmark-hits")
     exact = found.where("exact")
-    runs = exact.groupBy("doc_id").agg(
+    runs = exact.groupBy("doc_key").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("runs"),
         F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
     covered = F.aggregate("runs", F.struct(F.lit(0).alias("words"), F.lit(0).alias("reach")), lambda t, r: F.struct(
         (t["words"] + F.greatest(F.lit(0), r["end"] - F.greatest(r["start"], t["reach"]))).alias("words"),
         F.greatest(t["reach"], r["end"]).alias("reach")), lambda t: t["words"])
-    hits = runs.select("doc_id", covered.cast("long").alias("n_hit"), "item_ids")
-    near = found.groupBy("doc_id").agg(F.count_distinct("item_id").alias("n_near"))
-    texts = index.select(F.inline(F.arrays_zip("doc_ids", "doc_words"))).toDF("doc_id", "n_words")
+    hits = runs.select("doc_key", covered.cast("long").alias("n_hit"), "item_ids")
+    near = found.groupBy("doc_key").agg(F.count_distinct("item_id").alias("n_near"))
+    texts = index.select(F.inline(F.arrays_zip("doc_ids", "doc_keys", "doc_words"))).toDF("doc_id", "doc_key", "n_words")
     none = F.array().cast("array<string>")
-    return texts.join(near.join(hits, "doc_id", "left"), "doc_id", "left").select(
+    return texts.join(near.join(hits, "doc_key", "left"), "doc_key", "left").select(
         "doc_id", F.col("n_words").cast("long"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", none).alias("item_ids"), F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"))
 

@@ -69,6 +69,15 @@ def test_benchmark_passages_are_found_word_for_word(spark, docs):
         assert (got[i].n_words, got[i].n_hit, got[i].item_ids) == (len(words), len(hit), sorted(map(str, found)))
 
 
+def test_texts_without_an_id_are_searched_each_by_itself(spark):
+    item = " ".join(f"t{i}" for i in range(10))
+    rows = [(None, item), (None, "clean"), (7, item + " end"), (7, "clean too"), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = contamination.contamination(docs, spark.createDataFrame([(9, item)], "item_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.n_words, r.n_hit, r.n_near) for r in got) == [
+        ("7", 2, 0, 0), ("7", 11, 10, 1), ("8", 0, 0, 0), ("None", 1, 0, 0), ("None", 10, 10, 1)]
+
+
 def test_proximity_allows_one_place(spark):
     item = " ".join(f"t{i}" for i in range(10))
     near = item.replace("t4 t5", "t5 t4")
