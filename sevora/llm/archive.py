@@ -25,41 +25,43 @@ def _line(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(name + ": "), value, F.lit(CRLF)), F.lit(""))
 
 
-def _urn(page_id: Column) -> Column:
-    h = F.md5(page_id.cast("string"))
+def _urn(record: Column) -> Column:
+    h = F.md5(record)
     cut = [F.substring(h, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *cut), F.lit(">"))
 
 
 def record_headers(pages: DataFrame, captured_at: str) -> DataFrame:
-    """One exact WARC/1.1 header block per page.
+    """One exact WARC/1.1 header block per row of ``pages``.
 
-    Of pages with equal payloads the one with the largest ``page_id`` is the
-    response; the others are revisits that name it.  Pages that repeat an id are
-    not expected.  A null html is an empty payload, a null url leaves its header
+    Of rows with equal payloads one with the largest ``page_id`` is the response;
+    the others are revisits that name it.  Every row has its own record id, also
+    when it repeats a page id or has none.  A null html is an empty payload, a null url leaves its header
     line out, and line breaks in a url are percent-encoded.
     """
     body = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     digests = written(pages.select(
-        "page_id", "url", F.octet_length(body).cast("long").alias("payload_bytes"),
+        F.monotonically_increasing_id().alias("row"), "page_id", "url", F.octet_length(body).cast("long").alias("payload_bytes"),
         F.sha2(body, 256).alias("content_key"), base32_sha1(body).alias("digest")), "page-digests")
-    owner = digests.groupBy("content_key").agg(F.max("page_id").alias("owner"))
+    owner = digests.groupBy("content_key").agg(F.max(F.struct("page_id", "row")).alias("owner"))
     shared = digests.join(owner, "content_key")
-    revisit = F.col("page_id") != F.col("owner")
+    revisit = F.col("row") != F.col("owner.row")
+    record = lambda page_id, row: _urn(F.concat_ws(
+        " ", F.lit(captured_at), "content_key", F.coalesce(F.col(page_id).cast("string"), F.lit("-")), F.col(row).cast("string")))
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     header = F.concat(
         F.lit("WARC/1.1" + CRLF),
         _line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        _line("WARC-Record-ID", _urn(F.col("page_id"))),
+        _line("WARC-Record-ID", record("page_id", "row")),
         _line("WARC-Date", F.lit(captured_at)),
         _line("WARC-Target-URI", url),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
-        _line("WARC-Refers-To", F.when(revisit, _urn(F.col("owner")))),
+        _line("WARC-Refers-To", F.when(revisit, record("owner.page_id", "owner.row"))),
         _line("WARC-Profile", F.when(revisit, F.lit(
             "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))),
         _line("Content-Type", F.when(~revisit, F.lit("text/html; charset=utf-8"))),
         _line("Content-Length", F.when(revisit, F.lit(0)).otherwise(F.col("payload_bytes")).cast("string")))
-    return shared.select("page_id", "content_key", F.when(revisit, F.col("owner")).alias("refers_to"),
+    return shared.select("page_id", "content_key", F.when(revisit, F.col("owner.page_id")).alias("refers_to"),
                          header.alias("header"))
 
 
@@ -67,13 +69,12 @@ def write_archive(pages: DataFrame, captured_at: str = "1970-01-01T00:00:00Z") -
     """Store the pages and return the two stored tables ``(headers, payloads)``.
 
     ``headers`` has one row per page, ``payloads`` one per distinct payload with
-    its SHA-256 as the address.  Only the chosen page of each payload is moved,
-    so a payload shared by a third of all pages is written once.
+    its SHA-256 as the address.  Each task passes on one copy of a payload, so one
+    that a third of all pages share is moved once a task and written once.
     """
     headers = written(record_headers(pages, captured_at), "record-headers")
-    chosen = headers.where("refers_to is null").select("page_id", "content_key")
-    payloads = pages.select("page_id", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")) \
-        .join(chosen, "page_id").select("content_key", "payload")
+    payloads = pages.select(F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")) \
+        .select(F.sha2("payload", 256).alias("content_key"), "payload").dropDuplicates(["content_key"])
     return headers, written(payloads, "payloads")
 
 
@@ -95,7 +96,8 @@ def warc_text(records: DataFrame) -> DataFrame:
     Responses carry their payload and revisits carry none, so the files follow
     the format and hold every payload once.
     """
-    body = F.when(F.col("refers_to").isNull(), F.decode("payload", "UTF-8")).otherwise("")
+    response = F.col("header").contains(CRLF + "WARC-Type: response" + CRLF)
+    body = F.when(response, F.decode("payload", "UTF-8")).otherwise("")
     return records.select(F.concat("header", F.lit(CRLF), body).alias("value"))
 
 

@@ -31,6 +31,17 @@ def test_pages_survive_the_archive(spark, tmp_path):
     assert seen == len(pages)
 
 
+def test_rows_that_repeat_an_id_or_have_none_are_archived_each_once(spark):
+    pages = [(1, "u", "same"), (1, "u", "same"), (2, "u", "one"), (2, "u", "two"), (None, "u", "alone"), (None, "v", "pair"), (None, "w", "pair")]
+    headers, payloads = archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    got = archive.read_archive(headers, payloads).collect()
+    assert sorted((str(r.page_id), bytes(r.payload).decode()) for r in got) == sorted((str(i), html) for i, _, html in pages)
+    assert payloads.count() == sum("WARC-Type: response" in r.header for r in got) == 5
+    assert len({r.header.partition("WARC-Record-ID: ")[2][:47] for r in got}) == len(pages)
+    bodies = [r.value.partition("\r\n\r\n")[2] for r in archive.warc_text(archive.read_archive(headers, payloads)).collect()]
+    assert sorted(filter(None, bodies)) == ["alone", "one", "pair", "same", "two"]
+
+
 def test_a_damaged_payload_stops_the_job(spark):
     headers, payloads = archive.write_archive(spark.createDataFrame([(1, "u", "text")], "page_id long, url string, html string"))
     changed = payloads.selectExpr("content_key", "cast('other' as binary) payload")
