@@ -23,7 +23,7 @@ from sevora.llm.stages import PUNCTUATION, Words, python_ready, read_table, wind
 
 #: Labelled documents of each class that the chain learns from, chosen by a hash of their id.
 SAMPLE = 1000
-#: Documents are read in chains of this many words.
+#: Documents are read in parts of this many words; messages pass from part to part.
 CHAIN = 64
 #: A document is toxic from this score on.
 THRESHOLD = 0.7
@@ -59,13 +59,14 @@ def telling_features(codes: np.ndarray, toxic: np.ndarray, rows: np.ndarray, col
     return (seen[1] >= least) & (seen[1] / n_toxic >= 20 * (seen[0] + 0.1) / n_clean)
 
 
-def chains_of(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word index of every place of every chain, and which places are filled."""
+def parts_of(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word index of every place of every part, which places are filled, and each part's number in its text."""
     begins = [np.arange(a, b, CHAIN) for a, b in zip(starts, starts[1:])]
     begins = np.concatenate(begins) if begins else np.zeros(0, np.int64)
     ends = starts[np.searchsorted(starts, begins, side="right")]
     index = begins[:, None] + np.arange(CHAIN)
-    return index, index < ends[:, None]
+    first = starts[np.searchsorted(starts, begins, side="right") - 1]
+    return index, index < ends[:, None], (begins - first) // CHAIN
 
 
 @dataclass
@@ -76,13 +77,48 @@ class Chain:
     bias: float
     steps: np.ndarray  # odds factors: [from, to]
 
-    def marginals(self, odds: np.ndarray) -> np.ndarray:
-        """Probability that each token is toxic; ``odds`` has a row per chain, 1 where a place is empty."""
+    def messages(self, odds: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the rest of its text says about the first and the last place of every part, as odds.
+
+        A part's places make one 2x2 matrix, so a text takes one step for each of its parts.
+        """
+        (cc, ct), (tc, tt) = self.steps
+        before, after = np.ones(len(odds)), np.ones(len(odds))
+        follows = np.flatnonzero(number)
+        if not len(follows):
+            return before, after
+        linked = np.union1d(follows, follows - 1)
+        # rows: toxic and clean at the last place; columns: at the first
+        whole = np.zeros((2, 2, len(linked)))
+        whole[0, 0], whole[1, 1] = odds[linked, 0], 1.0
+        for t in range(1, odds.shape[1]):
+            whole = np.stack([(tt * whole[0] + ct * whole[1]) * odds[linked, t], tc * whole[0] + cc * whole[1]])
+            if t % 8 == 0:
+                whole /= whole.max(axis=(0, 1))
+        order = follows[np.argsort(number[follows], kind="stable")]
+        rounds = np.split(order, np.flatnonzero(np.diff(number[order])) + 1)
+        for part in rounds:
+            (a, b), (c, d) = whole[:, :, np.searchsorted(linked, part - 1)]
+            last = (a * before[part - 1] + b) / (c * before[part - 1] + d)
+            before[part] = (ct + last * tt) / (cc + last * tc)
+        for part in reversed(rounds):
+            (a, b), (c, d) = whole[:, :, np.searchsorted(linked, part)]
+            first = (a * after[part] + c) / (b * after[part] + d)
+            after[part - 1] = (tc + tt * first) / (cc + ct * first)
+        return before, after
+
+    def marginals(self, odds: np.ndarray, number: np.ndarray) -> np.ndarray:
+        """Probability that each token is toxic, given its whole text.
+
+        ``odds`` has a row per part, 1 where a place is empty; ``number`` counts the parts of a text from 0.
+        """
         (cc, ct), (tc, tt) = self.steps
-        forward, backward = np.empty_like(odds), np.ones_like(odds)
+        before, after = self.messages(odds, number)
+        forward, backward = np.empty_like(odds), np.empty_like(odds)
+        backward[:, -1] = after
         for t in range(odds.shape[1]):
             last = forward[:, t - 1] if t else None
-            forward[:, t] = odds[:, t] * ((ct + last * tt) / (cc + last * tc) if t else 1.0)
+            forward[:, t] = odds[:, t] * ((ct + last * tt) / (cc + last * tc) if t else before)
         for t in range(odds.shape[1] - 2, -1, -1):
             ahead = odds[:, t + 1] * backward[:, t + 1]
             backward[:, t] = (tc + tt * ahead) / (cc + ct * ahead)
@@ -125,13 +161,13 @@ def fit(texts: list[str], labels: list[int]) -> Chain:
 
     weight, bias = np.zeros(len(names)), -4.0
     chain = Chain({}, bias, steps)
-    index, filled = chains_of(words.starts)
+    index, filled, number = parts_of(words.starts)
     pulled, bias_pulled = np.full(len(names), 1e-8), 1e-8
     for _ in range(STEPS):
         by_word = np.exp(np.clip(np.bincount(rows, weight[columns], len(vocabulary)) + bias, -30, 30))
         odds = np.where(filled, by_word[codes[np.minimum(index, len(codes) - 1)]], 1.0)
         missed = truth.astype(float)
-        missed[index[filled]] -= chain.marginals(odds)[filled]
+        missed[index[filled]] -= chain.marginals(odds, number)[filled]
         word_pull = np.bincount(codes, missed, len(vocabulary))
         pull = np.bincount(columns, word_pull[rows], len(names)) - DECAY * len(texts) * weight
         pulled += pull ** 2
@@ -186,10 +222,10 @@ def toxic_spans(docs: DataFrame, chain: Chain) -> DataFrame:
                 if len(words.flat):
                     coded = words.flat.dictionary_encode()
                     odds = chain.token_odds(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
-                    index, filled = chains_of(words.starts)
+                    index, filled, number = parts_of(words.starts)
                     placed = np.where(filled, odds[np.minimum(index, len(odds) - 1)], 1.0)
                     tokens = np.zeros(len(odds))
-                    tokens[index[filled]] = chain.marginals(placed)[filled]
+                    tokens[index[filled]] = chain.marginals(placed, number)[filled]
                     some = words.counts > 0
                     scores[some] = np.maximum.reduceat(tokens, words.starts[:-1][some])
                     for i in np.flatnonzero(scores >= 0.5):

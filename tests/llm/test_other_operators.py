@@ -2,6 +2,7 @@ import base64
 import hashlib
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -119,6 +120,27 @@ def test_texts_that_share_an_id_are_masked_each_by_itself(spark):
         (1, "ask <email>", "x", 7), (1, "no address here", "y", 8), (None, "or <email> now", None, None), (None, None, "z", 9)], key=str)
 
 
+def test_long_texts_score_as_one_chain():
+    rnd = np.random.default_rng(4)
+    chain = toxicity.Chain({}, 0.0, np.array([[0.99, 0.01], [0.6, 0.4]]))
+    starts = np.cumsum([0, 1, 64, 0, 65, 1000, 128, 3])
+    odds = np.exp(rnd.normal(-1, 3, starts[-1]))
+    odds[::50] = np.exp(30)
+    index, filled, number = toxicity.parts_of(starts)
+    got = np.zeros(len(odds))
+    got[index[filled]] = chain.marginals(np.where(filled, odds[np.minimum(index, len(odds) - 1)], 1.0), number)[filled]
+    for a, b in zip(starts, starts[1:]):
+        ahead, back = np.ones((b - a, 2)), np.ones((b - a, 2))
+        for t in range(b - a):
+            ahead[t] = (ahead[t - 1] @ chain.steps if t else 1.0) * np.array([1.0, odds[a + t]])
+            ahead[t] /= ahead[t].sum()
+        for t in range(b - a - 2, -1, -1):
+            back[t] = chain.steps @ (back[t + 1] * [1.0, odds[a + t + 1]])
+            back[t] /= back[t].sum()
+        both = ahead * back
+        assert np.allclose(got[a:b], both[:, 1] / both.sum(axis=1), atol=1e-12)
+
+
 def test_toxic_words_are_learnt_from_document_labels(spark):
     rnd = random.Random(3)
     plain, toxic = [f"word{i}" for i in range(300)], ["vile", "nastyone", "nastytwo", "nastyten"]
