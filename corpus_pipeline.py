@@ -14,25 +14,41 @@ from sevora.llm import contamination, near_duplicates, pieces, privacy, toxicity
 from sevora.llm.stages import read_table, written
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` but for those whose id is in ``ids``; columns keep their order."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def keyed(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as ``row``, with its ``text`` and a written key of its own as ``doc_id``.
+
+    Ids may be missing or repeated, so rows are judged and removed by this key.
+    """
+    rows = written(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("row")), "keyed-rows")
+    return rows.select("doc_id", F.col("row.text").alias("text"), "row")
+
+
+def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents of ``rows`` but for those whose key is in ``keys``."""
+    return rows.join(keys.select("doc_id"), "doc_id", "left_anti").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject documents that score as toxic."""
     chain = toxicity.train(docs, read_table(spark, folder, "labels").where(~toxicity.held_out()))
-    return without(docs, toxicity.toxic_spans(docs, chain).where(F.col("score") >= toxicity.THRESHOLD))
+    rows = keyed(docs)
+    return without(rows, toxicity.toxic_spans(rows, chain).where(F.col("score") >= toxicity.THRESHOLD))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    return without(docs, near_duplicates.near_duplicates(docs).where("doc_id <> component_id"))
+    """Keep one document of every group of near copies: one with the smallest id, or any if none has an id."""
+    rows = keyed(docs)
+    groups = near_duplicates.near_duplicates(rows).select("doc_id", "component_id")
+    ids = rows.select("doc_id", F.col("row.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "doc_id"))["doc_id"]
+    kept = groups.join(ids, "doc_id").groupBy("component_id").agg(first.alias("doc_id"))
+    return rows.join(kept.select("doc_id"), "doc_id", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject documents that hold a passage of the benchmark word for word."""
-    return without(docs, contamination.contamination(docs, read_table(spark, folder, "benchmark")).where("n_hit > 0"))
+    rows = keyed(docs)
+    return without(rows, contamination.contamination(rows, read_table(spark, folder, "benchmark")).where("n_hit > 0"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

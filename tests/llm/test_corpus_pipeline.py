@@ -36,6 +36,25 @@ def test_every_stage_takes_effect(spark, corpus):
         assert row.ids == model.encode(text, add_eos=True)
 
 
+def test_rows_that_share_an_id_or_have_none_are_judged_each_by_itself(spark, corpus):
+    folder, texts = corpus
+    question = spark.read.parquet(f"{folder}/benchmark.parquet").where("item_id = 1").first().text
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 300")
+    extra = [(None, texts[0], "toxic", 1), (1, texts[3], "toxic", 1), (None, "a kind word", "clean", 1), (0, texts[4] + " clean", "near", 1),
+             (500, texts[5], "copy", 1), (5, texts[5], "copy", 1), (None, texts[5], "copy", 1), (None, "so " + question, "leak", 1), (2, question, "leak", 1)]
+    more = docs.union(spark.createDataFrame(extra, docs.schema))
+    left = lambda df: sorted((str(r.doc_id), r.text) for r in df.collect())
+    all_rows = left(more)
+    without = lambda *gone: [r for r in all_rows if r[1] not in gone]
+    toxic = {texts[i] for i in range(0, 300, 3)}
+    assert left(corpus_pipeline.drop_toxic(spark, more, folder)) == without(*toxic)
+    assert left(corpus_pipeline.drop_contaminated(spark, more, folder)) == without(question, "so " + question)
+    single = left(corpus_pipeline.drop_near_duplicates(spark, more, folder))
+    assert [r for r in single if r[1] == texts[5]] == [("5", texts[5])]
+    assert [r for r in single if r[1].startswith(texts[4])] == [("0", texts[4] + " clean")]
+    assert ("None", "a kind word") in single
+
+
 def test_stages_keep_columns_and_take_empty_tables(spark, corpus):
     folder, _ = corpus
     docs = spark.read.parquet(f"{folder}/documents.parquet")
