@@ -1,9 +1,10 @@
-"""Personal data: exact formats, and identifiers found by the labels that stand before them.
+"""Personal data: exact formats, and identifiers found by the words around them.
 
-Spans in exact formats (e-mail, IP address, card, phone) are the seeds.  A label
-such as ``phone:`` that mostly stands before seeds of a kind is a pattern for
-that kind; other values behind it gain confidence, and those values raise other
-labels in turn.  Values behind patterns of high confidence are added.
+Spans in exact formats (e-mail, IP address, card, phone) are the seeds.  Words
+such as ``phone:`` or ``call me on`` that mostly stand beside seeds of a kind are
+a pattern for that kind; other values beside them gain confidence, and those
+values raise other patterns in turn.  Values beside patterns of high confidence
+are added.
 """
 
 from __future__ import annotations
@@ -24,13 +25,21 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-#: A label of one or two words before a colon or equals sign, read backwards from the sign.
-LABEL = re.compile(r"([^\W\d_]{1,30}(?:[ \t-][^\W\d_]{1,30})?)[ \t]?$")
-VALUE = re.compile(r"[ \t]*[\"'(]?([A-Za-z0-9@+][^\s\"',;)<>]*(?: [0-9(][0-9().-]*)*)")
+#: A value may be groups of digits, or else a run without spaces, brackets or quotes.
+NUMBER = re.compile(r"\+?[0-9][0-9()./-]*+(?: \(?[0-9][0-9().-]*+)*+(?![^\s\"',;<>()])")
+RUN = re.compile(r"[^\s\"',;<>()]++")
+BREAKS = frozenset(" \t\n\r\v\f\"',;<>()")
+#: Names before a value in the same run, as in ``phone=...``.
+NAMES = re.compile(r"(?:[^\W\d_]{1,30}[:=](?![/:=]))*+")
+TELLING = re.compile("[0-9@]")
+#: A word of a pattern, with the sign that makes it a label.
+WORD = re.compile(r"[^\W_]+(?:[ \t]?[:=])?")
+#: Words of the longest pattern before and after a value, and the characters in which they are looked for.
+BEFORE, AFTER, REACH = 3, 2, 100
 
 ROUNDS = 4
-#: Confidence that a label needs, and how many distinct seeds it must stand before.
-PATTERN_CONFIDENCE, PATTERN_SEEDS = 0.8, 3
+#: Confidence that a pattern needs, and how many distinct values of that confidence must stand beside it.
+PATTERN_CONFIDENCE, PATTERN_VALUES = 0.8, 3
 
 
 def luhn(digits: str) -> bool:
@@ -67,21 +76,39 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def labelled_values(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """Every value behind a label, with the kind of the seed that starts there, if any."""
-    seeds = {s: (k, e) for k, s, e in spans}
-    found = []
-    for sign in re.finditer(r"[:=](?![/:=])", text):
-        label = LABEL.search(text, max(0, sign.start() - 64), sign.start())
-        value = VALUE.match(text, sign.end(), sign.end() + 128) if label else None
-        if value:
-            start, end = value.span(1)
-            kind, end = seeds.get(start, (None, end))
-            if kind is None and any(s < end and start < e for _, s, e in spans):
-                continue
-            found.append({"label": label[1].lower(), "kind": kind, "start": start, "end": end,
-                          "value": text[start:end].rstrip(".").lower()})
-    return found
+def other_values(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
+    """Values outside ``spans`` that have an ``@`` or at least four digits."""
+    at = 0
+    for begin, end in [*sorted((s, e) for _, s, e in spans), (len(text), len(text))]:
+        if at and at < begin and (rest := RUN.match(text, at, begin)):
+            at = rest.end()  # belongs to the span before
+        while at < begin and (sign := TELLING.search(text, at, begin)):
+            start = sign.start()
+            while start > at and text[start - 1] not in BREAKS:
+                start -= 1
+            start = NAMES.match(text, start, begin).end()
+            value = NUMBER.match(text, start, begin) or RUN.match(text, start, begin)
+            if value:
+                found = value[0].rstrip(".:!?(/-)")
+                if "@" in found or sum("0" <= c <= "9" for c in found) >= 4:
+                    yield start, start + len(found)
+            at = max(sign.end(), value.end() if value else 0)
+        at = max(at, end)
+
+
+def patterns_around(text: str, start: int, end: int) -> list[str]:
+    """The words before a value, marked ``<``, and after it, marked ``>``: the nearest one, two and so on."""
+    before = [w.lower() for w in WORD.findall(text, max(0, start - REACH), start)[-BEFORE:]]
+    after = [w.lower() for w in WORD.findall(text, end, end + REACH)[:AFTER]]
+    return ["<" + " ".join(before[-k:]) for k in range(1, len(before) + 1)] + \
+        [">" + " ".join(after[:k]) for k in range(1, len(after) + 1)]
+
+
+def surrounded_values(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
+    """Every seed, and every other value that may be an identifier, with the patterns around it."""
+    return [{"patterns": patterns_around(text, start, end), "kind": kind, "start": start, "end": end,
+             "value": text[start:end].rstrip(".").lower()}
+            for kind, start, end in [*spans, *((None, *v) for v in other_values(text, spans))]]
 
 
 def version(text: str) -> F.Column:
@@ -90,69 +117,67 @@ def version(text: str) -> F.Column:
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``version``, ``base`` spans and ``labelled`` values of every text; null counts as empty."""
+    """``doc_id``, ``version``, ``base`` spans and surrounded ``values`` of every text; null counts as empty."""
     python_ready(docs.sparkSession)
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-    value = pa.list_(pa.struct([("label", pa.string()), ("kind", pa.string()), ("start", pa.int32()),
+    value = pa.list_(pa.struct([("patterns", pa.list_(pa.string())), ("kind", pa.string()), ("start", pa.int32()),
                                 ("end", pa.int32()), ("value", pa.string())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            base, labelled = [], []
+            base, values = [], []
             for text in batch.column(1):
                 text = text.as_py() or ""
                 spans = base_spans(text)
                 base.append([{"kind": k, "start": s, "end": e} for k, s, e in spans])
-                labelled.append(labelled_values(text, spans))
+                values.append(surrounded_values(text, spans))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(base, span), pa.array(labelled, value)],
-                ["doc_id", "version", "base", "labelled"])
+                [batch.column(0), batch.column(2), pa.array(base, span), pa.array(values, value)],
+                ["doc_id", "version", "base", "values"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), version("text")).mapInArrow(run, """
         doc_id long, version long, base array<struct<kind: string, start: int, end: int>>,
-        labelled array<struct<label: string, kind: string, start: int, end: int, value: string>>""")
+        values array<struct<patterns: array<string>, kind: string, start: int, end: int, value: string>>""")
 
 
 def confident_patterns(values: DataFrame) -> DataFrame:
-    """Labels trusted for a kind, from rows of ``label``, ``value`` and the seed's ``kind`` or null.
+    """``pattern``, ``kind`` and ``score`` of trusted patterns, from rows of ``pattern``, ``value`` and the seed's ``kind`` or null.
 
-    A label's score for a kind is the mean score of its distinct values, with one
+    A pattern's score for a kind is the mean score of its distinct values, with one
     value of score zero added; a value that is no seed takes the best score of
-    the labels it stands behind.  Labels that stand before no seeds of a kind in
+    the patterns it stands beside.  Patterns that stand beside no seeds of a kind in
     the first round still enter through values they share with others.
     """
-    pairs = written(values.groupBy("label", "value").agg(F.max("kind").alias("kind")), "label-values")
-    size = pairs.groupBy("label").agg(F.count("*").alias("size"))
+    pairs = written(values.groupBy("pattern", "value").agg(F.max("kind").alias("kind")), "pattern-values")
+    size = pairs.groupBy("pattern").agg(F.count("*").alias("size"))
     seeds = pairs.where("kind is not null").groupBy("value", "kind").agg(F.lit(1.0).alias("score"))
     scores = written(seeds, "value-scores")
+    sure = (F.col("score") >= PATTERN_CONFIDENCE).cast("int")
     for _ in range(ROUNDS):
-        patterns = (pairs.select("label", "value").join(scores, "value").groupBy("label", "kind")
-                    .agg(F.sum("score").alias("total"), F.sum((F.col("score") == 1.0).cast("int")).alias("seeds"))
-                    .join(size, "label").select("label", "kind", "seeds", (F.col("total") / (F.col("size") + 1)).alias("score")))
+        patterns = (pairs.select("pattern", "value").join(scores, "value").groupBy("pattern", "kind")
+                    .agg(F.sum("score").alias("total"), F.sum(sure).alias("sure")).where(F.col("sure") >= PATTERN_VALUES)
+                    .join(size, "pattern").select("pattern", "kind", (F.col("total") / (F.col("size") + 1)).alias("score")))
         patterns = written(patterns, "patterns")
         trusted = patterns.where(F.col("score") >= 0.5 * PATTERN_CONFIDENCE)
-        found = (pairs.where("kind is null").select("label", "value").join(trusted, "label")
+        found = (pairs.where("kind is null").select("pattern", "value").join(trusted, "pattern")
                  .groupBy("value", "kind").agg(F.max("score").alias("score")))
         scores = written(seeds.union(found).groupBy("value", "kind").agg(F.max("score").alias("score")), "value-scores")
-    best = F.max_by("kind", F.struct("score", "kind")).alias("kind")
-    return patterns.where((F.col("score") >= PATTERN_CONFIDENCE) & (F.col("seeds") >= PATTERN_SEEDS)) \
-        .groupBy("label").agg(best)
+    return patterns.where(F.col("score") >= PATTERN_CONFIDENCE)
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
     """Personal data of every text: ``doc_id``, ``version``, ``base`` and ``found`` spans.
 
     ``found`` holds the spans that patterns add.  A value counts when it has an
-    ``@`` or at least four digits, so words behind a trusted label stay.  Documents
+    ``@`` or at least four digits, so words beside a trusted pattern stay.  Documents
     that repeat an id, or have none, are told apart by their text.
     """
     scanned = written(scan(docs), "personal-data")
-    values = scanned.select("doc_id", "version", F.inline("labelled"))
-    patterns = confident_patterns(values)
-    telling = F.col("value").contains("@") | (F.regexp_count("value", F.lit("[0-9]")) >= 4)
-    added = (values.where(F.col("kind").isNull() & telling).drop("kind").join(patterns, "label")
-             .groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of"))
-             .agg(F.collect_set(F.struct("kind", "start", "end")).alias("found")))
+    values = scanned.select("doc_id", "version", F.inline("values")).withColumn("pattern", F.explode("patterns")).drop("patterns")
+    added = (values.where("kind is null").drop("kind").join(confident_patterns(values), "pattern")
+             .groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of"), "start", "end")
+             .agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
+             .groupBy("id", "of").agg(F.collect_set(F.struct("kind", "start", "end")).alias("found")))
     own = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of"))
     return scanned.join(added, own, "left").select(
         "doc_id", "version", "base", F.coalesce("found", F.array().cast("array<struct<kind: string, start: int, end: int>>")).alias("found"))

@@ -110,6 +110,18 @@ def test_labels_before_seeds_find_other_identifiers(spark):
     assert {r.text for r in masked} == {"x\nhotline: <phone>\nnote: 222 555 0198", None}
 
 
+def test_words_around_seeds_find_other_identifiers(spark):
+    # Made-up numbers in running text, behind a label that no full number has, and one long value.
+    rows = [(i, f"item{i} please call me on +1 (222) 555-01{i:02d} after{i} six") for i in range(40)]
+    rows += [(100 + i, f"n{i} so call me on 0171 555 02{i:02d}. Bye{i}") for i in range(20)]
+    rows += [(200 + i, f"Fernruf: 0171 555 02{i:02d}") for i in range(20)] + [(300, "Fernruf: 0171 999 8877")]
+    rows += [(301, "call me on 1234" + "x" * 300 + " or never"), (302, "built in 1987 by 2000 people")]
+    got = {r.doc_id: r.text for r in privacy.masked(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[107] == "n7 so call me on <phone>. Bye7"
+    assert got[205] == got[300] == "Fernruf: <phone>"
+    assert got[301] == "call me on <phone> or never" and got[302] == rows[-1][1]
+
+
 def test_texts_that_share_an_id_are_masked_each_by_itself(spark):
     # Made-up addresses; the other columns are named like those that masking works with.
     rows = [(1, "ask a@b.example", "x", 7), (1, "no address here", "y", 8), (None, "or c@d.example now", None, None), (None, None, "z", 9)]
