@@ -1,13 +1,15 @@
 """Main text of web pages by two passes of block rules.
 
 The first pass decides blocks by where they stand, how many of their words are
-links, how many are stop words and how long they are.  Short blocks that it
+links, how many are stop words and how long they are.  Names of elements are
+evidence only: they mark no more than a part of a page's text.  Short blocks that it
 can't decide take the label of the nearest decided block of their article.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -41,24 +43,43 @@ HINTS = frozenset("ad ads advert adverts advertisement advertising sponsor spons
                   "subscription login signup".split())
 ROOTS = frozenset("article main".split())
 
+#: Letters of scripts that put no spaces between words; two of them count as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+
 LINK_SHARE, STOP_SHARE, SHORT_WORDS = 0.5, 0.15, 12
+#: Hints that leave less than this share of the words are void.
+LEFT_SHARE = 0.1
+
+
+def length(text: str) -> int:
+    """Words of a text."""
+    return len(text.split()) + (0 if text.isascii() else len(UNSPACED.findall(text)) // 2)
 
 
 @dataclass
 class Block:
     article: int
     outside: bool
+    #: Elements with hints, around the block's article and within it.
+    around: tuple[int, ...] = ()
+    within: tuple[int, ...] = ()
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
+    def running(self) -> int:
+        """Words of a block that is long and has few links, else 0."""
+        size = 0 if self.outside else length("".join(self.parts))
+        return size if size >= SHORT_WORDS and self.linked <= LINK_SHARE * size else 0
+
     def label(self) -> bool | None:
         """True for main text, False for the rest, None when undecided."""
-        words = "".join(self.parts).split()
         if self.outside:
             return False
-        if self.linked > LINK_SHARE * len(words):
-            return None if self.article and len(words) >= SHORT_WORDS else False
-        if len(words) < SHORT_WORDS:
+        text = "".join(self.parts)
+        words, size = text.split(), length(text)
+        if self.linked > LINK_SHARE * size:
+            return None if self.article and size >= SHORT_WORDS else False
+        if size < SHORT_WORDS:
             return None
         stop = sum(w.strip(".,;:!?").lower() in STOP_WORDS for w in words)
         return True if stop >= STOP_SHARE * len(words) else None
@@ -69,8 +90,8 @@ class Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []
-        self.articles = self.links = 0
+        self.open: list[tuple[str, int, bool, tuple[int, ...], tuple[int, ...]]] = []
+        self.articles = self.links = self.hints = 0
         self.blocks: list[Block] = []
         self.fresh = True
 
@@ -80,15 +101,18 @@ class Blocks(HTMLParser):
             self.links += 1
         elif tag not in VOID and (tag in BLOCKS or tag in OUTSIDE) and tag not in ("p", "li", "dt", "dd", "td", "th", "tr") or \
                 tag not in VOID and any(k in ("class", "id", "role", "hidden") for k, _ in attrs):
-            _, article, outside = self.open[-1] if self.open else ("", 0, False)
+            _, article, outside, around, within = self.open[-1] if self.open else ("", 0, False, (), ())
             named = {w for k, v in attrs if k in ("class", "id", "role") for w in re.findall("[a-z]+", (v or "").lower())}
             if tag in ROOTS:
                 self.articles += 1
                 article = self.articles
+                around, within = around + within, ()
             elif tag not in ("html", "body"):
-                outside |= tag in OUTSIDE or bool(named & HINTS) or any(k == "hidden" for k, _ in attrs) \
-                    or tag == "header" and not article
-            self.open.append((tag, article, outside))
+                outside |= tag in OUTSIDE or any(k == "hidden" for k, _ in attrs) or tag == "header" and not article
+                if named & HINTS:
+                    self.hints += 1
+                    within += (self.hints,)
+            self.open.append((tag, article, outside, around, within))
 
     def handle_endtag(self, tag: str) -> None:
         self.fresh |= tag in BLOCKS
@@ -102,12 +126,42 @@ class Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.fresh and data.strip():
-            _, article, outside = self.open[-1] if self.open else ("", 0, False)
-            self.blocks.append(Block(article, outside))
+            _, article, outside, around, within = self.open[-1] if self.open else ("", 0, False, (), ())
+            self.blocks.append(Block(article, outside, around, within))
             self.fresh = False
         if not self.fresh:
             self.blocks[-1].parts.append(data)
-            self.blocks[-1].linked += len(data.split()) if self.links else 0
+            self.blocks[-1].linked += length(data) if self.links else 0
+
+
+def apply_hints(blocks: list[Block]) -> None:
+    """Mark blocks in elements with hints as outside, unless that takes nearly all words that aren't links.
+
+    An article clears the hints around it when no other article has text without them.
+    """
+    if not any(b.around or b.within for b in blocks):
+        return
+    sizes = [0 if b.outside else max(0, length("".join(b.parts)) - b.linked) for b in blocks]
+    in_articles = sum(n for b, n in zip(blocks, sizes) if b.article and not b.within)
+    if sum(n for b, n in zip(blocks, sizes) if b.article and not b.within and not b.around) < LEFT_SHARE * in_articles:
+        for b in blocks:
+            b.around = ()
+    if in_articles:
+        sizes = [n if b.article else 0 for b, n in zip(blocks, sizes)]
+    inside = Counter()
+    for b, n in zip(blocks, sizes):
+        inside.update({hint: n for hint in b.around + b.within})
+    most = (1 - LEFT_SHARE) * sum(sizes)
+    for b in blocks:
+        b.outside |= any(inside[hint] <= most for hint in b.around + b.within)
+
+
+def first_labels(blocks: list[Block]) -> list[bool | None]:
+    """Labels by the rules for single blocks; where stop words decide less text than they leave open, length decides."""
+    labels = [b.label() for b in blocks]
+    sizes = [b.running() if label is not False else 0 for b, label in zip(blocks, labels)]
+    known = sum(n for n, label in zip(sizes, labels) if label)
+    return [True if n else label for n, label in zip(sizes, labels)] if 2 * known < sum(sizes) else labels
 
 
 def main_text(html: str) -> str:
@@ -116,7 +170,8 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     blocks = parser.blocks
-    labels = [b.label() for b in blocks]
+    apply_hints(blocks)
+    labels = first_labels(blocks)
     before: list[tuple[int, bool] | None] = []
     for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
         near: dict[int, tuple[int, bool]] = {}

@@ -73,6 +73,21 @@ def test_main_text_leaves_the_frame_out():
     assert articles.main_text(plain) == f"{body} Yes."
 
 
+def test_hints_around_the_whole_text_are_void():
+    body = "The main story of the day is that it was told in full to all of us by the people who were there."
+    aside = f"<div class=comments><p>{body}</p></div>"
+    assert articles.main_text(f"<div class='layout no-sidebar'><article><p>{body}</p>{aside}</article></div>{aside}") == body
+    assert articles.main_text(f"<div class='layout no-sidebar'>{f'<p>{body}</p>' * 3}{aside}</div>") == " ".join([body] * 3)
+    assert articles.main_text(f"<article>{body}</article><div class=related><article>{body}</article></div>") == body
+
+
+@pytest.mark.parametrize("body", [
+    "Wczoraj wieczorem mieszkańcy miasta spotkali się przed ratuszem, aby wspólnie świętować otwarcie nowego mostu nad rzeką.",
+    "昨日の夕方、市民は新しい橋の開通を祝うために市役所の前に集まりました。"])
+def test_length_decides_in_other_languages(body):
+    assert articles.main_text(f"<nav>Menu</nav><div><p>{body}</p></div><div><a href=x>{body}</a></div><footer>x</footer>") == body
+
+
 def test_pages_without_html_keep_their_row(spark):
     got = articles.extract(spark.createDataFrame([(1, None, None)], "page_id long, url string, html string")).collect()
     assert got[0].text == ""
