@@ -106,6 +106,21 @@ def test_licence_rules_read_sentences_in_order():
     assert licenses.sentence_ids("A licence to print money.") == []
 
 
+@pytest.mark.parametrize("text, expected", [
+    ("SPDX-License-Identifier: MIT OR Apache-2.0", ["MIT", "Apache-2.0"]),
+    ("// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) AND BSD-3-Clause\n// SPDX-License-Identifier: ISC\nor so",
+     ["GPL-2.0-only WITH Linux-syscall-note", "BSD-3-Clause", "ISC"]),
+    ("Under the MIT License or the GNU General Public License, version 2.", ["MIT", "GPL-2"]),
+    ("Licensed under the Apache License 2.0 or the GNU General Public License, or the Mozilla Public License 2.0.",
+     ["Apache-2.0", "GPL-any", "MPL-2.0"]),
+    ("the GNU General Public License as published by the Free Software Foundation; either version 3 of the License", ["GPL-3"]),
+    ("Under version 2.1 of the GNU Lesser General Public License, GPLv3 or the 3-clause BSD license.", ["LGPL-2.1", "GPL-3", "BSD-3-Clause"]),
+    ("GNU General Public License v3 and the terms of the Mozilla Public License, v. 2.0.", ["GPL-3", "MPL-2.0"]),
+    ("We permit the licence of 2 cars.", [])])
+def test_every_licence_of_a_sentence_is_read(text, expected):
+    assert licenses.licenses_of(licenses.sentence_ids(text)) == (expected, [])
+
+
 def test_personal_data_formats():
     # Made-up addresses and numbers.
     text = "é a.b@c.example, 10.0.0.255 10.0.0.256, 4111 1111 1111 1111, +1 (222) 555-0100. x@y 1.2.3 4111 1111 1111 1112"
