@@ -69,10 +69,11 @@ class Words:
     """The words of a batch of texts as one flat Arrow array.
 
     ``flat`` holds all words in order, ``starts`` (one longer than the batch) the
-    index of each text's first word.  A null text has no words.
+    index of each text's first word.  A null text has no words.  ``piece`` numbers the
+    pieces that ``breaks``, a part of the separators, and the ends of texts cut.
     """
 
-    def __init__(self, texts: pa.Array, separators: bytes, fold_case: bool = False):
+    def __init__(self, texts: pa.Array, separators: bytes, fold_case: bool = False, breaks: bytes = b""):
         if isinstance(texts, pa.ChunkedArray):
             texts = texts.combine_chunks()
         texts = texts.cast(pa.large_string()).fill_null("")
@@ -99,6 +100,10 @@ class Words:
             len(begins), pa.py_buffer(offsets), pa.py_buffer(letters))
         self.starts = np.searchsorted(begins, bounds)
         self.counts = np.diff(self.starts)
+        if breaks:
+            ends = np.zeros(256, bool)
+            ends[list(breaks)] = True
+            self.piece = np.cumsum(ends[data])[begins] + np.repeat(np.arange(len(self.counts)), self.counts)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, the same in every process."""
