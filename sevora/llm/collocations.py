@@ -24,7 +24,9 @@ BLANKS, BREAKS = b"\x20\x09", b".,;:!?\x0a\x0b\x0c\x0d"
 #: Places whose phrases are packed together, and bytes of text whose phrases make a hash partition.
 PLACES, PARTITION_BYTES = 1_000_000, 16_000_000
 
-PACKS = "lang string, part int, phrases binary, counts binary"
+PACKS = "lang string, part int, phrases binary, counts binary, mass long"
+#: A number for each byte, and the base of the running sums over them.
+SCRAMBLED, BASE = mixed(np.arange(1, 257, dtype=np.uint64)), np.uint64(0x9E3779B97F4A7C15)
 
 
 def packed_phrases(texts: pa.Array, lang: str, parts: int, longest: int) -> Iterator[pa.RecordBatch]:
@@ -41,10 +43,10 @@ def packed_phrases(texts: pa.Array, lang: str, parts: int, longest: int) -> Iter
             start = start[piece[start] == piece[start + size - 1]]
             # a phrase is the number of its first words and its last word
             key = codes[start] if size == 1 else number[start] * len(terms) + codes[start + size - 1]
-            found, first, count = np.unique(key, return_index=True, return_counts=True)
+            found, first, back, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
             if size < longest:
                 number = np.zeros(len(flat), np.int64)
-                number[start] = np.searchsorted(found, key)
+                number[start] = back
             own = [codes[start[first] + k] for k in range(size)]
             mark = np.zeros(len(found), np.uint64)
             for code in own:
@@ -56,11 +58,13 @@ def packed_phrases(texts: pa.Array, lang: str, parts: int, longest: int) -> Iter
         order = np.argsort(part, kind="stable")
         text, count = pa.concat_arrays(phrases).take(pa.array(order)), np.concatenate(counts)[order]
         cuts = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
-        rows = [(int(part[order[a]]), pack(text.slice(a, b - a)), pa.compress(count[a:b].astype(np.uint32).tobytes(), "zstd", asbytes=True))
+        rows = [(int(part[order[a]]), pack(text.slice(a, b - a)), pa.compress(count[a:b].astype(np.uint32).tobytes(), "zstd", asbytes=True),
+                 int(count[a:b].sum()))
                 for a, b in zip(cuts, cuts[1:])]
         yield pa.RecordBatch.from_arrays([
             pa.array([lang] * len(rows)), pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary()),
-            pa.array([r[2] for r in rows], pa.binary())], ["lang", "part", "phrases", "counts"])
+            pa.array([r[2] for r in rows], pa.binary()), pa.array([r[3] for r in rows], pa.int64())],
+            ["lang", "part", "phrases", "counts", "mass"])
 
 
 def pack(phrases: pa.Array) -> bytes:
@@ -78,19 +82,46 @@ def unpack(phrases: bytes, counts: bytes) -> tuple[pa.Array, np.ndarray]:
     return split, np.frombuffer(pa.decompress(counts, 4 * len(split), "zstd", asbytes=True), np.uint32).astype(np.int64)
 
 
+def line_hashes(phrases: pa.Array) -> np.ndarray:
+    """A hash of every phrase, from running sums over all their bytes."""
+    bounds = np.frombuffer(phrases.buffers()[1], np.int64 if pa.types.is_large_string(phrases.type) else np.int32)
+    bounds = bounds[phrases.offset:phrases.offset + len(phrases) + 1]
+    data = np.frombuffer(phrases.buffers()[2], np.uint8)[bounds[0]:bounds[-1]]
+    powers = np.full(len(data) + 1, BASE)
+    powers[0] = 1
+    np.cumprod(powers, out=powers)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(SCRAMBLED[data] * powers[:-1], out=sums[1:])
+    ends = bounds - bounds[0]
+    # dividing by the power of its start makes equal phrases equal wherever they stand
+    back = np.full(len(data) + 1, np.uint64(pow(int(BASE), -1, 1 << 64)))
+    back[0] = 1
+    return mixed((sums[ends[1:]] - sums[ends[:-1]]) * np.cumprod(back)[ends[:-1]])
+
+
 class Summary:
     """Misra-Gries counters of hashed phrases; summaries merge by adding their counters.
 
-    A phrase loses at most ``mass / (capacity + 1)`` of its count.
+    A phrase loses at most ``mass / (capacity + 1)`` of its count.  Additions wait until
+    there are as many as counters.
     """
 
     def __init__(self, capacity: int):
         self.capacity = capacity
         self.keys, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-
-    def merge(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        self.keys, back = np.unique(np.concatenate([self.keys, keys]), return_inverse=True)
-        self.counts = np.bincount(back, np.concatenate([self.counts, counts]), len(self.keys)).astype(np.int64)
+        self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.waiting.append((keys, counts))
+        if sum(len(k) for k, _ in self.waiting) > self.capacity:
+            self.settle()
+
+    def settle(self) -> None:
+        """Merge what waits, then lower all counters until no more than the capacity are left."""
+        keys, counts = map(np.concatenate, zip((self.keys, self.counts), *self.waiting))
+        self.waiting = []
+        self.keys, back = np.unique(keys, return_inverse=True)
+        self.counts = np.bincount(back, counts, len(self.keys)).astype(np.int64)
         if len(self.keys) > self.capacity:
             place = len(self.keys) - self.capacity - 1
             self.counts -= np.partition(self.counts, place)[place]
@@ -119,14 +150,17 @@ def frequent_phrases(docs: DataFrame, least: int = MIN_COUNT, longest: int = MAX
     def count(table: pa.Table) -> pa.Table:
         lang = table.column("lang")[0]
         packs = list(zip(table.column("phrases").to_pylist(), table.column("counts").to_pylist()))
-        mass = sum(int(unpack(*p)[1].sum()) for p in packs)
-        summary = Summary(mass // least + 1)
-        for phrases, counts in map(unpack, *zip(*packs)):
-            summary.merge(pd.util.hash_array(phrases.to_numpy(zero_copy_only=False), categorize=False), counts)
+        summary = Summary(sum(table.column("mass").to_pylist()) // least + 1)
+        hashes = []
+        for phrases, counts in (unpack(*p) for p in packs):
+            hashes.append(line_hashes(phrases))
+            summary.add(hashes[-1], counts)
+        summary.settle()
         found, words = [], 0
-        for phrases, counts in map(unpack, *zip(*packs)):
+        for keys, (phrases, counts) in zip(hashes, (unpack(*p) for p in packs)):
             words += int(counts[~pc.match_substring(phrases, " ").to_numpy(zero_copy_only=False)].sum())
-            stays = np.isin(pd.util.hash_array(phrases.to_numpy(zero_copy_only=False), categorize=False), summary.keys)
+            at = np.minimum(np.searchsorted(summary.keys, keys), max(0, len(summary.keys) - 1))
+            stays = summary.keys[at] == keys if len(summary.keys) else np.zeros(len(keys), bool)
             found.append(pa.table({"phrase": phrases.filter(pa.array(stays)), "n": counts[stays]}))
         exact = pa.concat_tables(found).group_by("phrase").aggregate([("n", "sum")])
         exact = exact.filter(pc.greater_equal(exact["n_sum"], least))

@@ -93,17 +93,18 @@ class Words:
         cuts = bounds[:-1][bounds[:-1] < len(data)]
         first[cuts] = inside[cuts]  # a text's first word starts anew
         begins = np.flatnonzero(first)
-        kept = np.concatenate([[0], np.cumsum(inside)])
-        letters = data[inside]
-        offsets = np.append(kept[begins], len(letters)).astype(np.int64)
+        last = inside.copy()
+        last[:-1] &= ~inside[1:] | first[1:]
+        offsets = np.zeros(len(begins) + 1, np.int64)
+        np.cumsum(np.flatnonzero(last) - begins + 1, out=offsets[1:])
         self.flat = pa.LargeStringArray.from_buffers(
-            len(begins), pa.py_buffer(offsets), pa.py_buffer(letters))
+            len(begins), pa.py_buffer(offsets), pa.py_buffer(data[inside]))
         self.starts = np.searchsorted(begins, bounds)
         self.counts = np.diff(self.starts)
         if breaks:
             ends = np.zeros(256, bool)
             ends[list(breaks)] = True
-            self.piece = np.cumsum(ends[data])[begins] + np.repeat(np.arange(len(self.counts)), self.counts)
+            self.piece = np.searchsorted(np.flatnonzero(ends[data]), begins) + np.repeat(np.arange(len(self.counts)), self.counts)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, the same in every process."""

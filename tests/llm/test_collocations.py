@@ -68,8 +68,9 @@ def test_a_summary_keeps_whatever_reaches_the_threshold():
     rng.shuffle(stream)
     summary = collocations.Summary(len(stream) // 10 + 1)
     for part in np.array_split(stream, 13):
-        summary.merge(*np.unique(part, return_counts=True))
+        summary.add(*np.unique(part, return_counts=True))
         assert len(summary.keys) <= summary.capacity
+    summary.settle()
     assert set(range(30)) <= set(summary.keys.tolist())
 
 
