@@ -41,7 +41,16 @@ HINTS = frozenset("ad ads advert adverts advertisement advertising sponsor spons
                   "menu nav navbar navigation navigation breadcrumb breadcrumbs pagination pager masthead header footer "
                   "copyright contentinfo complementary search share sharing social related recommended newsletter subscribe "
                   "subscription login signup".split())
+#: Words that may stand beside those in a compound name; with any other word the name says something else.
+BESIDE = frozenset("site page main top bottom left right inner outer box bar block area list item items wrapper wrap container section "
+                   "content text links link icon icons button buttons area zone slot unit form thread count entry post article story "
+                   "global primary secondary fixed sticky mobile desktop js is has".split())
+#: A header of one of these is the title of a text.
+TITLED = frozenset("entry post article story content text".split())
 ROOTS = frozenset("article main".split())
+#: Elements whose start ends an open one of the given kinds, if its end tag was left out.
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+LISTS = frozenset("ul ol menu dl table".split())
 
 #: Letters of scripts that put no spaces between words; two of them count as a word.
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
@@ -56,6 +65,15 @@ def length(text: str) -> int:
     return len(text.split()) + (0 if text.isascii() else len(UNSPACED.findall(text)) // 2)
 
 
+def hinted(names: str) -> bool:
+    """Whether a class, id or role says that an element stands beside the article."""
+    for name in re.findall("[a-z]+(?:[-_][a-z]+)*", names.lower()):
+        parts = set(re.split("[-_]", name))
+        if parts & HINTS and parts <= HINTS | BESIDE and not (parts & TITLED and "header" in parts):
+            return True
+    return False
+
+
 @dataclass
 class Block:
     article: int
@@ -95,21 +113,36 @@ class Blocks(HTMLParser):
         self.blocks: list[Block] = []
         self.fresh = True
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>``, which is a comment in a page, up to the next bracket."""
+        return self.rawdata.find(">", i) + 1 or -1
+
+    def end_open(self, tag: str) -> None:
+        """End the paragraph, list item or cell that the start of ``tag`` ends."""
+        for i in range(len(self.open) - 1, -1, -1):
+            name = self.open[i][0]
+            if name == "p" or name in ENDS.get(tag, ()):
+                del self.open[i:]
+            elif name in LISTS or name in BLOCKS and tag not in ENDS:
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.fresh |= tag in BLOCKS
+        if tag in BLOCKS and tag != "br" and self.open:
+            self.end_open(tag)
         if tag == "a":
             self.links += 1
         elif tag not in VOID and (tag in BLOCKS or tag in OUTSIDE) and tag not in ("p", "li", "dt", "dd", "td", "th", "tr") or \
                 tag not in VOID and any(k in ("class", "id", "role", "hidden") for k, _ in attrs):
             _, article, outside, around, within = self.open[-1] if self.open else ("", 0, False, (), ())
-            named = {w for k, v in attrs if k in ("class", "id", "role") for w in re.findall("[a-z]+", (v or "").lower())}
+            named = any(k in ("class", "id", "role") and hinted(v or "") for k, v in attrs)
             if tag in ROOTS:
                 self.articles += 1
                 article = self.articles
                 around, within = around + within, ()
             elif tag not in ("html", "body"):
                 outside |= tag in OUTSIDE or any(k == "hidden" for k, _ in attrs) or tag == "header" and not article
-                if named & HINTS:
+                if named:
                     self.hints += 1
                     within += (self.hints,)
             self.open.append((tag, article, outside, around, within))

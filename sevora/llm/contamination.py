@@ -27,7 +27,7 @@ SLOP = 1
 SEGMENT_WORDS = 400_000
 #: Test phrases that are sent to the segments at once; more of them take more rounds.
 PHRASES = 200_000
-#: Places between two texts of a segment, so that no phrase crosses them.
+#: Places before every text of a segment, so that no phrase crosses two or starts before the first.
 GAP = 2 * WINDOW
 
 INDEX = """doc_ids array<long>, doc_keys array<long>, doc_starts array<int>, doc_words array<int>,
@@ -56,8 +56,9 @@ def index_texts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in segments(batch.column(1)):
                 words = Words(batch.column(1)[part], PUNCTUATION, fold_case=True)
-                starts = (words.starts[:-1] + GAP * np.arange(len(words.counts))).astype(np.int32)
-                place = (np.arange(len(words.flat)) + np.repeat(GAP * np.arange(len(words.counts)), words.counts)).astype(np.int32)
+                gaps = GAP * np.arange(1, len(words.counts) + 1)
+                starts = (words.starts[:-1] + gaps).astype(np.int32)
+                place = (np.arange(len(words.flat)) + np.repeat(gaps, words.counts)).astype(np.int32)
                 coded = words.flat.dictionary_encode()
                 codes = coded.indices.to_numpy()
                 order = np.argsort(codes, kind="stable")
@@ -77,12 +78,13 @@ def index_texts(docs: DataFrame) -> DataFrame:
 class Phrases:
     """Distinct test windows as rows of term numbers, and the items that hold them."""
 
-    def __init__(self, ids: list[int], texts: list[str | None], width: int = WINDOW):
+    def __init__(self, ids: list[int | None], texts: list[str | None], width: int = WINDOW):
+        self.ids = pa.array(ids, pa.int64())
         words = Words(pa.array(texts, pa.large_string()), PUNCTUATION, fold_case=True)
         coded = words.flat.dictionary_encode()
         self.terms, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
         rows, sizes, owners = [], [], []
-        for item, a, b in zip(ids, words.starts, words.starts[1:]):
+        for item, (a, b) in enumerate(zip(words.starts, words.starts[1:])):
             if b > a:
                 size = min(width, b - a)
                 own = np.full((b - a - size + 1, width), -1)
@@ -94,7 +96,7 @@ class Phrases:
         self.rows, which = np.unique(table, axis=0, return_inverse=True)
         self.sizes = np.zeros(len(self.rows), np.int64)
         self.sizes[which.ravel()] = np.concatenate(sizes) if sizes else 0
-        self.owners = pd.DataFrame({"phrase": which.ravel(), "item_id": np.concatenate(owners) if owners else []}) \
+        self.owners = pd.DataFrame({"phrase": which.ravel(), "item": np.concatenate(owners) if owners else []}) \
             .drop_duplicates()
 
     def find(self, terms: pa.Array, term_starts: np.ndarray, places: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +125,7 @@ class Phrases:
         keys = np.repeat(np.arange(len(term_starts) - 1), np.diff(term_starts)) * span + places
         for k in range(self.rows.shape[1]):
             offset = rarest[phrase, k]
-            wanted = local[phrase, offset] * span + np.maximum(start + offset, 0)
+            wanted = local[phrase, offset] * span + start + offset
             near = np.searchsorted(keys, wanted - slop)
             hit = keys[np.minimum(near, len(keys) - 1)] if len(keys) else wanted
             ok = ~filled[phrase, offset] | (near < len(keys)) & (hit <= wanted + slop) & (hit >= local[phrase, offset] * span)
@@ -137,7 +139,7 @@ def search(index: DataFrame, items: DataFrame, width: int = WINDOW, slop: int =
     Every window of ``width`` words of an item is a phrase, and an item of fewer
     words is one phrase.  Returns ``doc_key``, ``item_id``, ``exact`` and the covered
     words ``start`` to ``end``: exact rows hold the phrases word for word, the others
-    hold each word within ``slop`` places.  Items are sent to the index in rounds of
+    hold each word within ``slop`` places.  Items without an id are found too.  Items are sent to the index in rounds of
     ``PHRASES`` phrases at most, unless one item has more.
     """
     python_ready(index.sparkSession)
@@ -149,6 +151,7 @@ def search(index: DataFrame, items: DataFrame, width: int = WINDOW, slop: int =
                     yield matches(phrases, *(batch.column(c)[i].values for c in range(6)), slop)
 
         part = index.select("doc_keys", "doc_starts", "doc_words", "terms", "term_starts", "places").mapInArrow(run, MATCHES)
+        part = written(part, "benchmark-hits")  # so that the phrases of one round at a time are held
         found = part if found is None else found.union(part)
     return found if found is not None else index.sparkSession.createDataFrame([], MATCHES)
 
@@ -175,17 +178,17 @@ def matches(phrases: Phrases, doc_keys: pa.Array, doc_starts: pa.Array, doc_word
     for exact, off in ((True, 0), (False, slop))[:1 + (slop > 0)]:
         phrase, start = phrases.find(terms, term_starts.to_numpy().astype(np.int64), places.to_numpy(), off)
         hits = pd.DataFrame({"phrase": phrase, "start": start, "end": start + phrases.sizes[phrase]})
-        hits = hits.merge(phrases.owners, on="phrase").sort_values(["item_id", "start"])
+        hits = hits.merge(phrases.owners, on="phrase").sort_values(["item", "start"])
         doc = np.searchsorted(starts, hits.start + off, side="right") - 1
-        hits["doc"], reach = doc, hits.groupby(["item_id"]).end.cummax()
-        new = (hits.item_id.diff() != 0) | (hits.doc.diff() != 0) | (hits.start > reach.shift(fill_value=-1))
-        run = hits.groupby(new.cumsum().to_numpy()).agg(doc=("doc", "first"), item_id=("item_id", "first"),
+        hits["doc"], reach = doc, hits.groupby(["item"]).end.cummax()
+        new = (hits.item.diff() != 0) | (hits.doc.diff() != 0) | (hits.start > reach.shift(fill_value=-1))
+        run = hits.groupby(new.cumsum().to_numpy()).agg(doc=("doc", "first"), item=("item", "first"),
                                                       start=("start", "min"), end=("end", "max"))
         tables.append(run.assign(exact=exact))
     run = pd.concat(tables)
     at = run.doc.to_numpy().astype(np.int64)
     return pa.RecordBatch.from_arrays([
-        doc_keys.take(pa.array(at)), pa.array(run.item_id, pa.int64()), pa.array(run.exact, pa.bool_()),
+        doc_keys.take(pa.array(at)), phrases.ids.take(pa.array(run.item.to_numpy().astype(np.int64))), pa.array(run.exact, pa.bool_()),
         pa.array(np.maximum(run.start.to_numpy() - starts[at], 0).astype(np.int32)),
         pa.array(np.minimum(run.end.to_numpy() - starts[at], counts[at]).astype(np.int32))],
         ["doc_key", "item_id", "exact", "start", "end"])
@@ -199,7 +202,7 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     that repeat an id or have none.
     """
     index = index_texts(docs)
-    found = written(search(index, items), "benchmark-hits")
+    found = search(index, items)
     exact = found.where("exact")
     runs = exact.groupBy("doc_key").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("runs"),

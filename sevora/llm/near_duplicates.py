@@ -146,7 +146,8 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, width: int, threshold: f
         .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(tasks))).otherwise(
         F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")))
-    members = dealt.select(F.col("node").alias("doc_id"), "root", task.alias("task"))
+    # written, so that Spark knows its size: texts stay where they are if it is small enough to broadcast
+    members = written(dealt.select(F.col("node").alias("doc_id"), "root", task.alias("task")), "candidate-members")
 
     def run(table: pa.Table) -> pa.Table:
         roots = table.column("root").to_numpy()

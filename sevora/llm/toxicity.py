@@ -33,6 +33,8 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Chance at which a feature may stand in toxic documents only.
 CHANCE = 1e-5
 STEPS, RATE, DECAY = 40, 0.5, 1e-4
+#: Texts that are scored at once.
+TEXTS = 1000
 
 
 def features(word: str) -> list[str]:
@@ -193,6 +195,21 @@ def train(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> Chain:
     return fit(rows.text.tolist(), rows.toxic.astype(int).tolist())
 
 
+def word_marginals(chain: Chain, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every text's score, the marginals of all words, and where each text's words start."""
+    words = Words(texts, PUNCTUATION, fold_case=True)
+    scores, tokens = np.zeros(len(texts)), np.zeros(len(words.flat))
+    if len(tokens):
+        coded = words.flat.dictionary_encode()
+        odds = chain.token_odds(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        index, filled, number = parts_of(words.starts)
+        placed = np.where(filled, odds[np.minimum(index, len(odds) - 1)], 1.0)
+        tokens[index[filled]] = chain.marginals(placed, number)[filled]
+        some = words.counts > 0
+        scores[some] = np.maximum.reduceat(tokens, words.starts[:-1][some])
+    return scores, tokens, words.starts
+
+
 def toxic_spans(docs: DataFrame, chain: Chain) -> DataFrame:
     """``doc_id``, ``score`` and toxic ``spans`` of every text.
 
@@ -215,22 +232,11 @@ def toxic_spans(docs: DataFrame, chain: Chain) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                words = Words(batch.column(1), PUNCTUATION, fold_case=True)
-                scores, spans = np.zeros(batch.num_rows), [[] for _ in range(batch.num_rows)]
-                if len(words.flat):
-                    coded = words.flat.dictionary_encode()
-                    odds = chain.token_odds(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
-                    index, filled, number = parts_of(words.starts)
-                    placed = np.where(filled, odds[np.minimum(index, len(odds) - 1)], 1.0)
-                    tokens = np.zeros(len(odds))
-                    tokens[index[filled]] = chain.marginals(placed, number)[filled]
-                    some = words.counts > 0
-                    scores[some] = np.maximum.reduceat(tokens, words.starts[:-1][some])
-                    for i in np.flatnonzero(scores >= 0.5):
-                        own = tokens[words.starts[i]:words.starts[i + 1]] >= 0.5
-                        spans[i] = spans_of(batch.column(1)[int(i)].as_py(), own)
+            for at in range(0, whole.num_rows, TEXTS):
+                batch = whole.slice(at, TEXTS)
+                scores, tokens, starts = word_marginals(chain, batch.column(1))
+                spans = [spans_of(batch.column(1)[i].as_py(), tokens[starts[i]:starts[i + 1]] >= 0.5) if score >= 0.5 else []
+                         for i, score in enumerate(scores)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), pa.array(spans, span)],
                                                  ["doc_id", "score", "spans"])
 
@@ -238,6 +244,16 @@ def toxic_spans(docs: DataFrame, chain: Chain) -> DataFrame:
         run, "doc_id long, score double, spans array<struct<start: int, end: int>>")
 
 
+def without_toxic(docs: DataFrame, chain: Chain) -> DataFrame:
+    """The rows of ``docs`` that score below ``THRESHOLD``; only texts leave the JVM."""
+    python_ready(docs.sparkSession)
+
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([word_marginals(chain, texts.slice(at, TEXTS))[0] for at in range(0, len(texts), TEXTS)] or [[]]), pa.float64())
+
+    return docs.where(F.arrow_udf(score, "double")(F.col("text").cast("string")) < THRESHOLD)
+
+
 def held_out() -> F.Column:
     """Every third document, by checksum of its id, is never learnt from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1

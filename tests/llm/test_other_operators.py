@@ -81,6 +81,18 @@ def test_hints_around_the_whole_text_are_void():
     assert articles.main_text(f"<article>{body}</article><div class=related><article>{body}</article></div>") == body
 
 
+@pytest.mark.parametrize("page, expected", [
+    ("<article><p>{0}</p><![foo[ x ]]><p>{0}</p></article>", "{0} ]]> {0}"),
+    ("<article><p class=ad>Buy now<p>{0}<p>{0}</article>", "{0} {0}"),
+    ("<div><p class=ad>Buy now<p>{0}<p>{0}</div>", "{0} {0}"),
+    ("<article><ul><li class=promo>Buy now<li>{0}</ul><p>{0}</article>", "{0} {0}"),
+    ("<article><header class='entry-header'><h1>The title</h1></header><p>{0}</p></article>", "The title {0}"),
+    ("<article><p class='social-history'>{0}</p><p>{0}</p><div class='site-footer'>{0}</div></article>", "{0} {0}")])
+def test_pages_with_odd_markup_keep_their_text(page, expected):
+    body = "The main story of the day is that it was told in full to all of us by the people who were there."
+    assert articles.main_text(page.format(body)).replace("]]> ", "") == expected.format(body).replace("]]> ", "")
+
+
 @pytest.mark.parametrize("body", [
     "Wczoraj wieczorem mieszkańcy miasta spotkali się przed ratuszem, aby wspólnie świętować otwarcie nowego mostu nad rzeką.",
     "昨日の夕方、市民は新しい橋の開通を祝うために市役所の前に集まりました。"])

@@ -78,6 +78,16 @@ def test_texts_without_an_id_are_searched_each_by_itself(spark):
         ("7", 2, 0, 0), ("7", 11, 10, 1), ("8", 0, 0, 0), ("None", 1, 0, 0), ("None", 10, 10, 1)]
 
 
+def test_a_doubled_opening_word_and_items_without_an_id(spark):
+    item = "a a b c d e f g h i"
+    rows = [(1, "a b"), (2, item), (3, "b a a"), (4, "no id here x y z")]
+    items = [(9, item), (None, "here x y"), (None, None)]
+    for first in range(4):  # whichever text opens the index
+        docs = spark.createDataFrame(rows[first:] + rows[:first], "doc_id long, text string").coalesce(1)
+        got = by_id(contamination.contamination(docs, spark.createDataFrame(items, "item_id long, text string")))
+        assert {i: (r.n_hit, r.item_ids) for i, r in got.items()} == {1: (0, []), 2: (10, ["9"]), 3: (0, []), 4: (3, [])}
+
+
 def test_proximity_allows_one_place(spark):
     item = " ".join(f"t{i}" for i in range(10))
     near = item.replace("t4 t5", "t5 t4")
