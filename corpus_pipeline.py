@@ -15,34 +15,42 @@ from sevora.llm.stages import read_table, written
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """Every row of ``docs`` as ``row``, with its ``text`` and a written key of its own as ``doc_id``.
+    """Every row of ``docs`` as ``row``, with its ``text`` and a key of its own as ``doc_id``.
 
-    Ids may be missing or repeated, so rows are judged and removed by this key.
+    The key is the row's id.  Only where ids are missing or repeated, rows are written
+    once with new keys.
     """
-    rows = written(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("row")), "keyed-rows")
-    return rows.select("doc_id", F.col("row.text").alias("text"), "row")
+    own = F.col("doc_id").cast("long")
+    rows, ids = docs.agg(F.count("*"), F.count_distinct(own)).first()
+    if rows > ids:
+        fresh = docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("row"))
+        return written(fresh, "keyed-rows").select("doc_id", F.col("row.text").alias("text"), "row")
+    return docs.select(own.alias("doc_id"), "text", F.struct("*").alias("row"))
 
 
 def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents of ``rows`` but for those whose key is in ``keys``."""
-    return rows.join(keys.select("doc_id"), "doc_id", "left_anti").select("row.*")
+    """The documents of ``rows`` but for those whose key is in ``keys``.
+
+    Keys are written first, so Spark knows their size and leaves the documents where
+    they are when it can broadcast them.
+    """
+    return rows.join(written(keys.select("doc_id"), "rejected"), "doc_id", "left_anti").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject documents that score as toxic."""
-    chain = toxicity.train(docs, read_table(spark, folder, "labels").where(~toxicity.held_out()))
-    rows = keyed(docs)
-    return without(rows, toxicity.toxic_spans(rows, chain).where(F.col("score") >= toxicity.THRESHOLD))
+    return toxicity.without_toxic(docs, toxicity.train(docs, read_table(spark, folder, "labels").where(~toxicity.held_out())))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every group of near copies: one with the smallest id, or any if none has an id."""
     rows = keyed(docs)
-    groups = near_duplicates.near_duplicates(rows).select("doc_id", "component_id")
-    ids = rows.select("doc_id", F.col("row.doc_id").alias("id"))
-    first = F.min(F.struct(F.col("id").isNull(), "id", "doc_id"))["doc_id"]
-    kept = groups.join(ids, "doc_id").groupBy("component_id").agg(first.alias("doc_id"))
-    return rows.join(kept.select("doc_id"), "doc_id", "left_semi").select("row.*")
+    groups = written(near_duplicates.near_duplicates(rows).select("doc_id", "component_id"), "near-copies")
+    shared = groups.groupBy("component_id").agg(F.count("*").alias("size")).where("size > 1")
+    copies = groups.join(shared, "component_id").join(rows.select("doc_id", F.col("row.doc_id").alias("id")), "doc_id")
+    order = F.struct(F.col("id").isNull(), "id", "doc_id")
+    first = copies.groupBy("component_id").agg(F.min(order)["doc_id"].alias("first"))
+    return without(rows, copies.join(first, "component_id").where("doc_id <> first"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
