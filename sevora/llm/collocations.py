@@ -21,8 +21,8 @@ from sevora.llm.stages import Words, mixed, python_ready, read_table, written
 
 MIN_COUNT, MAX_WORDS = 10, 3
 BLANKS, BREAKS = b"\x20\x09", b".,;:!?\x0a\x0b\x0c\x0d"
-#: Places whose phrases are packed together, and bytes of text whose phrases make a hash partition.
-PLACES, PARTITION_BYTES = 1_000_000, 16_000_000
+#: Texts that are split at once, places whose phrases are packed together, and bytes of text whose phrases make a hash partition.
+TEXTS, PLACES, PARTITION_BYTES = 2000, 1_000_000, 8_000_000
 
 PACKS = "lang string, part int, phrases binary, counts binary, mass long"
 #: A number for each byte, and the base of the running sums over them.
@@ -145,7 +145,9 @@ def frequent_phrases(docs: DataFrame, least: int = MIN_COUNT, longest: int = MAX
         for batch in batches:
             langs = batch.column(0)
             for lang in langs.unique().to_pylist():
-                yield from packed_phrases(batch.column(1).filter(pc.equal(langs, lang)), lang, parts, longest)
+                own = batch.column(1).filter(pc.equal(langs, lang))
+                for at in range(0, len(own), TEXTS):
+                    yield from packed_phrases(own.slice(at, TEXTS), lang, parts, longest)
 
     def count(table: pa.Table) -> pa.Table:
         lang = table.column("lang")[0]

@@ -151,11 +151,22 @@ def search(index: DataFrame, items: DataFrame, width: int = WINDOW, slop: int =
                     yield matches(phrases, *(batch.column(c)[i].values for c in range(6)), slop)
 
         part = index.select("doc_keys", "doc_starts", "doc_words", "terms", "term_starts", "places").mapInArrow(run, MATCHES)
-        part = written(part, "benchmark-hits")  # so that the phrases of one round at a time are held
+        part = written_singly(part)  # so that the phrases of one round at a time are held
         found = part if found is None else found.union(part)
     return found if found is not None else index.sparkSession.createDataFrame([], MATCHES)
 
 
+def written_singly(hits: DataFrame) -> DataFrame:
+    """Write ``hits`` while each segment, a row of several megabytes, goes to Python by itself."""
+    conf, rows = hits.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(rows)
+    conf.set(rows, "1")
+    try:
+        return written(hits, "benchmark-hits")
+    finally:
+        conf.set(rows, before)
+
+
 def rounds(items: DataFrame, width: int) -> Iterator[Phrases]:
     """Items in groups of bounded size, read one group at a time."""
     ids, texts, size = [], [], 0

@@ -23,7 +23,7 @@ NO_LETTERS = bytes([*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 #: Documents that a term needs in its language, what is added to each count, and the scale of shares.
 LEAST_DOCS, ADDED, SCALE = 30, 5, 10**9
 #: Counts that a task compares, and sources that it compares with all others.
-ENTRIES, SOURCES = 1_000_000, 256
+ENTRIES, SOURCES = 100_000, 256
 #: Sources whose counts order the vocabulary, largest first.
 LEADING = 8
 
