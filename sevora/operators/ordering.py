@@ -105,23 +105,21 @@ def rank_within_groups(df: DataFrame, group: list[str], order: list[str],
 
 
 def location_order_ranks(survivors: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Rank each incident within its location by log order.
+    """Rank each incident within its location by log order; all its columns stay.
 
     ``survivors`` has ``id, location_id, log_order``.  ``log_order`` is unique
-    per id by construction, so there are no ties to average.
+    per id by construction, so there are no ties to average.  Rows are written once on
+    the way, so whatever made them runs once.
     """
-    ranked = rank_within_groups(survivors.select("id", "location_id", "log_order"),
-                                ["location_id"], ["log_order"], distinct_order=True,
+    ranked = rank_within_groups(survivors, ["location_id"], ["log_order"], distinct_order=True,
                                 partitions=partitions, unique=["id"])
     count = F.col("_group_size")
-    return ranked.select(
-        "id", "location_id",
-        count.alias("location_count"),
-        "log_order",
-        F.col("_rank").alias("loc_rank_ascend"),
-        (count.cast("double") + 1.0 - F.col("_rank")).alias("loc_rank_descend"),
-        round_half_even(F.col("_rank") / count.cast("double"), 2).alias("loc_rank_relative"),
-    )
+    return ranked.withColumns({
+        "location_count": count,
+        "loc_rank_ascend": F.col("_rank"),
+        "loc_rank_descend": count.cast("double") + 1.0 - F.col("_rank"),
+        "loc_rank_relative": round_half_even(F.col("_rank") / count.cast("double"), 2),
+    }).drop("_group_size", "_rank")
 
 
 def row_ordinal(rows: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -85,10 +85,17 @@ class IncidentFeatures:
         base = incidents.surviving_entities(self.entities, self.event_counts, self.log_stats)
         return base.join(self.log_order.select("id", "log_order"), "id")
 
+    @cached_property
+    def placed(self) -> DataFrame:
+        """Survivors with their ranks, read back from a checkpoint: log statistics are made once."""
+        return ordering.location_order_ranks(self.survivors, self.partitions)
+
     @cached_property
     def ranks(self) -> DataFrame:
         """``id, location_id, location_count, log_order`` and the three ranks."""
-        return ordering.location_order_ranks(self.survivors, self.partitions)
+        survivors = self.survivors.select("id", "location_id", "log_order")
+        placed = self.placed if "placed" in self.__dict__ else ordering.location_order_ranks(survivors, self.partitions)
+        return placed.select("id", "location_id", "location_count", "log_order", "loc_rank_ascend", "loc_rank_descend", "loc_rank_relative")
 
     @cached_property
     def event_levels(self) -> DataFrame:
@@ -100,7 +107,7 @@ class IncidentFeatures:
 
     @cached_property
     def event_indicators(self) -> DataFrame:
-        return encoding.frequent_event_indicators(self.clean["event_type"], self.survivors,
+        return encoding.frequent_event_indicators(self.clean["event_type"], self.__dict__.get("placed", self.survivors),
                                                   self.event_levels)
 
     @cached_property
@@ -114,21 +121,14 @@ class IncidentFeatures:
     @cached_property
     def incident_log_profile(self) -> DataFrame:
         """Survivors' log statistics and location ranks, without indicator columns."""
-        s = self.survivors.select("id", "fault_severity", "location_id",
-                                  *incidents.LOG_STAT_COLUMNS)
-        r = self.ranks.select("id", "location_count", "log_order", "loc_rank_ascend",
-                              "loc_rank_descend", "loc_rank_relative")
-        return s.join(r, "id")
+        return self.placed.select("id", "fault_severity", "location_id", *incidents.LOG_STAT_COLUMNS, "location_count",
+                                  "log_order", "loc_rank_ascend", "loc_rank_descend", "loc_rank_relative")
 
     @cached_property
     def core(self) -> DataFrame:
         """One row per survivor with every fixed-width column; no nulls."""
-        s = self.survivors.select("id", "fault_severity", "location_id", "event_type_count",
-                                  *incidents.LOG_STAT_COLUMNS)
-        r = self.ranks.select("id", "location_count", "log_order", "loc_rank_ascend",
-                              "loc_rank_descend", "loc_rank_relative")
         fill = [c for c in CORE_COLUMNS if c.startswith(("severity_type_", "resource_type_"))]
-        joined = (s.join(r, "id")
+        joined = (self.placed
                    .join(self.severity, "id", "left")
                    .join(self.resources, "id", "left")
                    .fillna(0, subset=fill))
@@ -143,6 +143,7 @@ class IncidentFeatures:
 
     def feature_matrix_long(self) -> DataFrame:
         """Non-zero model inputs per survivor in long form, indicators included."""
+        labels = self.placed.select("id", "fault_severity")
         dense = [c for c in encoding.HEAD_INPUTS + encoding.MIDDLE_INPUTS + encoding.TAIL_INPUTS]
         stacked = self.core.select(
             "id", "fault_severity",
@@ -151,7 +152,6 @@ class IncidentFeatures:
                                 for c in dense])).alias("kv"))
         dense_long = stacked.select("id", "fault_severity", "kv.feature_name", "kv.value") \
                             .filter(F.col("value") != 0)
-        labels = self.core.select("id", "fault_severity")
         indicators = (self.event_indicators.unionByName(self.location_indicators)
                       .join(labels, "id")
                       .select("id", "fault_severity", "feature_name",
@@ -163,10 +163,11 @@ class IncidentFeatures:
 
         It has a column for every frequent site; ``threshold`` makes it narrower.
         """
+        base = self.core
         names = self.feature_names()
         events = (self.event_indicators.groupBy("id")
                   .agg(F.collect_set("feature_name").alias("_events")))
-        base = self.core.join(events, "id", "left")
+        base = base.join(events, "id", "left")
         cols = []
         for n in names:
             if n in CORE_COLUMNS:
