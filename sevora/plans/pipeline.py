@@ -131,5 +131,5 @@ def run_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                                job_dir(spark, "features", data_dir))["features"]
     job = ModelJob(spark, data_dir, f"{out_dir}/model", feature_table=features) if out_dir else \
         ModelJob(spark, data_dir)
-    path = job.write_predictions()
+    path = job.write_files()
     return spark.read.schema(PREDICTION_SCHEMA).option("header", True).csv(path)
