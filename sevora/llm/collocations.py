@@ -17,12 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sevora.llm.stages import Words, mixed, python_ready, read_table, written
+from sevora.llm.stages import Words, mixed, python_ready, read_table, spare_memory, written
 
 MIN_COUNT, MAX_WORDS = 10, 3
 BLANKS, BREAKS = b"\x20\x09", b".,;:!?\x0a\x0b\x0c\x0d"
 #: Texts that are split at once, places whose phrases are packed together, and bytes of text whose phrases make a hash partition.
-TEXTS, PLACES, PARTITION_BYTES = 2000, 1_000_000, 8_000_000
+TEXTS, PLACES, PARTITION_BYTES = 1000, 400_000, 4_000_000
 
 PACKS = "lang string, part int, phrases binary, counts binary, mass long"
 #: A number for each byte, and the base of the running sums over them.
@@ -129,6 +129,25 @@ class Summary:
             self.keys, self.counts = self.keys[left], self.counts[left]
 
 
+def count_packs(packs: list[tuple[bytes, bytes]], mass: int, least: int) -> tuple[pa.Table, int]:
+    """Phrases of one hash partition that stand ``least`` times or more, and its number of words.
+
+    The first pass finds the phrases that may; the second counts those exactly.
+    """
+    summary, hashes = Summary(mass // least + 1), []
+    for phrases, counts in (unpack(*p) for p in packs):
+        hashes.append(line_hashes(phrases))
+        summary.add(hashes[-1], counts)
+    summary.settle()
+    found, words = [], 0
+    for keys, (phrases, counts) in zip(hashes, (unpack(*p) for p in packs)):
+        words += int(counts[~pc.match_substring(phrases, " ").to_numpy(zero_copy_only=False)].sum())
+        stays = np.append(summary.keys, np.uint64(0))[np.searchsorted(summary.keys, keys)] == keys
+        found.append(pa.table({"phrase": phrases.filter(pa.array(stays)), "n": counts[stays]}))
+    exact = pa.concat_tables(found).group_by("phrase").aggregate([("n", "sum")])
+    return exact.filter(pc.greater_equal(exact["n_sum"], least)), words
+
+
 def frequent_phrases(docs: DataFrame, least: int = MIN_COUNT, longest: int = MAX_WORDS) -> DataFrame:
     """``lang, phrase, a`` of every phrase of up to ``longest`` words that stands ``least`` times or more.
 
@@ -148,25 +167,13 @@ def frequent_phrases(docs: DataFrame, least: int = MIN_COUNT, longest: int = MAX
                 own = batch.column(1).filter(pc.equal(langs, lang))
                 for at in range(0, len(own), TEXTS):
                     yield from packed_phrases(own.slice(at, TEXTS), lang, parts, longest)
+                    spare_memory()
 
     def count(table: pa.Table) -> pa.Table:
-        lang = table.column("lang")[0]
         packs = list(zip(table.column("phrases").to_pylist(), table.column("counts").to_pylist()))
-        summary = Summary(sum(table.column("mass").to_pylist()) // least + 1)
-        hashes = []
-        for phrases, counts in (unpack(*p) for p in packs):
-            hashes.append(line_hashes(phrases))
-            summary.add(hashes[-1], counts)
-        summary.settle()
-        found, words = [], 0
-        for keys, (phrases, counts) in zip(hashes, (unpack(*p) for p in packs)):
-            words += int(counts[~pc.match_substring(phrases, " ").to_numpy(zero_copy_only=False)].sum())
-            at = np.minimum(np.searchsorted(summary.keys, keys), max(0, len(summary.keys) - 1))
-            stays = summary.keys[at] == keys if len(summary.keys) else np.zeros(len(keys), bool)
-            found.append(pa.table({"phrase": phrases.filter(pa.array(stays)), "n": counts[stays]}))
-        exact = pa.concat_tables(found).group_by("phrase").aggregate([("n", "sum")])
-        exact = exact.filter(pc.greater_equal(exact["n_sum"], least))
-        return pa.table({"lang": pa.array([lang.as_py()] * (len(exact) + 1), pa.string()),
+        exact, words = count_packs(packs, sum(table.column("mass").to_pylist()), least)
+        spare_memory()
+        return pa.table({"lang": pa.array([table.column("lang")[0].as_py()] * (len(exact) + 1), pa.string()),
                          "phrase": pa.array([None, *exact["phrase"].to_pylist()], pa.string()),
                          "a": pa.array([words, *exact["n_sum"].to_pylist()], pa.int64())})
 

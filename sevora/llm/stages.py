@@ -39,6 +39,11 @@ def python_ready(spark: SparkSession) -> None:
     ship_package(spark)
 
 
+def spare_memory() -> None:
+    """Give back what Arrow holds for later use: Python workers live on between tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def connected(edges: DataFrame, name: str) -> DataFrame:
     """Smallest node reachable from each node of ``edges`` (columns ``a``, ``b``).
 
