@@ -83,16 +83,18 @@ def measured(docs: DataFrame) -> DataFrame:
 def host_rates(texts: DataFrame) -> DataFrame:
     """Shrunk failure rate of every host, from rows of ``source`` and ``failed``.
 
-    The hosts' own rates give a beta prior by their mean and variance, so a host
-    with few texts stays near the mean.  Hosts that all have one rate get that
-    rate.  Texts without a source belong to no host.
+    The hosts' own rates give a beta prior by their mean and variance, less the
+    variance that chance alone gives hosts of their sizes.  So a host with few texts
+    stays near the mean, and hosts that differ by chance only all get the mean.
+    Texts without a source belong to no host.
     """
     hosts = written(texts.where("source is not null").groupBy("source").agg(
         F.count("*").alias("texts"), F.sum(F.col("failed").cast("long")).alias("failures")), "hosts")
     rate = F.col("failures") / F.col("texts")
-    mean, spread = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
-    mean, spread = mean or 0.0, spread or 0.0
-    weight = max(mean * (1 - mean) / spread - 1, 0.0) if spread > 1e-12 else 1e12
+    mean, seen, chance = (x or 0.0 for x in hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("texts"))).first())
+    # a rate over n texts varies by spread + (mean * (1 - mean) - spread) / n
+    spread = seen - mean * (1 - mean) * chance
+    weight = max(mean * (1 - mean) * (1 - chance) / spread - 1, 0.0) if spread > 1e-12 else 1e12
     return hosts.select("source", "texts", ((F.col("failures") + mean * weight) / (F.col("texts") + weight)).alias("rate"))
 
 

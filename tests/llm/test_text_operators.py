@@ -40,6 +40,12 @@ def test_hosts_that_fail_are_rejected_and_small_ones_shrink(spark):
     assert rates["tiny"] < 1 and None not in rates
 
 
+def test_hosts_of_one_text_get_the_overall_rate(spark):
+    rows = [(f"h{i}", i % 5 == 0) for i in range(200)]
+    rates = [r.rate for r in quality.host_rates(spark.createDataFrame(rows, "source string, failed boolean")).collect()]
+    assert len(rates) == 200 and all(abs(rate - 0.2) < 1e-6 for rate in rates)
+
+
 def test_clean_texts_of_a_bad_host_go_with_it(spark):
     clean = " ".join(f"w{i}" for i in range(60))
     rows = [(i, "short", "bad") for i in range(40)] + [(100, clean, "bad"), (101, clean, "fine"), (102, clean, None)]
