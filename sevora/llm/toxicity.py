@@ -109,8 +109,8 @@ class Chain:
             after[part - 1] = (tc + tt * first) / (cc + ct * first)
         return before, after
 
-    def marginals(self, odds: np.ndarray, number: np.ndarray) -> np.ndarray:
-        """Probability that each token is toxic, given its whole text.
+    def directions(self, odds: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Odds of every token by the text up to it, itself included, and by the text after it.
 
         ``odds`` has a row per part, 1 where a place is empty; ``number`` counts the parts of a text from 0.
         """
@@ -124,15 +124,37 @@ class Chain:
         for t in range(odds.shape[1] - 2, -1, -1):
             ahead = odds[:, t + 1] * backward[:, t + 1]
             backward[:, t] = (tc + tt * ahead) / (cc + ct * ahead)
+        return forward, backward
+
+    def marginals(self, odds: np.ndarray, number: np.ndarray) -> np.ndarray:
+        """Probability that each token is toxic, given its whole text."""
+        forward, backward = self.directions(odds, number)
         both = forward * backward
         return both / (1 + both)
 
+    def expected_steps(self, odds: np.ndarray, filled: np.ndarray, number: np.ndarray) -> np.ndarray:
+        """How often each step between labels, [from, to], is expected inside the texts."""
+        forward, backward = self.directions(odds, number)
+        ahead, follows = odds * backward, np.flatnonzero(number)
+        inside = filled[:, 1:]
+        before = np.concatenate([forward[:, :-1][inside], forward[follows - 1, -1]])
+        after = np.concatenate([ahead[:, 1:][inside], ahead[follows, 0]])
+        (cc, ct), (tc, tt) = self.steps
+        each = np.stack([np.full(len(before), cc), ct * after, tc * before, tt * before * after])
+        return (each / each.sum(axis=0)).sum(axis=1).reshape(2, 2)
+
     def token_odds(self, words: list[str]) -> np.ndarray:
         get = self.weights.get
         total = np.array([sum(get(f, 0.0) for f in features(w)) for w in words], np.float64)
         return np.exp(np.clip(total + self.bias, -30, 30))
 
 
+def step_factors(to_toxic: np.ndarray) -> np.ndarray:
+    """Factors of the steps from each label, which add up to 1, so places after a text's end say nothing."""
+    toxic = 1 / (1 + np.exp(-to_toxic))
+    return np.stack([1 - toxic, toxic], axis=1)
+
+
 #: Scores every text near zero.
 NO_CHAIN = Chain({}, -12.0, np.ones((2, 2)))
 
@@ -140,8 +162,9 @@ NO_CHAIN = Chain({}, -12.0, np.ones((2, 2)))
 def fit(texts: list[str], labels: list[int]) -> Chain:
     """Fit the chain on labelled texts; without texts of both classes every score is near zero.
 
-    Steps between labels are the counted ones; feature weights follow the gradient
-    of the likelihood, the difference of labels and forward-backward marginals.
+    Feature weights and steps between labels follow the gradient of the likelihood:
+    labels less forward-backward marginals, and steps seen less steps expected.  Steps
+    start from their counts inside texts; those from one label always add up to 1.
     """
     words = Words(pa.array(texts, pa.large_string()), PUNCTUATION, fold_case=True)
     coded = words.flat.dictionary_encode()
@@ -157,26 +180,32 @@ def fit(texts: list[str], labels: list[int]) -> Chain:
     truth = (np.bincount(rows, telling[columns]) > 0)[codes] & in_toxic
     if not truth.any():
         return NO_CHAIN
-    flat_next = np.ones((2, 2))
-    np.add.at(flat_next, (truth[:-1].astype(int), truth[1:].astype(int)), 1)
-    steps = flat_next / flat_next.sum(axis=1, keepdims=True)
+    inner = np.diff(np.repeat(np.arange(len(texts)), words.counts)) == 0
+    seen = np.zeros((2, 2))
+    np.add.at(seen, (truth[:-1][inner].astype(int), truth[1:][inner].astype(int)), 1)
 
     weight, bias = np.zeros(len(names)), -4.0
-    chain = Chain({}, bias, steps)
+    to_toxic = np.log((seen[:, 1] + 1) / (seen[:, 0] + 1))  # log-odds of a step to toxic, from either label
+    chain = Chain({}, bias, step_factors(to_toxic))
     index, filled, number = parts_of(words.starts)
-    pulled, bias_pulled = np.full(len(names), 1e-8), 1e-8
+    pulled, bias_pulled, steps_pulled = np.full(len(names), 1e-8), 1e-8, np.full(2, 1e-8)
     for _ in range(STEPS):
         by_word = np.exp(np.clip(np.bincount(rows, weight[columns], len(vocabulary)) + bias, -30, 30))
         odds = np.where(filled, by_word[codes[np.minimum(index, len(codes) - 1)]], 1.0)
         missed = truth.astype(float)
         missed[index[filled]] -= chain.marginals(odds, number)[filled]
+        unseen = seen - chain.expected_steps(odds, filled, number)
         word_pull = np.bincount(codes, missed, len(vocabulary))
         pull = np.bincount(columns, word_pull[rows], len(names)) - DECAY * len(texts) * weight
         pulled += pull ** 2
         bias_pulled += missed.sum() ** 2
         weight += RATE * pull / np.sqrt(pulled)
         bias += RATE * missed.sum() / np.sqrt(bias_pulled)
-    return Chain({f: float(weight[i]) for f, i in names.items() if abs(weight[i]) > 0.05}, bias, steps)
+        step_pull = unseen[:, 1] - chain.steps[:, 1] * unseen.sum(axis=1) - DECAY * len(texts) * to_toxic
+        steps_pulled += step_pull ** 2
+        to_toxic += RATE * step_pull / np.sqrt(steps_pulled)
+        chain.steps = step_factors(to_toxic)
+    return Chain({f: float(weight[i]) for f, i in names.items() if abs(weight[i]) > 0.05}, bias, chain.steps)
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> pd.DataFrame:

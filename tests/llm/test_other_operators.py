@@ -195,6 +195,34 @@ def test_long_texts_score_as_one_chain():
         assert np.allclose(got[a:b], both[:, 1] / both.sum(axis=1), atol=1e-12)
 
 
+def test_steps_follow_the_gradient_of_the_likelihood():
+    rnd = np.random.default_rng(5)
+    starts = np.cumsum([0, 3, 0, 64, 130, 1])
+    odds, to_toxic = np.exp(rnd.normal(-1, 2, starts[-1])), np.array([-2.0, 0.5])
+    index, filled, number = toxicity.parts_of(starts)
+    placed = np.where(filled, odds[np.minimum(index, len(odds) - 1)], 1.0)
+
+    def log_sum(steps):  # over all label sequences of all texts, one text at a time
+        total = 0.0
+        for a, b in zip(starts, starts[1:]):
+            ahead = None
+            for t in range(a, b):
+                ahead = (ahead @ steps if t > a else np.ones(2)) * [1.0, odds[t]]
+                total += np.log(ahead.sum())
+                ahead /= ahead.sum()
+        return total
+
+    steps = toxicity.step_factors(to_toxic)
+    expected = toxicity.Chain({}, 0.0, steps).expected_steps(placed, filled, number)
+    assert np.isclose(expected.sum(), 2 + 63 + 129)
+    for i in range(2):
+        for j in range(2):
+            change = np.ones((2, 2))
+            change[i, j] = np.exp(1e-5)
+            slope = (log_sum(steps * change) - log_sum(steps / change)) / 2e-5
+            assert np.isclose(expected[i, j], slope, atol=1e-4)
+
+
 def test_toxic_words_are_learnt_from_document_labels(spark):
     rnd = random.Random(3)
     plain, toxic = [f"word{i}" for i in range(300)], ["vile", "nastyone", "nastytwo", "nastyten"]
