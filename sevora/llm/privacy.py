@@ -1,6 +1,6 @@
 """Personal data: exact formats, and identifiers found by the words around them.
 
-Spans in exact formats (e-mail, IP address, card, phone) are the seeds.  Words
+Spans in exact formats (e-mail, IP address, card, phone, secret) are the seeds.  Words
 such as ``phone:`` or ``call me on`` that mostly stand beside seeds of a kind are
 a pattern for that kind; other values beside them gain confidence, and those
 values raise other patterns in turn.  Values beside patterns of high confidence
@@ -19,11 +19,25 @@ from pyspark.sql import functions as F
 from sevora.llm.stages import python_ready, read_table, written
 
 KINDS = ("email", "ip", "card", "phone")
+#: Passwords, access tokens and private keys: seeds like the others, but counted apart from personal data.
+SECRET = "secret"
 #: Digits of an IP address start where no digit stands before: a later start in the same run can't match either.
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+#: Words that name a secret; its value follows ``=`` or ``:`` and has at least eight characters, letters and digits among them.
+SECRET_NAMES = ("password", "passwd", "pwd", "secret", "token", "api_key", "api-key", "apikey", "access_key", "access-key")
+NAMED_SECRET = re.compile(
+    rf"(?:{'|'.join(SECRET_NAMES)})[\w-]{{0,20}}[\"']?[ \t]{{0,3}}[:=][ \t]{{0,3}}[\"']?([^\s\"',;<>()]{{8,}}+)", re.IGNORECASE)
+#: Public formats of access tokens and keys, by the text that they start with.
+TOKEN_FORMATS = {
+    "AKIA": r"AKIA[0-9A-Z]{16}",
+    "ghp_": r"ghp_[A-Za-z0-9]{36}",
+    "xox": r"xox[abprs]-[A-Za-z0-9-]{10,}+",
+    "eyJ": r"eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+",
+    "-----BEGIN ": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]++-----END [A-Z ]{0,20}PRIVATE KEY-----"}
+TOKENS = {start: re.compile(r"(?<![A-Za-z0-9_-])" + form) for start, form in TOKEN_FORMATS.items()}
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 #: A value may be groups of digits, or else a run without spaces, brackets or quotes.
 NUMBER = re.compile(r"\+?[0-9][0-9()./-]*+(?: \(?[0-9][0-9().-]*+)*+(?![^\s\"',;<>()])")
@@ -76,6 +90,19 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def secrets(text: str) -> list[tuple[str, int, int]]:
+    """Passwords, access tokens and private keys that a name or a public format gives away."""
+    spans = {m.span() for start, form in TOKENS.items() if start in text for m in form.finditer(text)}
+    low = text.lower()
+    if any(name in low for name in SECRET_NAMES):
+        spans |= {m.span(1) for m in NAMED_SECRET.finditer(text) if re.search("[0-9]", m[1]) and re.search("[A-Za-z]", m[1])}
+    found: list[tuple[str, int, int]] = []
+    for start, end in sorted(spans, key=lambda s: (s[0], -s[1])):
+        if not found or start >= found[-1][2]:
+            found.append((SECRET, start, end))
+    return found
+
+
 def other_values(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
     """Values outside ``spans`` that have an ``@`` or at least four digits."""
     at = 0
@@ -130,7 +157,7 @@ def scan(docs: DataFrame) -> DataFrame:
                 text = text.as_py() or ""
                 spans = base_spans(text)
                 base.append([{"kind": k, "start": s, "end": e} for k, s, e in spans])
-                values.append(surrounded_values(text, spans))
+                values.append(surrounded_values(text, spans + secrets(text)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(base, span), pa.array(values, value)],
                 ["doc_id", "version", "base", "values"])
@@ -168,7 +195,7 @@ def confident_patterns(values: DataFrame) -> DataFrame:
 def personal_data(docs: DataFrame) -> DataFrame:
     """Personal data of every text: ``doc_id``, ``version``, ``base`` and ``found`` spans.
 
-    ``found`` holds the spans that patterns add.  A value counts when it has an
+    ``found`` holds secrets and the spans that patterns add.  A value counts when it has an
     ``@`` or at least four digits, so words beside a trusted pattern stay.  Documents
     that repeat an id, or have none, are told apart by their text.
     """
@@ -179,25 +206,28 @@ def personal_data(docs: DataFrame) -> DataFrame:
              .agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
              .groupBy("id", "of").agg(F.collect_set(F.struct("kind", "start", "end")).alias("found")))
     own = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of"))
+    named = F.transform(F.filter("values", lambda v: v["kind"] == SECRET), lambda v: F.struct(
+        v["kind"].alias("kind"), v["start"].alias("start"), v["end"].alias("end")))
     return scanned.join(added, own, "left").select(
-        "doc_id", "version", "base", F.coalesce("found", F.array().cast("array<struct<kind: string, start: int, end: int>>")).alias("found"))
+        "doc_id", "version", "base", F.when(F.col("found").isNull(), named).otherwise(F.array_union(named, "found")).alias("found"))
 
 
 def joined_spans(spans) -> F.Column:
-    """``kind:start:end`` by the order of KINDS, then start, comma-joined."""
-    order = F.array(*map(F.lit, KINDS))
+    """``kind:start:end`` by the order of KINDS, secrets last, then start, comma-joined."""
+    order = F.array(*map(F.lit, (*KINDS, SECRET)))
     ranked = F.array_sort(F.transform(spans, lambda s: F.struct(
         F.array_position(order, s["kind"]).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     return F.array_join(F.transform(ranked, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and positions of personal data in every document."""
+    """Counts and positions of personal data and secrets in every document."""
     found = personal_data(read_table(spark, folder, "documents"))
     kinds = F.col("base.kind")
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(joined_spans(F.col("base")), 256).alias("base_sha256"),
-                        joined_spans(F.array_union("base", "found")).alias("spans"))
+                        joined_spans(F.array_union("base", "found")).alias("spans"),
+                        F.size(F.array_union("base", "found")).cast("long").alias("n_spans"))
 
 
 def masked(docs: DataFrame) -> DataFrame:

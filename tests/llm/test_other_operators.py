@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import random
+import uuid
 
 import numpy as np
 import pytest
@@ -141,6 +142,22 @@ def test_personal_data_formats():
     assert privacy.base_spans("a" * 100_000 + " " + "1" * 100_000) == []
 
 
+def test_secrets_are_masked_and_plain_words_stay(spark):
+    # Made-up passwords, tokens and keys; none of them was ever valid.
+    token, key = "ab12" * 10, "-----BEGIN PRIVATE KEY-----\nAbc1\n-----END PRIVATE KEY-----"
+    rows = [(1, f'token = "{token}"; next'), (2, "My password=e3b3ed3cc8 works"), (3, f"see {key} end"), (4, "AKIA" + "A1B2" * 4),
+            (5, "The password: something long, the secret of 1984 and a token=short1"), (6, "password=" + "x" * 100_000), (7, None),
+            (8, '"api_key": "k9k9k9k9k9", a@b.example')]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in privacy.masked(docs).collect()} == {
+        1: 'token = "<secret>"; next', 2: "My password=<secret> works", 3: "see <secret> end", 4: "<secret>",
+        5: rows[4][1], 6: rows[5][1], 7: None, 8: '"api_key": "<secret>", <email>'}
+    docs.write.parquet(folder := f"{spark.conf.get('spark.checkpoint.dir')}/secrets-{uuid.uuid4().hex}/documents.parquet")
+    got = {r.doc_id: r for r in privacy.personal_data_report(spark, folder.rpartition("/")[0]).collect()}
+    assert (got[8].spans, got[8].n_email, got[8].n_spans) == ("email:25:36,secret:12:22", 1, 2)
+    assert got[8].base_sha256 == hashlib.sha256(b"email:25:36").hexdigest() and got[7].base_sha256 == hashlib.sha256(b"").hexdigest()
+
+
 def test_labels_before_seeds_find_other_identifiers(spark):
     # Made-up numbers behind a label that mostly stands before full phone numbers.
     rows = [(i, f"Hotline: +1 (222) 555-01{i:02d}\nnote: item {i}") for i in range(12)]
