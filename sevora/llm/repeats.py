@@ -13,55 +13,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sevora.llm.stages import SPACES, Words, mixed, python_ready, read_table, window_hashes, window_owner
+from sevora.llm.filters import hash_filter, passes, slot_rows
+from sevora.llm.stages import SPACES, Words, mixed, python_ready, read_table, window_hashes, window_owner, written
 
 WINDOW = 50
-#: Bits of a hash filter: 32 MB, whatever the size of the corpus.  A fuller filter lets more hashes through to the exact steps.
-FILTER_BITS, SLICES = 28, 256
-SLICE_BYTES = (1 << FILTER_BITS) // SLICES // 8
-
-
-def slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two bits that stand for each hash."""
-    shift = np.uint64(64 - FILTER_BITS)
-    return (hashes >> shift).astype(np.int64), ((hashes << np.uint64(FILTER_BITS)) >> shift).astype(np.int64)
-
-
-def passes(filter_bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes a filter lets through: all that are in it, and a few others."""
-    first, second = slots(hashes)
-    ok = (filter_bits[first >> 3] >> (first & 7).astype(np.uint8)) & 1 > 0
-    at = np.flatnonzero(ok)
-    ok[at] = (filter_bits[second[at] >> 3] >> (second[at] & 7).astype(np.uint8)) & 1 > 0
-    return ok
-
-
-def slot_rows(hashes: np.ndarray) -> pa.RecordBatch:
-    """Distinct bits of hashes, a row for each slice of the filter."""
-    bits = np.unique(np.concatenate(slots(hashes)))
-    cuts = np.searchsorted(bits, np.arange(SLICES + 1) * SLICE_BYTES * 8)
-    some = np.flatnonzero(np.diff(cuts))
-    return pa.RecordBatch.from_arrays([
-        pa.array(some, pa.int32()), pa.array([bits[cuts[i]:cuts[i + 1]].astype(np.uint32).tobytes() for i in some], pa.binary())],
-        ["slice", "bits"])
-
-
-def hash_filter(rows: DataFrame) -> np.ndarray:
-    """Unite rows of ``slice`` and ``bits`` into one filter, slice by slice on the executors."""
-    def unite(table: pa.Table) -> pa.Table:
-        own = table.column("slice")[0].as_py()
-        bits = np.zeros(SLICE_BYTES * 8, bool)
-        for value in table.column("bits"):
-            bits[np.frombuffer(value.as_buffer(), np.uint32).astype(np.int64) - own * SLICE_BYTES * 8] = True
-        return pa.table({"slice": pa.array([own], pa.int32()), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
-
-    out = np.zeros((SLICES, SLICE_BYTES), np.uint8)
-    for row in rows.groupBy("slice").applyInArrow(unite, "slice int, bits binary").toLocalIterator():
-        out[row.slice] = np.frombuffer(row.bits, np.uint8)
-    return out.ravel()
 
 
 def over_texts(docs: DataFrame, schema: str, body: Callable[[np.ndarray, Words, np.ndarray], pa.RecordBatch]) -> DataFrame:
@@ -136,9 +94,11 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             pa.array(found[at].view(np.int64)), pa.array(np.repeat(ids, words.counts)[at]),
             pa.array(place.astype(np.int32))], ["hash", "doc_id", "start"])
 
-    windows = over_texts(docs, "hash long, doc_id long, start int", extend)
-    owned = windows.withColumn("owner", F.min("doc_id").over(Window.partitionBy("hash")))
-    return owned.where("owner < doc_id").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    windows = written(over_texts(docs, "hash long, doc_id long, start int", extend), "repeated-windows")
+    # written, so that Spark knows both sizes and can deal the rows of one popular passage over many tasks
+    owners = written(windows.groupBy("hash").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+                     .where("owner < last").drop("last"), "window-owners")
+    return windows.join(owners, "hash").where("owner < doc_id").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
