@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sevora.llm.filters import hash_filter, passes, slot_rows
 from sevora.llm.stages import SPACES, Words, connected, mixed, python_ready, read_table, window_hashes, written
 
 SHINGLE_WORDS = 5
@@ -24,7 +25,7 @@ THRESHOLD = 0.8
 BANDS, ROWS = 40, 7
 #: Signature values that are compared at once, and the chance at which a pair may be dropped wrongly.
 BATCH, MISS = 40, 1e-4
-#: Documents of a group that one task compares with each other; larger groups are dealt in pairs of blocks.
+#: Documents of a group that one task compares with each other; larger groups are dealt in blocks.
 BLOCK = 512
 
 HASHES = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
@@ -131,24 +132,23 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], threshold: float) -> l
     return links
 
 
-def confirmed_links(docs: DataFrame, groups: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Links ``a``, ``b`` between the documents of each candidate group (``node``, ``root``).
+def candidate_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Texts of the documents of ``members``; a filter on ids keeps the other texts where they are."""
+    python_ready(docs.sparkSession)
+    hashed = lambda ids: mixed(ids.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64))
+    bits = members.select("doc_id").distinct().mapInArrow(
+        lambda batches: (slot_rows(hashed(b.column(0))) for b in batches), "slice int, bits binary")
+    known = docs.sparkSession.sparkContext.broadcast(hash_filter(bits))
+
+    def wanted(ids: pa.Array) -> pa.Array:
+        return pa.array(passes(known.value, hashed(ids)))
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.where(F.arrow_udf(wanted, "boolean")("doc_id")).join(members, "doc_id")
 
-    Small groups share tasks.  A group of more than ``BLOCK`` documents is cut into
-    blocks by a hash of the id, and every pair of blocks is a task, so no task holds
-    more than about two blocks however large a group gets.
-    """
-    sizes = written(groups.groupBy("root").agg(F.count("*").alias("size")), "group-sizes")
-    tasks = max(1, groups.count() // BLOCK)
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = groups.join(sizes, "root").select("node", "root", blocks.alias("blocks")) \
-        .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(tasks))).otherwise(
-        F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")))
-    # written, so that Spark knows its size: texts stay where they are if it is small enough to broadcast
-    members = written(dealt.select(F.col("node").alias("doc_id"), "root", task.alias("task")), "candidate-members")
 
+def compared(docs: DataFrame, members: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Links ``a``, ``b`` inside each group (``root``) of each task, from rows of ``doc_id``, ``root`` and ``task``."""
     def run(table: pa.Table) -> pa.Table:
         roots = table.column("root").to_numpy()
         order = np.lexsort((table.column("doc_id").to_numpy(), roots))
@@ -158,8 +158,42 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, width: int, threshold: f
         links = [link for a, b in zip([0, *cuts], [*cuts, len(ids)]) for link in links_within(ids[a:b], sets[a:b], threshold)]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(members, "doc_id")
-    return texts.groupBy("task").applyInArrow(run, "a long, b long")
+    return candidate_texts(docs, written(members, "candidate-members")).groupBy("task").applyInArrow(run, "a long, b long")
+
+
+def confirmed_links(docs: DataFrame, groups: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Links ``a``, ``b`` that join the documents of each candidate group (``node``, ``root``) as all its links would.
+
+    Small groups share tasks.  A group of more than ``BLOCK`` documents is cut into
+    blocks by a hash of the id, and every block also gets the group's first document.
+    Most documents of a large group are near copies of that one, and need no more
+    comparison with each other; only the rest meets all blocks.
+    """
+    sizes = written(groups.groupBy("root").agg(F.count("*").alias("size")), "group-sizes")
+    tasks = max(1, groups.count() // BLOCK)
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    deal = lambda parts: F.pmod(F.xxhash64("node"), parts).cast("int")
+    first = F.col("node") == F.col("root")
+    dealt = groups.join(sizes, "root").select("node", "root", blocks.alias("blocks")).withColumn(
+        "own", F.explode(F.when(first, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(deal(F.col("blocks"))))))
+    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(tasks))).otherwise(F.xxhash64("root", "own"))
+    links = written(compared(docs, dealt.select(F.col("node").alias("doc_id"), "root", task.alias("task")), width, threshold), "links")
+    large = sizes.where(F.col("size") > BLOCK)
+    if large.isEmpty():
+        return links
+
+    joined = connected(links, "block-links").withColumnRenamed("root", "label")
+    members = written(groups.join(large, "root").join(joined, "node", "left").select(
+        "node", "root", (F.coalesce("label", "node") != F.col("root")).alias("rest")), "large-groups")
+    parts = lambda rows: F.ceil(F.count_if(rows) / BLOCK).cast("int")
+    counts = written(members.groupBy("root").agg(parts(F.col("rest")).alias("rests"), parts(~F.col("rest")).alias("mains"))
+                     .where("rests > 0"), "large-group-sizes")
+    # blocks of the rest are numbered first; they meet each other and all blocks behind them
+    own = F.when(F.col("rest"), deal(F.col("rests"))).otherwise(F.col("rests") + deal(F.col("mains")))
+    last = F.col("rests") + F.when(F.col("rest"), F.col("mains")).otherwise(0) - 1
+    pairs = members.join(counts, "root").select("node", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    task = F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other"))
+    return links.union(compared(docs, pairs.select(F.col("node").alias("doc_id"), "root", task.alias("task")), width, threshold))
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:

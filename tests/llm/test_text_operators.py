@@ -104,7 +104,9 @@ def test_proximity_allows_one_place(spark):
     assert [(got[i].n_hit, got[i].n_near) for i in (1, 2, 3)] == [(10, 1), (0, 1), (0, 0)]
 
 
-def test_near_duplicates_match_all_pairs(docs):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 2])
+def test_near_duplicates_match_all_pairs(docs, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     sets = {}
     for i, text in ROWS:
         words = SPACE_WORDS.findall(fold(text))
@@ -130,6 +132,19 @@ def test_large_groups_are_dealt_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_each_text_of_a_large_group_is_sent_a_bounded_number_of_times(spark, monkeypatch):
+    sent = []
+    keep = near_duplicates.candidate_texts
+    monkeypatch.setattr(near_duplicates, "candidate_texts", lambda docs, members: sent.append(members.count()) or keep(docs, members))
+    base = [f"w{i}" for i in range(100)]
+    n = 20_000
+    rows = spark.range(n).select(F.col("id").alias("doc_id"), F.concat(
+        F.lit(" ".join(base) + " "), F.when(F.col("id") > 0, F.concat(F.lit("x"), "id")).otherwise("end")).alias("text"))
+    other = [(n + i, " ".join(base[:50 + i] + [f"y{k}" for k in range(30)] + base[50 + i:])) for i in range(3)]
+    got = near_duplicates.near_duplicates(rows.union(spark.createDataFrame(other, "doc_id long, text string")))
+    assert got.where("component_id = 0").count() == n and sum(sent) < 4 * n
+
+
 def test_repeated_passages_match_a_plain_search(docs):
     first = {}
     for i, text in sorted(ROWS):
