@@ -37,7 +37,10 @@ def slot_rows(hashes: np.ndarray) -> pa.RecordBatch:
 
 
 def hash_filter(rows: DataFrame) -> np.ndarray:
-    """Unite rows of ``slice`` and ``bits`` into one filter, slice by slice on the executors."""
+    """Unite rows of ``slice`` and ``bits`` into one filter, slice by slice on the executors.
+
+    The driver gets one row a slice, as large as the filter together, in a single job.
+    """
     def unite(table: pa.Table) -> pa.Table:
         own = table.column("slice")[0].as_py()
         bits = np.zeros(SLICE_BYTES * 8, bool)
@@ -46,6 +49,6 @@ def hash_filter(rows: DataFrame) -> np.ndarray:
         return pa.table({"slice": pa.array([own], pa.int32()), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
 
     out = np.zeros((SLICES, SLICE_BYTES), np.uint8)
-    for row in rows.groupBy("slice").applyInArrow(unite, "slice int, bits binary").toLocalIterator():
+    for row in rows.groupBy("slice").applyInArrow(unite, "slice int, bits binary").collect():
         out[row.slice] = np.frombuffer(row.bits, np.uint8)
     return out.ravel()
