@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sevora.operators import sites, validation
+from sevora.operators import combinations, sites, validation
+from sevora.operators.ordering import reliable_checkpoint
 from sevora.plans.features import IncidentFeatures
 
 TOP_N = 20
@@ -202,3 +203,12 @@ def site_severity_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per incident, the severity shares of the other labelled incidents at its site."""
     f = _features(spark, data_dir)
     return sites.severity_shares(f.core, validation.assign_folds(f.labelled()))
+
+
+def severe_code_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of codes that at least 1% of labelled survivors carry, and how often these are severe."""
+    f = _features(spark, data_dir)
+    labelled = f.entities.where("fault_severity >= 0").join(f.event_counts, "id", "left_semi") \
+        .join(f.clean["log_feature"], "id", "left_semi")
+    rows = labelled.join(combinations.incident_items(f.clean), "id").select("items", "fault_severity")
+    return combinations.severe_combinations(reliable_checkpoint(rows))

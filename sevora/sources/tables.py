@@ -27,6 +27,9 @@ INCIDENT_SCHEMAS: dict[str, list[tuple[str, str]]] = {
 }
 
 TABLE_NAMES = tuple(INCIDENT_SCHEMAS)
+
+# Wall-clock times of log lines, which only some jobs need.
+SCHEMAS = INCIDENT_SCHEMAS | {"log_time": [("seq", "bigint"), ("id", "bigint"), ("logged_at", "timestamp_ntz")]}
 CHILD_TABLES = ("severity_type", "event_type", "resource_type", "log_feature")
 
 # The category column of each table.
@@ -46,7 +49,7 @@ class MissingInputError(ValueError):
 
 def struct_schema(name: str) -> T.StructType:
     """The declared schema of a table as a StructType."""
-    return T.StructType.fromDDL(", ".join(f"{c} {t}" for c, t in INCIDENT_SCHEMAS[name]))
+    return T.StructType.fromDDL(", ".join(f"{c} {t}" for c, t in SCHEMAS[name]))
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -62,10 +65,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     except Exception as exc:  # the reader raises AnalysisException for a missing path
         raise MissingInputError(f"table {name!r} not found at {path}") from exc
     present = {f.name for f in raw.schema.fields}
-    missing = [c for c, _ in INCIDENT_SCHEMAS[name] if c not in present]
+    missing = [c for c, _ in SCHEMAS[name] if c not in present]
     if missing:
         raise MissingInputError(f"table {name!r} lacks column(s) {missing}")
-    return raw.select([F.col(c).cast(t).alias(c) for c, t in INCIDENT_SCHEMAS[name]])
+    return raw.select([F.col(c).cast(t).alias(c) for c, t in SCHEMAS[name]])
 
 
 def read_incident_tables(spark: SparkSession, data_dir: str,
