@@ -7,7 +7,7 @@ export pivots it with an explicit level list (see ``sevora.plans.features``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sevora.functions.codes import level_name
@@ -26,13 +26,17 @@ TAIL_INPUTS = ["loc_rank_ascend", "loc_rank_descend", "loc_rank_relative"]
 NON_INPUTS = ["id", "fault_severity", "location_id", "log_order"]
 
 
-def event_level_frequency(clean_event: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def event_level_frequency(clean_event: DataFrame, threshold: int = DEFAULT_THRESHOLD,
+                          rows: Column | None = None) -> DataFrame:
     """Rows per event code, a frequency flag and a gap-free frequency rank.
 
+    ``rows`` counts the rows of a code where ``clean_event`` is already aggregated.
+
     The ranking window sees one row per distinct code; the code set is fixed,
     so that window stays small however large the event table grows.
     """
-    counts = clean_event.groupBy("code").agg(F.count(F.lit(1)).alias("row_count"))
+    rows = F.count(F.lit(1)) if rows is None else rows
+    counts = clean_event.groupBy("code").agg(rows.alias("row_count"))
     order = Window.orderBy(F.desc("row_count"), F.asc("code"))
     return counts.select(
         "code",
