@@ -72,7 +72,7 @@ def index_texts(docs: DataFrame) -> DataFrame:
                     ["doc_ids", "doc_keys", "doc_starts", "doc_words", "terms", "term_starts", "places"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return written(rows.mapInArrow(run, INDEX), "text-index")
+    return written(rows.mapInArrow(run, INDEX), "text-index", large_rows=True)
 
 
 class Phrases:

@@ -22,15 +22,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+#: Parquet settings for rows of several megabytes: sizes are looked at after every row, not first after 100,
+#: and a row group, which readers and writers hold in memory as a whole, ends after 16 MB.
+LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.block.size.row.check.min": 1, "parquet.block.size.row.check.max": 1,
+              "parquet.page.size.row.check.min": 1}
+
+
+def written(df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
     """Write ``df`` once into the shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor sees, so a lost
-    executor costs no earlier work and plans stay short.
+    executor costs no earlier work and plans stay short.  ``large_rows`` keeps memory
+    bounded where a row takes megabytes.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**(LARGE_ROWS if large_rows else {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

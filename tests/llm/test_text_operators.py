@@ -1,5 +1,7 @@
 from collections import Counter, defaultdict
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -159,6 +161,15 @@ def test_repeated_passages_match_a_plain_search(docs):
         assert (got[i].n_words, got[i].n_removed, got[i].kept) == (len(words), len(gone), kept)
 
 
+def test_an_index_of_long_texts_is_written_in_small_row_groups(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(200_000)), lambda k: F.hex(F.xxhash64(k, "id")))
+    texts = spark.range(0, 12, 1, 1).select(F.col("id").alias("doc_id"), F.concat_ws(" ", words).alias("text"))
+    files = contamination.index_texts(texts).inputFiles()
+    footers = [pq.ParquetFile(unquote(urlparse(f).path)).metadata for f in files]
+    sizes = [m.row_group(k).total_byte_size for m in footers for k in range(m.num_row_groups)]
+    assert sum(sizes) > 40 << 20 and max(sizes) < 24 << 20
+
+
 @pytest.mark.parametrize("operator", [
     quality.judged, near_duplicates.near_duplicates, repeats.without_repeats,
     lambda d: contamination.contamination(d, d.select(F.col("doc_id").alias("item_id"), "text"))])
