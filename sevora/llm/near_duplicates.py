@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sevora.llm.filters import hash_filter, passes, slot_rows
+from sevora.llm.filters import bits_for, hash_filter, passes, slot_rows
 from sevora.llm.stages import SPACES, Words, connected, mixed, python_ready, read_table, window_hashes, written
 
 SHINGLE_WORDS = 5
@@ -133,12 +133,16 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], threshold: float) -> l
 
 
 def candidate_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Texts of the documents of ``members``; a filter on ids keeps the other texts where they are."""
+    """Texts of the documents of ``members``; a filter on ids keeps the other texts where they are.
+
+    The filter passes through Spark's driver process, so it is as large as ``members`` needs.
+    """
     python_ready(docs.sparkSession)
+    size = bits_for(members.count())
     hashed = lambda ids: mixed(ids.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64))
     bits = members.select("doc_id").distinct().mapInArrow(
-        lambda batches: (slot_rows(hashed(b.column(0))) for b in batches), "slice int, bits binary")
-    known = docs.sparkSession.sparkContext.broadcast(hash_filter(bits))
+        lambda batches: (slot_rows(hashed(b.column(0)), size) for b in batches), "slice int, bits binary")
+    known = docs.sparkSession.sparkContext.broadcast(hash_filter(bits, size))
 
     def wanted(ids: pa.Array) -> pa.Array:
         return pa.array(passes(known.value, hashed(ids)))

@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 from urllib.parse import unquote, urlparse
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -147,6 +148,18 @@ def test_each_text_of_a_large_group_is_sent_a_bounded_number_of_times(spark, mon
     assert got.where("component_id = 0").count() == n and sum(sent) < 4 * n
 
 
+def test_the_filter_on_ids_is_as_large_as_its_ids_need(spark, monkeypatch):
+    made = []
+    keep = near_duplicates.hash_filter
+    monkeypatch.setattr(near_duplicates, "hash_filter", lambda *args: made.append(keep(*args)) or made[-1])
+    texts = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"))
+    members = texts.where("doc_id % 5 = 0").select("doc_id")
+    assert near_duplicates.candidate_texts(texts, members).count() == 1000
+    hashes = near_duplicates.mixed(np.arange(5000, dtype=np.uint64))
+    passed = near_duplicates.passes(made[0], hashes)
+    assert passed[::5].all() and passed.sum() < 1300 and made[0].nbytes <= 8192
+
+
 def test_repeated_passages_match_a_plain_search(docs):
     first = {}
     for i, text in sorted(ROWS):
