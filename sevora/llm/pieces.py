@@ -18,11 +18,13 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sevora.llm.stages import python_ready, read_table
+from sevora.llm.stages import python_ready, read_table, spare_memory
 
 MARKER = "▁"
 #: A task starts its table of distinct words anew beyond this many entries.
-TABLE_ENTRIES = 400_000
+TABLE_ENTRIES = 200_000
+#: Texts that are encoded at once.
+TEXTS_AT_ONCE = 500
 
 
 def load_model(path: str) -> bytes:
@@ -113,14 +115,17 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     python_ready(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spare_memory()
         table = PieceTable(model)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
                 ids, decoded = table.encode(part.column(1).fill_null("").to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), ids.cast(pa.list_(pa.int32())), decoded.cast(pa.string())],
                     ["doc_id", "ids", "decoded"])
+                del ids, decoded
+                spare_memory()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, ids array<int>, decoded string")

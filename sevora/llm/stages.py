@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 
 import numpy as np
@@ -47,8 +48,11 @@ def python_ready(spark: SparkSession) -> None:
 
 
 def spare_memory() -> None:
-    """Give back what Arrow holds for later use: Python workers live on between tasks."""
+    """Give back what Arrow and the C library hold for later use: Python workers live on between tasks."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
 
 
 def connected(edges: DataFrame, name: str) -> DataFrame:
